@@ -1,0 +1,62 @@
+"""A commit log for restartable table loads on any Hadoop file system.
+
+A load writes its output into a fresh batch folder, then commits it by
+creating a marker ``_commits/<seq>.<batch>``. Creation fails if the marker
+already exists, so two writers cannot take the same sequence number. Readers
+see only committed batches; a batch left behind by a stopped run is never
+read and the retry writes a new folder, so nothing needs deleting.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class CommitLog:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def commits_dir(self) -> str:
+        return f"{self.root}/_commits"
+
+    def new_batch(self, kind: str = "batch") -> tuple[str, str]:
+        """A fresh batch name and its folder (not yet committed)."""
+        name = f"{kind}-{uuid.uuid4().hex}"
+        return name, self.batch_path(name)
+
+    def batch_path(self, name: str) -> str:
+        kind = name.split("-", 1)[0]
+        return f"{self.root}/{kind}s/{name}"
+
+    def committed(self) -> list[tuple[int, str]]:
+        """``(seq, batch name)`` of every committed batch, in commit order."""
+        p = self._Path(self.commits_dir)
+        if not self._fs.exists(p):
+            return []
+        out = []
+        for st in self._fs.listStatus(p):
+            name = st.getPath().getName()
+            seq, _, batch = name.partition(".")
+            if seq.isdigit() and batch:
+                out.append((int(seq), batch))
+        return sorted(out)
+
+    def latest(self) -> tuple[int, str] | None:
+        c = self.committed()
+        return c[-1] if c else None
+
+    def commit(self, batch: str) -> int:
+        """Commit ``batch`` under the next sequence number and return it."""
+        last = self.latest()
+        seq = (last[0] if last else 0) + 1
+        self._fs.mkdirs(self._Path(self.commits_dir))
+        marker = self._Path(f"{self.commits_dir}/{seq:012d}.{batch}")
+        self._fs.create(marker, False).close()
+        return seq
