@@ -154,8 +154,18 @@ def n_unique_map(df: DataFrame, columns: Sequence[str] | None = None) -> dict[st
     return {c: got.get(c, 0) for c in columns}
 
 
+def approx_distinct(column: str, lg_k: int = 14) -> Column:
+    """HyperLogLog estimate of distinct non-null values (relative error ~0.8%).
+
+    The sketch is a compact binary aggregation buffer, so many columns can be
+    estimated in one pass without widening the aggregation row.
+    """
+    c = F.col(f"`{column}`").cast("string")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
 def approx_n_unique(
-    df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01, exact_below: int = 1000
+    df: DataFrame, columns: Sequence[str] | None = None, lg_k: int = 14, exact_below: int = 1000
 ) -> DataFrame:
     """``(column_name, approx_unique)``: estimated distinct non-null values.
 
@@ -165,7 +175,7 @@ def approx_n_unique(
     """
     spark = df.sparkSession
     columns = list(columns) if columns is not None else df.columns
-    est = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(c) for c in columns]).first()
+    est = df.agg(*[approx_distinct(c, lg_k).alias(c) for c in columns]).first()
     small = [c for c in columns if est[c] < exact_below]
     exact = {}
     if small:
@@ -234,7 +244,7 @@ def _micros(c: str) -> Column:
     return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{c}`)")
 
 
-def summarize(df: DataFrame, approx_accuracy: int = 10000, rsd: float = 0.02) -> DataFrame:
+def summarize(df: DataFrame, approx_accuracy: int = 10000, lg_k: int = 14) -> DataFrame:
     """One profile row per column of ``df``.
 
     column_name, column_type, min, max (as text), approx_unique (HyperLogLog),
@@ -251,7 +261,7 @@ def summarize(df: DataFrame, approx_accuracy: int = 10000, rsd: float = 0.02) ->
         aggs += [
             F.min(col).cast("string").alias(f"{c}__min"),
             F.max(col).cast("string").alias(f"{c}__max"),
-            F.approx_count_distinct(col, rsd).alias(f"{c}__approx"),
+            approx_distinct(c, lg_k).alias(f"{c}__approx"),
             F.count(col).alias(f"{c}__count"),
         ]
         if isinstance(dt, (T.TimestampNTZType, T.TimestampType)):
