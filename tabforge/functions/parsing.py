@@ -13,8 +13,8 @@ Accepted text:
   spaces ('N/A', '' and comma decimals are rejected);
 - wall-clock time: exactly ``yyyy-MM-dd HH:mm:ss.`` plus 1 to 9 fraction digits,
   naming a real date and time. The result is a TIMESTAMP_NTZ cut (never
-  rounded) to milliseconds or seconds, built field by field so no session
-  time zone or daylight-saving gap can move it.
+  rounded) to milliseconds or seconds; a zone-free type, so no session time
+  zone or daylight-saving gap can move it.
 """
 
 from __future__ import annotations
@@ -50,20 +50,19 @@ def decimal_sql(x: str) -> str:
 
 
 def wallclock_sql(x: str, unit: str = "ms") -> str:
-    """SQL for a zone-free timestamp cut to ``unit`` ('ms' or 's')."""
+    """SQL for a zone-free timestamp cut to ``unit`` ('ms' or 's').
+
+    The regular expression fixes the exact shape; the first 23 (or 19)
+    characters are then cast to TIMESTAMP_NTZ, which keeps at most three (or
+    no) fraction digits, so the value is cut, never rounded. The cast yields
+    NULL for impossible dates and times; year 0000 is rejected explicitly.
+    """
     if unit not in ("ms", "s"):
         raise ValueError(f"unit must be 'ms' or 's', not {unit!r}")
-    seconds = f"CAST(substr({x}, 18, 2) AS DECIMAL(16,6))"
-    if unit == "ms":
-        seconds = f"({seconds} + CAST(rpad(substr({x}, 21, 3), 3, '0') AS DECIMAL(16,6)) / 1000)"
+    width = 23 if unit == "ms" else 19
     return (
-        f"CASE WHEN {x} RLIKE '{WALLCLOCK_TEXT}' "
-        f"AND CAST(substr({x}, 1, 4) AS INT) >= 1 "
-        f"AND CAST(substr({x}, 18, 2) AS INT) <= 59 "
-        f"THEN try_make_timestamp_ntz("
-        f"CAST(substr({x}, 1, 4) AS INT), CAST(substr({x}, 6, 2) AS INT), "
-        f"CAST(substr({x}, 9, 2) AS INT), CAST(substr({x}, 12, 2) AS INT), "
-        f"CAST(substr({x}, 15, 2) AS INT), CAST({seconds} AS DECIMAL(16,6))) END"
+        f"CASE WHEN {x} RLIKE '{WALLCLOCK_TEXT}' AND substr({x}, 1, 4) <> '0000' "
+        f"THEN try_cast(substr({x}, 1, {width}) AS TIMESTAMP_NTZ) END"
     )
 
 

@@ -114,11 +114,41 @@ def ordinal_sorted(df: DataFrame, columns: Sequence[str], start: int = 0, keep:
 
 # ---------------------------------------------------------------- one-hot
 
-def _levels(df: DataFrame, column: str, max_categories: int) -> list:
-    rows = df.select(_col(column)).distinct().limit(max_categories + 1).collect()
-    if len(rows) > max_categories:
-        raise ValueError(f"column {column!r} has more than {max_categories} categories")
-    return [r[0] for r in rows]
+def levels_of(df: DataFrame, columns: Sequence[str], max_categories: int = DEFAULT_MAX_CATEGORIES) -> dict[str, list]:
+    """Distinct values of several columns in one job, each capped at ``max_categories``.
+
+    Values are unpivoted (as text, plus the original value for sorting) and
+    deduplicated with a partial aggregation, so the shuffle carries at most
+    one row per task and distinct value. More than ``max_categories`` values
+    in a column raise ``ValueError``.
+    """
+    if not columns:
+        return {}
+    cells = F.explode(
+        F.array(*[
+            F.struct(F.lit(i).alias("i"), F.to_json(F.struct(_col(c).alias("v"))).alias("j"))
+            for i, c in enumerate(columns)
+        ])
+    )
+    distinct = df.select(cells.alias("_c")).select("_c.*").distinct()
+    limit = (max_categories + 1) * len(columns)
+    rows = distinct.limit(limit).collect()
+    found: dict[int, list[str]] = {i: [] for i in range(len(columns))}
+    for r in rows:
+        found[r["i"]].append(r["j"])
+    if any(len(v) > max_categories for v in found.values()) or len(rows) >= limit:
+        raise ValueError(f"a column among {list(columns)} has more than {max_categories} categories")
+    spark = df.sparkSession
+    out = {}
+    for i, c in enumerate(columns):
+        field = df.schema[c]
+        schema = T.StructType([T.StructField("v", field.dataType)])
+        decoded = [] if not found[i] else [
+            r["x"]["v"] for r in spark.createDataFrame([(j,) for j in found[i]], "j string")
+            .select(F.from_json("j", schema).alias("x")).collect()
+        ]
+        out[c] = decoded
+    return out
 
 
 def _indicator(column: str, level, dtype: str) -> Column:
@@ -127,6 +157,41 @@ def _indicator(column: str, level, dtype: str) -> Column:
     return hit.cast(dtype)
 
 
+def first_levels(
+    df: DataFrame, columns: Sequence[str], order_by: Sequence[str], max_categories: int = DEFAULT_MAX_CATEGORIES
+) -> dict[str, list[tuple]]:
+    """``{column: [(level, first order key), ...]}`` for several columns in one job."""
+    key = F.struct(*[_col(k) for k in order_by])
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.to_json(F.struct(_col(c).alias("v"))).alias("j"), key.alias("k"))
+        for i, c in enumerate(columns)
+    ]))
+    firsts = df.select(cells.alias("_c")).select("_c.*").groupBy("i", "j").agg(F.min("k").alias("k"))
+    limit = (max_categories + 1) * len(columns)
+    rows = firsts.limit(limit).collect()
+    spark = df.sparkSession
+    out = {}
+    for i, c in enumerate(columns):
+        mine = [r for r in rows if r["i"] == i]
+        if len(mine) > max_categories or len(rows) >= limit:
+            raise ValueError(f"column {c!r} has more than {max_categories} categories")
+        schema = T.StructType([T.StructField("v", df.schema[c].dataType)])
+        values = [] if not mine else [
+            r["x"]["v"] for r in spark.createDataFrame([(r["j"],) for r in mine], "j string")
+            .select(F.from_json("j", schema).alias("x")).collect()
+        ]
+        out[c] = [(v, tuple(r["k"])) for v, r in zip(values, mine)]
+    return out
+
+
+def drop_first_seen(levels: list[tuple]) -> list:
+    """Levels without the one whose first appearance comes first."""
+    if not levels:
+        return []
+    first = min(range(len(levels)), key=lambda i: levels[i][1])
+    return [v for i, (v, _) in enumerate(levels) if i != first]
+
+
 def onehot_first_seen(
     df: DataFrame,
     column: str,
@@ -140,15 +205,8 @@ def onehot_first_seen(
     left out. Indicator columns come in name order; names equal ignoring
     case raise ``ValueError``.
     """
-    key = F.struct(*[_col(k) for k in order_by])
-    rows = (
-        df.groupBy(_col(column).alias("level")).agg(F.min(key).alias("first"))
-        .limit(max_categories + 1).collect()
-    )
-    if len(rows) > max_categories:
-        raise ValueError(f"column {column!r} has more than {max_categories} categories")
-    first = min(rows, key=lambda r: tuple(r["first"])) if (drop_first and rows) else None
-    levels = [r["level"] for r in rows if r is not first]
+    found = first_levels(df, [column], order_by, max_categories)[column]
+    levels = drop_first_seen(found) if drop_first else [v for v, _ in found]
     named = sorted(((f"{column}_{'null' if v is None else v}", v) for v in levels), key=lambda x: x[0])
     check_unique_names(list(df.columns) + [n for n, _ in named])
     return df.select(*[_col(c) for c in df.columns], *[_indicator(column, v, "tinyint").alias(n) for n, v in named])
@@ -169,8 +227,9 @@ def onehot_named(
     """
     kept = df.where(F.greatest(*[_col(c).isNull() for c in columns], F.lit(False)) == F.lit(False))
     named = []
+    found = levels_of(kept, columns, max_categories)
     for c in columns:
-        for v in sorted(v for v in _levels(kept, c, max_categories) if v is not None):
+        for v in sorted(v for v in found[c] if v is not None):
             named.append((f"{v}{suffix}", c, v))
     check_unique_names([n for n, _, _ in named])
     unknown = [d for d in drop_names if d not in {n for n, _, _ in named}]
@@ -211,8 +270,9 @@ def onehot_sorted(
     output holds ``keep`` followed by the indicators, column by column.
     """
     named = []
+    found = levels_of(df, columns, max_categories)
     for c in columns:
-        levels = _sort_levels(_levels(df, c, max_categories))
+        levels = _sort_levels(found[c])
         if drop_first:
             levels = levels[1:]
         named += [(f"{c}_{_level_name(v)}", c, v) for v in levels]

@@ -54,7 +54,7 @@ def ordinal_multi_column(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ordinal_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
-    typed = TR.typed_trips(spark, base_dir)
+    typed = TR.staged_typed_trips(spark, base_dir, "ordinal_sorted")
     chosen = E.columns_for(typed, "ordinal", threshold=10)
     return E.ordinal_sorted(typed, chosen, keep=["trip_id"])
 
@@ -71,6 +71,6 @@ def onehot_named_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def onehot_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
-    typed = TR.typed_trips(spark, base_dir)
+    typed = TR.staged_typed_trips(spark, base_dir, "onehot_sorted")
     chosen = E.columns_for(typed, "onehot", threshold=10)
     return E.onehot_sorted(typed, chosen, drop_first=True, keep=["trip_id"])

@@ -13,7 +13,6 @@ gets the same columns and codes.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,15 +47,8 @@ def fit_state(typed: DataFrame) -> dict:
     Returns ``{"levels": {column: [levels with a column]}, "codes": rows of
     (value, code, rows), "stats": {column: (mean, std)}, "rows": n}``.
     """
-    levels = {}
-    key = F.struct(*[F.col(k) for k in TR.ORDER_KEY])
-    for c in ONEHOT:
-        rows = typed.groupBy(F.col(c).alias("level")).agg(F.min(key).alias("first")).collect()
-        if len(rows) > E.DEFAULT_MAX_CATEGORIES:
-            raise ValueError(f"column {c!r} has too many categories")
-        first = min(rows, key=lambda r: tuple(r["first"])) if rows else None
-        kept = [r["level"] for r in rows if r is not first]
-        levels[c] = sorted(kept, key=lambda v: _level_name(c, v))
+    found = E.first_levels(typed, ONEHOT, TR.ORDER_KEY)
+    levels = {c: sorted(E.drop_first_seen(found[c]), key=lambda v, c=c: _level_name(c, v)) for c in ONEHOT}
     codes, small = materialize(E.fit_frequency_codes(typed, CODED, True, 1, f"{CODED}_vc_ordinal"))
     code_rows = codes.collect() if small else None
     survivors = typed.where(F.col(CODED).isNotNull())
@@ -114,27 +106,30 @@ def audit_rows(audit: list, state: dict) -> list[tuple]:
 
 
 def run_feature_job(typed: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the feature table and its step audit below ``out_dir``."""
+    """Write the feature table and its step audit below ``out_dir``.
+
+    ``typed`` is read several times (level, code and scaler fits, then the
+    apply pass), so it should be a stored table rather than a parse of text.
+    """
     spark = typed.sparkSession
-    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        features, audit, state = build_features(typed)
-        paths = {"features": f"{out_dir}/features", "audit": f"{out_dir}/step_audit"}
-        features.write.parquet(paths["features"])
-        spark.createDataFrame(audit_rows(audit, state), AUDIT_SCHEMA).coalesce(1).write.parquet(paths["audit"])
-    finally:
-        typed.unpersist()
+    features, audit, state = build_features(typed)
+    paths = {"features": f"{out_dir}/features", "audit": f"{out_dir}/step_audit"}
+    features.write.parquet(paths["features"])
+    spark.createDataFrame(audit_rows(audit, state), AUDIT_SCHEMA).coalesce(1).write.parquet(paths["audit"])
     return paths
 
 
+def _feature_run(spark: SparkSession, base_dir: str) -> dict[str, str]:
+    typed = TR.staged_typed_trips(spark, base_dir, "feature_table")
+    return run_feature_job(typed, new_run_dir(spark, "feature_table"))
+
+
 def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    paths = run_feature_job(TR.typed_trips(spark, base_dir), new_run_dir(spark, "feature_table"))
-    return spark.read.parquet(paths["features"])
+    return spark.read.parquet(_feature_run(spark, base_dir)["features"])
 
 
 def step_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    paths = run_feature_job(TR.typed_trips(spark, base_dir), new_run_dir(spark, "feature_table"))
-    return spark.read.parquet(paths["audit"])
+    return spark.read.parquet(_feature_run(spark, base_dir)["audit"])
 
 
 def feature_table_describe(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -185,7 +180,7 @@ def read_state(spark: SparkSession, path: str) -> tuple[dict, DataFrame, dict]:
 
 
 def _split(spark, base_dir):
-    typed = TR.typed_trips(spark, base_dir)
+    typed = TR.staged_typed_trips(spark, base_dir, "feature_state")
     cutoff = F.expr(CUTOFF)
     return typed.where(F.col("ingest_ts") < cutoff), typed.where(F.col("ingest_ts") >= cutoff)
 

@@ -25,4 +25,4 @@ def sample_blocks_unseeded(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sample_exact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.sample_exact(TR.typed_trips(spark, base_dir), FRACTION, SEED, ROW_KEY)
+    return M.sample_exact(TR.staged_typed_trips(spark, base_dir, "sample_exact"), FRACTION, SEED, ROW_KEY)

@@ -34,7 +34,10 @@ def training_set(proj: DataFrame, fraction: float = 0.8, seed: int = 42) -> Data
 
 
 def training_set_sql(spark: SparkSession, base_dir: str) -> DataFrame:
-    proj = typed_projection_of(read_raw_trips(spark, base_dir), keep=("file_id",))
-    out = new_run_dir(spark, "training_set") + "/training_set"
-    training_set(proj).write.parquet(out)
-    return spark.read.parquet(out)
+    run = new_run_dir(spark, "training_set")
+    # The projection is read by the code fit, the level scan and the final
+    # pass; store it once instead of parsing the text three times.
+    typed_projection_of(read_raw_trips(spark, base_dir), keep=("file_id",)).write.parquet(run + "/projection")
+    proj = spark.read.parquet(run + "/projection")
+    training_set(proj).write.parquet(run + "/training_set")
+    return spark.read.parquet(run + "/training_set")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.parsing import clean_category, parse, quote
 from tabforge.operators.typing import all_valid, bad_columns, raw_values
+from tabforge.runtime import new_run_dir
 from tabforge.sources.trips import read_raw_trips
 
 ID_COLUMNS = ("trip_id", "file_id", "ingest_ts")
@@ -70,6 +71,42 @@ def quarantine(raw: DataFrame) -> DataFrame:
     )
 
 
+def checked(raw: DataFrame) -> DataFrame:
+    """Every raw record with its typed values, raw text and failing fields.
+
+    Parsed values and validity flags come from one projection, so each field
+    is parsed once; ``split_checked`` turns it into typed and quarantine rows.
+    """
+    return raw.select(
+        *typed_columns(),
+        *[F.col(quote(c)).alias(f"_raw_{c}") for c in TRIP_TYPES],
+        bad_columns(TRIP_TYPES).alias("bad_columns"),
+    )
+
+
+def split_checked(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(typed, quarantine)`` from the output of ``checked``."""
+    ok = F.size("bad_columns") == 0
+    typed = rows.where(ok).select(*TYPED_COLUMNS)
+    pairs = [F.concat(F.lit(f"{c}="), F.coalesce(F.col(f"_raw_{c}"), F.lit(""))) for c in TRIP_TYPES]
+    bad = rows.where(~ok).select(
+        "trip_id", "file_id", "ingest_ts", F.concat_ws(";", *pairs).alias("raw_values"), "bad_columns"
+    )
+    return typed, bad
+
+
 def typed_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed trips computed from the raw table under ``base_dir``."""
     return type_trips(read_raw_trips(spark, base_dir))
+
+
+def staged_typed_trips(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
+    """Typed trips written once below the checkpoint folder and read back.
+
+    Jobs that pass over the typed trips several times (fit, then apply) use
+    this so the text is parsed once; later passes read only the typed
+    columns they need, with pushed-down filters.
+    """
+    path = new_run_dir(spark, job) + "/typed"
+    typed_trips(spark, base_dir).write.parquet(path)
+    return spark.read.parquet(path)

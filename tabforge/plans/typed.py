@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,14 @@ CATEGORY_PATTERN = "_zone|_borough"
 def write_ingest(raw: DataFrame, out_dir: str) -> dict[str, str]:
     """Write typed trips, quarantine and per-file counts below ``out_dir``."""
     paths = {k: f"{out_dir}/{k}" for k in ("typed", "quarantine", "file_counts")}
-    TR.type_trips(raw).write.mode("errorifexists").parquet(paths["typed"])
-    TR.quarantine(raw).write.mode("errorifexists").parquet(paths["quarantine"])
+    # Parse once: both outputs are written from the same checked records.
+    rows = TR.checked(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        typed_rows, bad_rows = TR.split_checked(rows)
+        typed_rows.write.mode("errorifexists").parquet(paths["typed"])
+        bad_rows.write.mode("errorifexists").parquet(paths["quarantine"])
+    finally:
+        rows.unpersist()
     spark = raw.sparkSession
     valid = spark.read.parquet(paths["typed"]).groupBy("file_id").agg(F.count(F.lit(1)).alias("valid_rows"))
     invalid = spark.read.parquet(paths["quarantine"]).groupBy("file_id").agg(F.count(F.lit(1)).alias("invalid_rows"))
