@@ -46,6 +46,23 @@ def file_reconciliation(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB) for reconcile_file_counts over ``taxi_trips`` and
+# ``trip_files`` views.
+RECONCILE_FILE_COUNTS_SQL = (
+    "WITH latest AS (SELECT file_id, arg_max(declared_rows, (delivered_at, manifest_id)) AS declared_rows, "
+    "count(*) AS manifest_entries FROM trip_files WHERE file_id IS NOT NULL GROUP BY file_id), "
+    f"found AS (SELECT file_id, count(*) AS found_rows, count(*) FILTER (WHERE {TR.VALID_TRIP_SQL}) AS valid_rows, "
+    "count(DISTINCT trip_id) AS distinct_trips FROM taxi_trips GROUP BY file_id) "
+    "SELECT coalesce(l.file_id, f.file_id) AS file_id, l.declared_rows, "
+    "coalesce(l.manifest_entries, 0) AS manifest_entries, coalesce(f.found_rows, 0) AS found_rows, "
+    "coalesce(f.valid_rows, 0) AS valid_rows, coalesce(f.found_rows, 0) - coalesce(f.valid_rows, 0) AS invalid_rows, "
+    "coalesce(f.distinct_trips, 0) AS distinct_trips, "
+    "CASE WHEN coalesce(f.found_rows, 0) = 0 THEN 'missing' WHEN l.declared_rows IS NULL THEN 'unlisted' "
+    "WHEN f.found_rows <> l.declared_rows THEN 'mismatch' ELSE 'ok' END AS status "
+    "FROM latest l FULL JOIN found f ON l.file_id = f.file_id"
+)
+
+
 def reconcile_file_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the reconciliation report; files not 'ok' are flagged there."""
     out = new_run_dir(spark, "reconcile_file_counts") + "/report"

@@ -119,3 +119,83 @@ def exclude_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.exclude_by_name(
         read_raw_trips(spark, base_dir), ["file_id", "ingest_ts", "pickup_zone", "dropoff_zone"]
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the tables; each states what the
+# job of the same name returns, and the tests compare the two.
+
+_TYPED = f"WITH typed AS ({TR.TYPED_TRIPS_SQL}) "
+_CATS = ", ".join(TR.CATEGORIES)
+
+VALUE_COUNTS_SQL = (
+    _TYPED
+    + f", cells AS (FROM (SELECT {_CATS} FROM typed) "
+    f"UNPIVOT INCLUDE NULLS (value FOR column_name IN ({_CATS}))), "
+    "counts AS (SELECT column_name, value, count(*) AS rows FROM cells GROUP BY ALL) "
+    "SELECT column_name, value, rows, CAST(row_number() OVER (PARTITION BY column_name "
+    "ORDER BY rows DESC, value ASC NULLS LAST) AS INTEGER) AS rank FROM counts"
+)
+
+COLUMN_STATS_SQL = _TYPED + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS n, avg({c}) AS mean, stddev_samp({c}) AS std_sample, "
+    f"stddev_pop({c}) AS std_pop, min({c}) AS min, max({c}) AS max, max(abs({c})) AS max_abs FROM typed"
+    for c in TR.MEASURES
+)
+
+
+def _nearest_sql(c: str, q: float) -> str:
+    return (f"list_sort(list({c}) FILTER (WHERE {c} IS NOT NULL))"
+            f"[CAST(floor((count({c}) - 1) * {q} + 0.5) AS BIGINT) + 1]")
+
+
+EXACT_QUANTILES_SQL = _TYPED + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS n, quantile_cont({c}, 0.5) AS median, "
+    f"{_nearest_sql(c, 0.25)} AS q25_nearest, {_nearest_sql(c, 0.75)} AS q75_nearest, "
+    f"quantile_cont({c}, 0.25) AS q25_linear, quantile_cont({c}, 0.75) AS q75_linear FROM typed"
+    for c in TR.MEASURES
+)
+
+_DESCRIBE_COLS = ("passengers", *TR.MEASURES)
+_DESCRIBE_EXPR = {
+    "count": "CAST(count({c}) AS DOUBLE)",
+    "null_count": "CAST(count(*) - count({c}) AS DOUBLE)",
+    "mean": "avg({c})",
+    "std": "stddev_samp({c})",
+    "min": "CAST(min({c}) AS DOUBLE)",
+    "25%": "CAST(" + _nearest_sql("{c}", 0.25) + " AS DOUBLE)",
+    "50%": "CAST(" + _nearest_sql("{c}", 0.5) + " AS DOUBLE)",
+    "75%": "CAST(" + _nearest_sql("{c}", 0.75) + " AS DOUBLE)",
+    "max": "CAST(max({c}) AS DOUBLE)",
+}
+DESCRIBE_SQL = _TYPED + " UNION ALL ".join(
+    f"SELECT '{stat}' AS statistic, "
+    + ", ".join(expr.replace("{c}", c) + f" AS {c}" for c in _DESCRIBE_COLS)
+    + " FROM typed"
+    for stat, expr in _DESCRIBE_EXPR.items()
+)
+
+_RAW_COLUMNS = ("trip_id", "file_id", "ingest_ts", *TEXT_COLUMNS)
+N_UNIQUE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS n_unique "
+    "FROM taxi_trips"
+    for c in _RAW_COLUMNS
+)
+
+EXCLUDE_BY_NAME_SQL = "SELECT * EXCLUDE (file_id, ingest_ts, pickup_zone, dropoff_zone) FROM taxi_trips"
+SELECT_BY_REGEX_SQL = "SELECT COLUMNS('_zone|_borough') FROM taxi_trips"
+SELECT_BY_NAME_PREDICATE_SQL = "SELECT COLUMNS(lambda c: c LIKE '%_zone') FROM taxi_trips"
+SELECT_BY_DTYPE_SQL = _TYPED + "SELECT distance, fare, tip, tolls, total FROM typed"
+
+WORD_STATS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, sum(w) AS words, min(w) AS words_min, avg(w) AS words_mean, "
+    f"max(w) AS words_max, quantile_cont(w, 0.5) AS words_median "
+    f"FROM (SELECT len(string_split({c}, ' ')) AS w FROM taxi_trips WHERE {c} IS NOT NULL)"
+    for c in ("pickup_zone", "dropoff_zone")
+)
+
+LENGTH_STATS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, max(length({c})) AS len_max, min(length({c})) AS len_min, "
+    f"avg(length({c})) AS len_mean, quantile_cont(length({c}), 0.5) AS len_median FROM taxi_trips"
+    for c in TEXT_COLUMNS
+)

@@ -88,3 +88,27 @@ def transform_report_ordinal(spark: SparkSession, base_dir: str) -> DataFrame:
 def transform_report_onehot(spark: SparkSession, base_dir: str) -> DataFrame:
     ind = encoding.onehot_sorted(spark, base_dir).drop("trip_id")
     return S.describe(ind, ind.columns)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over a ``taxi_trips`` view; the tests compare each with
+# the job of the same name.
+
+def _guarded(expr: str, scale: str) -> str:
+    return f"({expr}) / (CASE WHEN {scale} = 0 THEN 1 ELSE {scale} END)"
+
+
+SCALE_MINMAX_ALL_SQL = f"WITH typed AS ({TR.TYPED_TRIPS_SQL}) SELECT " + ", ".join(
+    _guarded(f"{c} - min({c}) OVER ()", f"(max({c}) OVER () - min({c}) OVER ())") + f" AS {c}"
+    for c in TR.MEASURES
+) + " FROM typed"
+
+SCALE_STANDARD_ALL_SQL = f"WITH typed AS ({TR.TYPED_TRIPS_SQL}) SELECT " + ", ".join(
+    _guarded(f"{c} - avg({c}) OVER ()", f"stddev_pop({c}) OVER ()") + f" AS {c}"
+    for c in TR.MEASURES
+) + " FROM typed"
+
+SCALE_MAXABS_ALL_SQL = f"WITH typed AS ({TR.TYPED_TRIPS_SQL}) SELECT " + ", ".join(
+    _guarded(f"{c}", f"max(abs({c})) OVER ()") + f" AS {c}"
+    for c in TR.MEASURES
+) + " FROM typed"

@@ -110,3 +110,40 @@ def staged_typed_trips(spark: SparkSession, base_dir: str, job: str) -> DataFram
     path = new_run_dir(spark, job) + "/typed"
     typed_trips(spark, base_dir).write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB dialect) for the typed trips over a ``taxi_trips``
+# view; the tests compare the Spark jobs with queries built on it.
+_DECIMAL_RE = "-?[0-9]+([.][0-9]+)?"
+_WALLCLOCK_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{1,9}"
+
+
+def _valid_sql(c: str, kind: str) -> str:
+    if kind == "tinyint":
+        return (f"({c} IS NULL OR (regexp_full_match(trim({c}), '[+-]?[0-9]+') "
+                f"AND try_cast(trim({c}) AS TINYINT) IS NOT NULL))")
+    if kind == "double":
+        return f"({c} IS NULL OR regexp_full_match(trim({c}), '{_DECIMAL_RE}'))"
+    return (f"({c} IS NULL OR (regexp_full_match({c}, '{_WALLCLOCK_RE}') AND substr({c}, 1, 4) <> '0000' "
+            f"AND try_strptime(substr({c}, 1, 19), '%Y-%m-%d %H:%M:%S') IS NOT NULL))")
+
+
+def _typed_sql(c: str, kind: str) -> str:
+    if kind == "tinyint":
+        return f"CAST(trim({c}) AS TINYINT) AS {c}"
+    if kind == "double":
+        return f"CAST(trim({c}) AS DOUBLE) AS {c}"
+    return (f"strptime(substr({c}, 1, 19), '%Y-%m-%d %H:%M:%S') "
+            f"+ to_milliseconds(CAST(rpad(substr({c}, 21, 3), 3, '0') AS INTEGER)) AS {c}")
+
+
+VALID_TRIP_SQL = " AND ".join(_valid_sql(c, k) for c, k in TRIP_TYPES.items())
+
+TYPED_TRIPS_SQL = (
+    "SELECT trip_id, file_id, ingest_ts, "
+    + ", ".join(_typed_sql(c, TRIP_TYPES[c]) for c in ("pickup", "dropoff", "passengers", *MEASURES))
+    + ", "
+    + ", ".join(f"nullif(lower(trim({c})), '') AS {c}" for c in CATEGORIES)
+    + " FROM taxi_trips WHERE "
+    + VALID_TRIP_SQL
+)
