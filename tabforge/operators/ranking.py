@@ -86,7 +86,7 @@ def consecutive_index(
         table, small = materialize(df, small_rows)
         if small:
             w = Window.partitionBy(*groups).orderBy(*_cols(order_by))
-            return table.withColumn(name, F.row_number().over(w) - 1 + start)
+            return table.withColumn(name, (F.row_number().over(w) - 1 + start).cast("bigint"))
         df = table
     ranged = _ranged(df, order_by, groups, num_partitions)
     stats = ranged.groupBy(*groups, _PID).agg(
@@ -98,7 +98,7 @@ def consecutive_index(
     )
     out = _join_offsets(ranged, offsets, groups)
     index = F.col(_POS) - F.col(_START) + F.col(_BEFORE) + F.lit(start)
-    return out.withColumn(name, index).drop(_PID, _POS, _START, _BEFORE)
+    return out.withColumn(name, index.cast("bigint")).drop(_PID, _POS, _START, _BEFORE)
 
 
 def running_sum(

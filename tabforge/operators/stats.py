@@ -244,13 +244,18 @@ def _micros(c: str) -> Column:
     return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{c}`)")
 
 
+def _ntz_from_micros(m: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", m, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def summarize(df: DataFrame, approx_accuracy: int = 10000, lg_k: int = 14) -> DataFrame:
-    """One profile row per column of ``df``.
+    """One profile row per column of ``df``, from a single aggregation.
 
     column_name, column_type, min, max (as text), approx_unique (HyperLogLog),
     avg (as text), std (sample), q25, q50, q75 (approximate, as text), count
     (all rows) and null_percentage (0 to 100, two decimals). Strings get no
-    avg, std or quartiles; timestamps get avg and quartiles but no std.
+    avg, std or quartiles; timestamps get avg and quartiles but no std. All
+    text is Spark's own rendering of the value.
     """
     spark = df.sparkSession
     aggs = [F.count(F.lit(1)).alias("__rows")]
@@ -264,65 +269,36 @@ def summarize(df: DataFrame, approx_accuracy: int = 10000, lg_k: int = 14) -> Da
             approx_distinct(c, lg_k).alias(f"{c}__approx"),
             F.count(col).alias(f"{c}__count"),
         ]
-        if isinstance(dt, (T.TimestampNTZType, T.TimestampType)):
+        quartiles = F.percentile_approx(col, [0.25, 0.5, 0.75], approx_accuracy).cast("array<string>")
+        if isinstance(dt, T.TimestampNTZType):
             kinds[c] = "time"
-            m = _micros(c) if isinstance(dt, T.TimestampNTZType) else F.unix_micros(col)
-            aggs += [
-                F.avg(m).alias(f"{c}__avg"),
-                F.percentile_approx(m, [0.25, 0.5, 0.75], approx_accuracy).alias(f"{c}__q"),
-            ]
+            aggs += [_ntz_from_micros(F.avg(_micros(c)).cast("bigint")).cast("string").alias(f"{c}__avg"),
+                     quartiles.alias(f"{c}__q")]
+        elif isinstance(dt, T.TimestampType):
+            kinds[c] = "time"
+            aggs += [F.timestamp_micros(F.avg(F.unix_micros(col)).cast("bigint")).cast("string").alias(f"{c}__avg"),
+                     quartiles.alias(f"{c}__q")]
         elif isinstance(dt, NUMERIC_TYPES):
             kinds[c] = "number"
             x = col.cast("double")
-            aggs += [
-                F.avg(x).alias(f"{c}__avg"),
-                F.stddev_samp(x).alias(f"{c}__std"),
-                F.percentile_approx(x, [0.25, 0.5, 0.75], approx_accuracy).alias(f"{c}__q"),
-            ]
+            aggs += [F.avg(x).cast("string").alias(f"{c}__avg"), F.stddev_samp(x).alias(f"{c}__std"),
+                     quartiles.alias(f"{c}__q")]
         else:
             kinds[c] = "text"
     r = df.agg(*aggs).first()
     rows_total = r["__rows"]
-
     out = []
-    time_cells = []
     for f in df.schema.fields:
-        c = f.name
-        kind = kinds[c]
+        c, kind = f.name, kinds[f.name]
         nulls = rows_total - r[f"{c}__count"]
         pct = round(100.0 * nulls / rows_total, 2) if rows_total else None
-        avg = std = None
-        q = [None, None, None]
-        if kind == "number":
-            avg = None if r[f"{c}__avg"] is None else str(r[f"{c}__avg"])
-            std = r[f"{c}__std"]
-            if r[f"{c}__q"] is not None:
-                q = [str(v) for v in r[f"{c}__q"]]
-        elif kind == "time":
-            if r[f"{c}__avg"] is not None:
-                time_cells.append((c, "avg", int(r[f"{c}__avg"])))
-            if r[f"{c}__q"] is not None:
-                for i, v in enumerate(r[f"{c}__q"]):
-                    time_cells.append((c, f"q{i}", int(v)))
-        out.append(
-            [c, f.dataType.simpleString(), r[f"{c}__min"], r[f"{c}__max"], int(r[f"{c}__approx"]),
-             avg, std, q[0], q[1], q[2], int(rows_total), pct]
-        )
-    if time_cells:
-        # Render timestamps through Spark so the text matches min and max.
-        tdf = spark.createDataFrame(time_cells, "c string, k string, m bigint")
-        rendered = tdf.select(
-            "c", "k",
-            F.expr("CAST(timestampadd(MICROSECOND, m, TIMESTAMP_NTZ'1970-01-01 00:00:00') AS STRING)").alias("t"),
-        ).collect()
-        text = {(x["c"], x["k"]): x["t"] for x in rendered}
-        for row in out:
-            c = row[0]
-            if kinds[c] == "time":
-                row[5] = text.get((c, "avg"))
-                row[7], row[8], row[9] = (text.get((c, f"q{i}")) for i in range(3))
+        avg = r[f"{c}__avg"] if kind != "text" else None
+        std = r[f"{c}__std"] if kind == "number" else None
+        q = list(r[f"{c}__q"]) if kind != "text" and r[f"{c}__q"] is not None else [None, None, None]
+        out.append((c, f.dataType.simpleString(), r[f"{c}__min"], r[f"{c}__max"], int(r[f"{c}__approx"]),
+                    avg, std, q[0], q[1], q[2], int(rows_total), pct))
     schema = (
         "column_name string, column_type string, min string, max string, approx_unique bigint, "
         "avg string, std double, q25 string, q50 string, q75 string, count bigint, null_percentage double"
     )
-    return spark.createDataFrame([tuple(x) for x in out], schema)
+    return spark.createDataFrame(out, schema)
