@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from tabforge.functions.parsing import quote
 from tabforge.functions.text import char_length, word_count
 from tabforge.operators import quantiles as Q
-from tabforge.operators.stats import n_unique_map
 
 
 def string_columns(df: DataFrame) -> list[str]:
@@ -23,27 +22,40 @@ def string_columns(df: DataFrame) -> list[str]:
 
 
 def _measures(df: DataFrame, columns: Sequence[str], words: bool, lengths: bool):
-    """One aggregation of word and length statistics plus their medians."""
-    derived, aggs, names = [], [], []
-    for i, c in enumerate(columns):
-        if words:
-            derived.append(word_count(quote(c)).alias(f"w{i}"))
-            names.append(f"w{i}")
-        if lengths:
-            derived.append(char_length(F.col(quote(c))).alias(f"l{i}"))
-            names.append(f"l{i}")
-        derived.append(F.col(quote(c)).alias(f"v{i}"))
-    d = df.select(*derived)
-    for i, c in enumerate(columns):
-        aggs += [F.count(f"v{i}").alias(f"n{i}"), F.max(f"v{i}").alias(f"top{i}"), F.min(f"v{i}").alias(f"bottom{i}")]
-        for p in ("w", "l") if (words and lengths) else (("w",) if words else ("l",)):
-            x = F.col(f"{p}{i}")
-            aggs += [
-                F.sum(x).alias(f"{p}sum{i}"), F.min(x).alias(f"{p}min{i}"),
-                F.avg(x).alias(f"{p}mean{i}"), F.max(x).alias(f"{p}max{i}"),
-            ]
-    row = d.agg(F.count(F.lit(1)).alias("rows"), *aggs).first()
-    med = Q.quantiles(d, names, linear=(0.5,))
+    """Per-column counts, extremes, word and length statistics and medians.
+
+    The columns are unpivoted to ``(i, v)`` and aggregated grouped by column
+    index: a narrow aggregation, whatever the number of columns, that keeps
+    whole-stage code generation and partial aggregation. Medians come from
+    exact histograms of the word counts and lengths.
+    """
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.col(quote(c)).cast("string").alias("v")) for i, c in enumerate(columns)
+    ]))
+    long = df.select(cells.alias("_c")).select("_c.*").select(
+        "i", "v", word_count(F.col("v")).alias("w"), char_length(F.col("v")).alias("l")
+    )
+    aggs = [F.count(F.lit(1)).alias("rows"), F.count("v").alias("n"), F.max("v").alias("top"),
+            F.min("v").alias("bottom"), F.count_distinct("v").alias("distinct")]
+    for p in ("w", "l"):
+        aggs += [F.sum(p).alias(f"{p}sum"), F.min(p).alias(f"{p}min"), F.avg(p).alias(f"{p}mean"), F.max(p).alias(f"{p}max")]
+    stats = {r["i"]: r for r in long.groupBy("i").agg(*aggs).collect()}
+    measure = F.explode(F.array(
+        F.struct(F.concat(F.lit("w"), F.col("i").cast("string")).alias("column_name"), F.col("w").alias("value")),
+        F.struct(F.concat(F.lit("l"), F.col("i").cast("string")).alias("column_name"), F.col("l").alias("value")),
+    ))
+    hist = Q.histogram_of_long(long.select(measure.alias("_m")).select("_m.*"))
+    names = [f"{p}{i}" for i in range(len(columns)) for p in ("w", "l")]
+    med = Q.quantiles_of_histogram(hist, names, linear=(0.5,))
+    row = {"rows": stats[0]["rows"] if stats else df.count()}
+    for i in range(len(columns)):
+        r = stats.get(i)
+        row[f"n{i}"] = r["n"] if r else 0
+        row[f"nunique{i}"] = (r["distinct"] + (1 if r["n"] < r["rows"] else 0)) if r else 0
+        row[f"top{i}"], row[f"bottom{i}"] = (r["top"], r["bottom"]) if r else (None, None)
+        for p in ("w", "l"):
+            for k in ("sum", "min", "mean", "max"):
+                row[f"{p}{k}{i}"] = r[f"{p}{k}"] if r else None
     return row, {k: v[("linear", 0.5)] for k, v in med.items()}
 
 
@@ -92,12 +104,11 @@ def text_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     """
     columns = list(columns) if columns is not None else string_columns(df)
     row, med = _measures(df, columns, True, True)
-    nuniq = n_unique_map(df, columns)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     recs = []
     for i, c in enumerate(columns):
         recs.append([
-            None, types[c], c, int(row[f"n{i}"]), nuniq[c], int(row["rows"] - row[f"n{i}"]),
+            None, types[c], c, int(row[f"n{i}"]), int(row[f"nunique{i}"]), int(row["rows"] - row[f"n{i}"]),
             row[f"top{i}"], row[f"bottom{i}"],
             _int(row[f"wsum{i}"]), _int(row[f"wmin{i}"]), row[f"wmean{i}"], _int(row[f"wmax{i}"]), med[f"w{i}"],
             _int(row[f"lmax{i}"]), _int(row[f"lmin{i}"]), row[f"lmean{i}"], med[f"l{i}"],

@@ -41,7 +41,17 @@ def long_values(df: DataFrame, columns: Sequence[str], value: str = "value") ->
 
 def histogram(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, value, cnt)`` over the non-null, non-NaN values of ``columns``."""
-    return long_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    return histogram_of_long(long_values(df, columns))
+
+
+def histogram_of_long(long: DataFrame) -> DataFrame:
+    """Histogram of an unpivoted ``(column_name, value)`` table, nulls and NaN dropped."""
+    v = F.col("value").cast("double")
+    return (
+        long.where(v.isNotNull() & ~F.isnan(v))
+        .groupBy("column_name", v.alias("value"))
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
 
 
 def nearest_rank(n: int, q: float) -> int:
@@ -89,7 +99,17 @@ def quantiles(
 
     Quantiles of an empty column are ``None``.
     """
-    hist = histogram(df, columns).cache()
+    return quantiles_of_histogram(histogram(df, columns), columns, nearest, linear)
+
+
+def quantiles_of_histogram(
+    hist: DataFrame,
+    columns: Sequence[str],
+    nearest: Sequence[float] = (),
+    linear: Sequence[float] = (),
+) -> dict[str, dict]:
+    """As ``quantiles``, from a ``(column_name, value, cnt)`` histogram."""
+    hist = hist.cache()
     try:
         n_by = counts(hist)
         wanted: dict[str, set[int]] = {}

@@ -99,40 +99,44 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
 
     count is non-null values, std the sample deviation, and the quartiles take
     the sorted non-null value at index ``floor((n - 1) * q + 0.5)``. Every value
-    is a double; statistics of an all-null column are null.
+    is a double; statistics of an all-null column are null. The columns are
+    unpivoted and aggregated grouped by name, so a wide table still gets a
+    narrow, code-generated aggregation.
     """
     spark = df.sparkSession
     columns = list(columns) if columns is not None else numeric_columns(df)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for c in columns:
-        x = finite(c)
-        aggs += [
-            F.count(F.col(f"`{c}`")).alias(f"{c}__count"),
-            F.avg(x).alias(f"{c}__mean"),
-            F.stddev_samp(x).alias(f"{c}__std"),
-            F.min(x).alias(f"{c}__min"),
-            F.max(x).alias(f"{c}__max"),
-        ]
-    r = df.agg(*aggs).first()
-    qs = Q.quantiles(df, columns, nearest=(0.25, 0.5, 0.75)) if columns else {}
+    schema = T.StructType(
+        [T.StructField("statistic", T.StringType())]
+        + [T.StructField(c, T.DoubleType()) for c in columns]
+    )
+    if not columns:
+        return spark.createDataFrame([(s,) for s in DESCRIBE_STATISTICS], schema)
+    long = unpivot_cells(df, columns, "double")
+    x = F.when(~F.isnan("value"), F.col("value"))
+    moments = {
+        r["column_name"]: r
+        for r in long.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("rows"), F.count("value").alias("count"), F.avg(x).alias("mean"),
+            F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max"),
+        ).collect()
+    }
+    rows_total = next(iter(moments.values()))["rows"] if moments else df.count()
+    qs = Q.quantiles_of_histogram(Q.histogram_of_long(long), columns, nearest=(0.25, 0.5, 0.75))
     table = []
     for stat in DESCRIBE_STATISTICS:
         row = [stat]
         for c in columns:
+            m = moments.get(c)
             if stat == "count":
-                v = r[f"{c}__count"]
+                v = m["count"] if m else 0
             elif stat == "null_count":
-                v = r["__rows"] - r[f"{c}__count"]
+                v = rows_total - (m["count"] if m else 0)
             elif stat in ("25%", "50%", "75%"):
                 v = qs[c][("nearest", int(stat[:-1]) / 100)]
             else:
-                v = r[f"{c}__{stat}"]
+                v = m[stat] if m else None
             row.append(None if v is None else float(v))
         table.append(tuple(row))
-    schema = T.StructType(
-        [T.StructField("statistic", T.StringType())]
-        + [T.StructField(c, T.DoubleType()) for c in columns]
-    )
     return spark.createDataFrame(table, schema)
 
 
