@@ -22,40 +22,63 @@ def string_columns(df: DataFrame) -> list[str]:
 
 
 def _measures(df: DataFrame, columns: Sequence[str], words: bool, lengths: bool):
-    """Per-column counts, extremes, word and length statistics and medians.
+    """Per-column counts, extremes, distinct counts, word and length statistics.
 
-    The columns are unpivoted to ``(i, v)`` and aggregated grouped by column
-    index: a narrow aggregation, whatever the number of columns, that keeps
-    whole-stage code generation and partial aggregation. Medians come from
-    exact histograms of the word counts and lengths.
+    One pass over ``df`` builds a histogram keyed by (cell kind, text, measure):
+    the text of each cell, its word count and its length. Every statistic,
+    medians included, is then read from that histogram, which holds one row
+    per distinct value rather than one per cell.
     """
-    cells = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.col(quote(c)).cast("string").alias("v")) for i, c in enumerate(columns)
-    ]))
-    long = df.select(cells.alias("_c")).select("_c.*").select(
-        "i", "v", word_count(F.col("v")).alias("w"), char_length(F.col("v")).alias("l")
+    cells = []
+    for i, c in enumerate(columns):
+        v = F.col(quote(c)).cast("string")
+        cells.append(F.struct(F.lit(f"v{i}").alias("k"), v.alias("s"), F.lit(None).cast("double").alias("d")))
+        if words:
+            cells.append(F.struct(F.lit(f"w{i}").alias("k"), F.lit(None).cast("string").alias("s"),
+                                  word_count(v).cast("double").alias("d")))
+        if lengths:
+            cells.append(F.struct(F.lit(f"l{i}").alias("k"), F.lit(None).cast("string").alias("s"),
+                                  char_length(v).cast("double").alias("d")))
+    hist = (
+        df.select(F.explode(F.array(*cells)).alias("_c")).select("_c.*")
+        .groupBy("k", "s", "d").agg(F.count(F.lit(1)).alias("cnt"))
+        .cache()
     )
-    aggs = [F.count(F.lit(1)).alias("rows"), F.count("v").alias("n"), F.max("v").alias("top"),
-            F.min("v").alias("bottom"), F.count_distinct("v").alias("distinct")]
-    for p in ("w", "l"):
-        aggs += [F.sum(p).alias(f"{p}sum"), F.min(p).alias(f"{p}min"), F.avg(p).alias(f"{p}mean"), F.max(p).alias(f"{p}max")]
-    stats = {r["i"]: r for r in long.groupBy("i").agg(*aggs).collect()}
-    measure = F.explode(F.array(
-        F.struct(F.concat(F.lit("w"), F.col("i").cast("string")).alias("column_name"), F.col("w").alias("value")),
-        F.struct(F.concat(F.lit("l"), F.col("i").cast("string")).alias("column_name"), F.col("l").alias("value")),
-    ))
-    hist = Q.histogram_of_long(long.select(measure.alias("_m")).select("_m.*"))
-    names = [f"{p}{i}" for i in range(len(columns)) for p in ("w", "l")]
-    med = Q.quantiles_of_histogram(hist, names, linear=(0.5,))
-    row = {"rows": stats[0]["rows"] if stats else df.count()}
+    try:
+        text = {
+            r["k"]: r for r in hist.where(F.col("k").startswith("v")).groupBy("k").agg(
+                F.sum("cnt").alias("rows"),
+                F.sum(F.when(F.col("s").isNotNull(), F.col("cnt"))).alias("n"),
+                F.count("s").alias("distinct"),
+                F.max("s").alias("top"), F.min("s").alias("bottom"),
+            ).collect()
+        }
+        nums = hist.where(~F.col("k").startswith("v") & F.col("d").isNotNull())
+        moments = {
+            r["k"]: r for r in nums.groupBy("k").agg(
+                F.sum("cnt").alias("n"), F.sum(F.col("d") * F.col("cnt")).alias("sum"),
+                F.min("d").alias("min"), F.max("d").alias("max"),
+            ).collect()
+        }
+        names = [f"{p}{i}" for i in range(len(columns)) for p in ("w", "l") if (p == "w" and words) or (p == "l" and lengths)]
+        med = Q.quantiles_of_histogram(
+            nums.select(F.col("k").alias("column_name"), F.col("d").alias("value"), "cnt"), names, linear=(0.5,)
+        )
+    finally:
+        hist.unpersist()
+    row = {"rows": text["v0"]["rows"] if text else 0}
     for i in range(len(columns)):
-        r = stats.get(i)
-        row[f"n{i}"] = r["n"] if r else 0
-        row[f"nunique{i}"] = (r["distinct"] + (1 if r["n"] < r["rows"] else 0)) if r else 0
+        r = text.get(f"v{i}")
+        n = (r["n"] or 0) if r else 0
+        row[f"n{i}"] = n
+        row[f"nunique{i}"] = (r["distinct"] + (1 if n < r["rows"] else 0)) if r else 0
         row[f"top{i}"], row[f"bottom{i}"] = (r["top"], r["bottom"]) if r else (None, None)
         for p in ("w", "l"):
-            for k in ("sum", "min", "mean", "max"):
-                row[f"{p}{k}{i}"] = r[f"{p}{k}"] if r else None
+            m = moments.get(f"{p}{i}")
+            row[f"{p}sum{i}"] = m["sum"] if m else None
+            row[f"{p}min{i}"] = m["min"] if m else None
+            row[f"{p}max{i}"] = m["max"] if m else None
+            row[f"{p}mean{i}"] = m["sum"] / m["n"] if m else None
     return row, {k: v[("linear", 0.5)] for k, v in med.items()}
 
 

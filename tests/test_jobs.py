@@ -209,3 +209,21 @@ def test_streaming_restart_matches_batch(spark, small_dir, raw):
     batch = {r.column_name: r for r in profiling.column_stats(spark, small_dir).collect()}
     for c, r in batch.items():
         assert stats[c].n == r.n and abs(stats[c].mean - r.mean) < 1e-9
+
+
+def test_text_profile_brute_force(spark, small_dir, raw):
+    prof = {r.FEATURES: r for r in profiling.text_profile(spark, small_dir).collect()}
+    pdf = raw.toPandas()
+    for c in TR.CATEGORIES + ("pickup", "fare"):
+        s = pdf[c]
+        vals = [v for v in s if v is not None]
+        words = pd.Series([len(v.split(" ")) for v in vals], dtype=float)
+        lens = pd.Series([len(v) for v in vals], dtype=float)
+        r = prof[c]
+        assert r.COUNT == len(vals) and r.NULLS == len(s) - len(vals)
+        assert r.NUNIQUES == len(set(vals)) + (1 if len(vals) < len(s) else 0)
+        assert r.TOP == max(vals) and r.BOTTOM == min(vals)
+        assert r.WORDS == words.sum() and r.WORDS_max == words.max() and r.LEN_min == lens.min()
+        assert abs(r.WORDS_median - words.median()) < 1e-12 and abs(r.LEN_mean - lens.mean()) < 1e-9
+    ranks = sorted(prof.values(), key=lambda r: r["rank"])
+    assert [r.NUNIQUES for r in ranks] == sorted(r.NUNIQUES for r in ranks)
