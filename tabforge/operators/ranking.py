@@ -143,3 +143,18 @@ def row_index(
     return consecutive_index(
         df, order_by, (), name=name, start=offset, assume_large=True, num_partitions=num_partitions
     )
+
+
+def first_n(
+    df: DataFrame, order_by: Sequence[str | Column], n: int, small_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order.
+
+    A small ``n`` uses Spark's top-n (one bounded buffer per task); a large
+    one numbers the rows with ``row_index`` and filters, so no task ever
+    holds ``n`` rows.
+    """
+    if n <= small_rows:
+        return df.orderBy(*_cols(order_by)).limit(n)
+    ranked = row_index(df, order_by, name="_tf_first_n")
+    return ranked.where(F.col("_tf_first_n") < F.lit(n)).drop("_tf_first_n")

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabforge.operators.ranking import first_n
 from tabforge.plans import trips as TR
 from tabforge.runtime import join_lookup, materialize, new_run_dir
 from tabforge.sources.ledger import CommitLog
@@ -107,12 +108,15 @@ def delivery_order(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def _take_files(pending: DataFrame, max_files: int | None) -> DataFrame:
-    ordered = pending.orderBy("unlisted", F.col("first_delivered").asc_nulls_last(), "file_id")
-    if max_files is not None:
-        ordered = ordered.limit(max_files)
-    files, _ = materialize(ordered.select("file_id"))
-    return files
+def _take_files(pending: DataFrame, max_files: int | None) -> tuple[DataFrame, bool]:
+    """The next files to apply, materialised; the flag says whether it is small."""
+    order = ["unlisted", F.col("first_delivered").asc_nulls_last(), "file_id"]
+    chosen = pending if max_files is None else first_n(pending, order, max_files)
+    return materialize(chosen.select("file_id"))
+
+
+def _only_files(rows: DataFrame, files: DataFrame, small: bool) -> DataFrame:
+    return rows.join(F.broadcast(files) if small else files, "file_id", "left_semi")
 
 
 def apply_next_files(raw: DataFrame, manifest: DataFrame, root: str, max_files: int | None = None) -> int:
@@ -129,11 +133,11 @@ def apply_next_files(raw: DataFrame, manifest: DataFrame, root: str, max_files:
     applied = spark.read.parquet(log.batch_path(last[1]) + "/applied") if last else None
     order = delivery_order(raw, manifest)
     pending = order.join(applied, "file_id", "left_anti") if applied is not None else order
-    files = _take_files(pending, max_files)
+    files, small = _take_files(pending, max_files)
     n = files.count()
     if n == 0:
         return 0
-    incoming = TR.type_trips(raw.join(F.broadcast(files), "file_id", "left_semi")).select(*TR.TYPED_COLUMNS)
+    incoming = TR.type_trips(_only_files(raw, files, small)).select(*TR.TYPED_COLUMNS)
     base = spark.read.parquet(log.batch_path(last[1]) + "/current") if last else None
     merged = incoming if base is None else base.unionByName(incoming)
     name, path = log.new_batch("version")
@@ -175,17 +179,17 @@ def load_new_files(raw: DataFrame, root: str, max_files: int | None = None) -> i
     files = raw.select("file_id").distinct()
     if done:
         files = files.join(spark.read.parquet(*done), "file_id", "left_anti")
-    name, path = log.new_batch("batch")
     if max_files is not None:
-        files = files.orderBy("file_id").limit(max_files)
-    # Freeze the chosen set first, so data and ledger agree even if the
-    # source changes while the batch is written.
-    files.write.parquet(path + "/files")
-    chosen = spark.read.parquet(path + "/files")
+        files = first_n(files, ["file_id"], max_files)
+    chosen, small = materialize(files)
     n = chosen.count()
     if n == 0:
         return 0
-    rows = raw.join(chosen, "file_id", "left_semi").select(*raw.columns)
+    name, path = log.new_batch("batch")
+    # Freeze the chosen set with the batch, so data and ledger agree even if
+    # the source changes while the batch is written.
+    chosen.write.parquet(path + "/files")
+    rows = _only_files(raw, chosen, small).select(*raw.columns)
     TR.type_trips(rows).write.parquet(path + "/data")
     TR.quarantine(rows).write.parquet(path + "/quarantine")
     log.commit(name)

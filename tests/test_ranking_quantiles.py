@@ -78,3 +78,13 @@ def test_approx_n_unique_small_exact(spark):
     df = spark.createDataFrame([(i % 37, None) for i in range(1000)], "a int, b string")
     got = {r.column_name: r.approx_unique for r in S.approx_n_unique(df).collect()}
     assert got == {"a": 37, "b": 0}
+
+
+def test_first_n_both_paths(spark):
+    from tabforge.operators.ranking import first_n
+
+    df = spark.createDataFrame(_rows(), "id long, g string, v long, w double")
+    small = sorted(r.id for r in first_n(df, ["v", "id"], 37).collect())
+    large = sorted(r.id for r in first_n(df, ["v", "id"], 37, small_rows=0).collect())
+    expect = sorted(r[0] for r in sorted(_rows(), key=lambda r: (r[2], r[0]))[:37])
+    assert small == large == expect
