@@ -218,16 +218,18 @@ def onehot_named(
     suffix: str = "_onehot",
     drop_names: Sequence[str] = (),
     max_categories: int = DEFAULT_MAX_CATEGORIES,
+    levels: dict[str, list] | None = None,
 ) -> DataFrame:
     """Indicators ``<value><suffix>`` (int) for each non-null value of ``columns``.
 
     Rows with a null in any of ``columns`` are dropped first. Indicators come
     column by column in sorted value order; ``drop_names`` are removed
     afterwards. Generated names equal ignoring case raise ``ValueError``.
+    ``levels`` gives levels fitted elsewhere (e.g. on more rows than ``df``).
     """
     kept = df.where(F.greatest(*[_col(c).isNull() for c in columns], F.lit(False)) == F.lit(False))
     named = []
-    found = levels_of(kept, columns, max_categories)
+    found = levels if levels is not None else levels_of(kept, columns, max_categories)
     for c in columns:
         for v in sorted(v for v in found[c] if v is not None):
             named.append((f"{v}{suffix}", c, v))

@@ -167,21 +167,29 @@ def upsert_trips_by_file(spark: SparkSession, base_dir: str, files_per_run: int
 
 # ---------------------------------------------------------------- incremental append
 
-def load_new_files(raw: DataFrame, root: str, max_files: int | None = None) -> int:
+def load_new_files(
+    raw: DataFrame, root: str, max_files: int | None = None, manifest: DataFrame | None = None
+) -> int:
     """Append typed rows of files not yet loaded; record them in the same commit.
 
-    Invalid rows of those files go to the batch's quarantine. Returns the
-    number of files loaded.
+    Files are taken in delivery order when a manifest is given (else by
+    file_id); a resent file already recorded loads nothing. Invalid rows of
+    the loaded files go to the batch's quarantine. Returns the number of files
+    loaded.
     """
     spark = raw.sparkSession
     log = CommitLog(spark, root)
     done = [log.batch_path(b) + "/files" for _, b in log.committed()]
-    files = raw.select("file_id").distinct()
+    if manifest is not None:
+        files = delivery_order(raw, manifest)
+        order = ["unlisted", F.col("first_delivered").asc_nulls_last(), "file_id"]
+    else:
+        files, order = raw.select("file_id").distinct(), ["file_id"]
     if done:
         files = files.join(spark.read.parquet(*done), "file_id", "left_anti")
     if max_files is not None:
-        files = first_n(files, ["file_id"], max_files)
-    chosen, small = materialize(files)
+        files = first_n(files, order, max_files)
+    chosen, small = materialize(files.select("file_id"))
     n = chosen.count()
     if n == 0:
         return 0
@@ -204,12 +212,12 @@ def loaded_table(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_file_load(spark: SparkSession, base_dir: str, files_per_run: int | None = None) -> DataFrame:
     """Load the trips table in several bounded runs, then read the appended table."""
-    raw = read_raw_trips(spark, base_dir)
+    raw, manifest = read_raw_trips(spark, base_dir), read_trip_files(spark, base_dir)
     root = new_run_dir(spark, "incremental_file_load")
     if files_per_run is None:
         total = raw.select("file_id").distinct().count()
         files_per_run = max(1, math.ceil(total / 3))
-    while load_new_files(raw, root, files_per_run):
+    while load_new_files(raw, root, files_per_run, manifest):
         pass
     return loaded_table(spark, root)
 

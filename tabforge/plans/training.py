@@ -10,6 +10,7 @@ back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabforge.operators import encode as E
 from tabforge.operators import sample as M
@@ -23,8 +24,11 @@ BASELINES = ("green_onehot", "cash_onehot")
 
 
 def training_set(proj: DataFrame, fraction: float = 0.8, seed: int = 42) -> DataFrame:
+    # Codes and indicator levels are both fitted on all input rows.
+    named = ["color", "payment"]
+    levels = E.levels_of(proj.where(F.col("color").isNotNull() & F.col("payment").isNotNull()), named)
     coded = frequency_codes_multi(proj, SQL_CODED)
-    encoded = E.onehot_named(coded, ["color", "payment"], drop_names=BASELINES)
+    encoded = E.onehot_named(coded, named, drop_names=BASELINES, levels=levels)
     indicators = [c for c in encoded.columns if c not in coded.columns]
     sampled = M.sample_blocks(encoded, fraction, seed, "file_id")
     return sampled.select(
