@@ -251,11 +251,7 @@ def _sort_levels(levels: list) -> list:
 
 
 def _level_name(v) -> str:
-    if v is None:
-        return "None"
-    if isinstance(v, float) and v.is_integer():
-        return repr(v)
-    return str(v)
+    return "None" if v is None else str(v)
 
 
 def onehot_sorted(

@@ -10,7 +10,7 @@ their raw text and the names of the failing columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions.parsing import clean_category, parse, quote
@@ -41,7 +41,7 @@ TYPED_COLUMNS = (
 )
 
 
-def is_valid() -> "F.Column":
+def is_valid() -> Column:
     return all_valid(TRIP_TYPES)
 
 
