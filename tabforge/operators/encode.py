@@ -72,6 +72,38 @@ def ordinal_by_frequency(
     return _apply_codes(df, lookup, column, name, null_safe)
 
 
+def fit_frequency_codes_within(
+    df: DataFrame, column: str, group: str, name: str, descending: bool = True, start: int = 1
+) -> DataFrame:
+    """Lookup ``(group, _tf_key, name)``: frequency rank of each value within its group.
+
+    Like ``fit_frequency_codes`` but ranked separately inside every value of
+    ``group`` (null is a group and a value of its own). The counts are one
+    partial aggregation; the ranking runs over one row per (group, value).
+    """
+    counts = df.groupBy(_col(group).alias(group), _col(column).alias(_KEY)).agg(
+        F.count(F.lit(1)).alias("_tf_rows")
+    )
+    order = [F.col("_tf_rows").desc() if descending else F.col("_tf_rows").asc(), F.col(_KEY).asc_nulls_last()]
+    return consecutive_index(counts, order, [group], name=name, start=start).select(group, _KEY, name)
+
+
+def ordinal_by_frequency_within(
+    df: DataFrame, column: str, group: str, descending: bool = True, start: int = 1
+) -> DataFrame:
+    """Append ``<column>_<group>_code``: frequency rank of the value within its group.
+
+    Every row is kept; a null value or group is coded like any other.
+    """
+    name = f"{column}_{group}_code"
+    lookup = fit_frequency_codes_within(df, column, group, name, descending, start).withColumnRenamed(
+        group, "_tf_group"
+    )
+    cols = [_col(c) for c in df.columns]
+    cond = _col(group).eqNullSafe(F.col("_tf_group")) & _col(column).eqNullSafe(F.col(_KEY))
+    return join_lookup(df, lookup, on=cond, how="left").select(*cols, F.col(name))
+
+
 def fit_first_seen_codes(df: DataFrame, column: str, order_by: Sequence[str], name: str) -> DataFrame:
     """Lookup ``(_tf_key, name)``: 0-based position of each value by first appearance."""
     key = F.struct(*[_col(k) for k in order_by])

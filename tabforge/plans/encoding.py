@@ -74,3 +74,27 @@ def onehot_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
     typed = TR.staged_typed_trips(spark, base_dir, "onehot_sorted")
     chosen = E.columns_for(typed, "onehot", threshold=10)
     return E.onehot_sorted(typed, chosen, drop_first=True, keep=["trip_id"])
+
+
+def zone_frequency_by_borough(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pickup zones coded by frequency inside their pickup borough.
+
+    A zone's code is its rank by trip count among the zones of the same
+    borough (most trips first, ties by zone name, null zone last, from 1), so
+    codes stay small and comparable within a borough. Every typed trip is
+    kept; a null borough forms its own group.
+    """
+    typed = TR.typed_trips(spark, base_dir).select("trip_id", "ingest_ts", "pickup_borough", "pickup_zone")
+    return E.ordinal_by_frequency_within(typed, "pickup_zone", "pickup_borough")
+
+
+# Reference SQL (DuckDB) for zone_frequency_by_borough over a ``taxi_trips`` view.
+ZONE_FREQUENCY_BY_BOROUGH_SQL = (
+    f"WITH t AS ({TR.TYPED_TRIPS_SQL}), "
+    "c AS (SELECT pickup_borough, pickup_zone, count(*) AS n FROM t GROUP BY pickup_borough, pickup_zone), "
+    "k AS (SELECT pickup_borough, pickup_zone, row_number() OVER (PARTITION BY pickup_borough "
+    "ORDER BY n DESC, pickup_zone ASC NULLS LAST) AS code FROM c) "
+    "SELECT t.trip_id, t.ingest_ts, t.pickup_borough, t.pickup_zone, k.code AS pickup_zone_pickup_borough_code "
+    "FROM t JOIN k ON t.pickup_borough IS NOT DISTINCT FROM k.pickup_borough "
+    "AND t.pickup_zone IS NOT DISTINCT FROM k.pickup_zone"
+)

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from tabforge.plans import deliveries, profiling, scaling
+from tabforge.plans import deliveries, encoding, profiling, scaling
 
 CASES = {
     "value_counts": (profiling.value_counts, profiling.VALUE_COUNTS_SQL),
@@ -24,6 +24,7 @@ CASES = {
     "scale_standard_all": (scaling.scale_standard_all, scaling.SCALE_STANDARD_ALL_SQL),
     "scale_maxabs_all": (scaling.scale_maxabs_all, scaling.SCALE_MAXABS_ALL_SQL),
     "reconcile_file_counts": (deliveries.reconcile_file_counts, deliveries.RECONCILE_FILE_COUNTS_SQL),
+    "zone_frequency_by_borough": (encoding.zone_frequency_by_borough, encoding.ZONE_FREQUENCY_BY_BOROUGH_SQL),
 }
 
 
