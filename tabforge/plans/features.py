@@ -139,39 +139,53 @@ def feature_table_describe(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stored state
 
-def state_rows(state: dict) -> list[tuple]:
+def _small_state_rows(state: dict) -> list[tuple]:
+    """Indicator levels and scaler parameters: bounded by the level cap."""
     rows = []
     for c in ONEHOT:
         rows += [(c, "onehot_level", "null" if v is None else v, None) for v in state["levels"][c]]
-    code_rows = state["code_rows"] if state["code_rows"] is not None else state["codes"].collect()
-    rows += [(CODED, "frequency_code", r["_tf_key"], float(r[f"{CODED}_vc_ordinal"])) for r in code_rows]
     for c in STANDARDISED:
         mean, std = state["stats"][c]
         rows += [(c, "mean", None, mean), (c, "std", None, std)]
     return rows
 
 
+def state_table(spark: SparkSession, state: dict) -> DataFrame:
+    """The fitted state as one table of (column_name, kind, level, number).
+
+    Code rows come straight from the distributed code lookup, so a coded
+    column with many values never passes through the driver.
+    """
+    code = f"{CODED}_vc_ordinal"
+    codes = state["codes"].select(
+        F.lit(CODED).alias("column_name"),
+        F.lit("frequency_code").alias("kind"),
+        F.col("_tf_key").cast("string").alias("level"),
+        F.col(code).cast("double").alias("number"),
+    )
+    return spark.createDataFrame(_small_state_rows(state), STATE_SCHEMA).unionByName(codes)
+
+
 def write_state(typed: DataFrame, path: str) -> str:
-    state = fit_state(typed)
-    typed.sparkSession.createDataFrame(state_rows(state), STATE_SCHEMA).coalesce(1).write.parquet(path)
+    state_table(typed.sparkSession, fit_state(typed)).write.parquet(path)
     return path
 
 
 def read_state(spark: SparkSession, path: str) -> tuple[dict, DataFrame, dict]:
     """Levels, code lookup and scaler parameters from a stored state table.
 
-    The state table is small by construction (levels are capped and codes
-    come from a category column), so it is read on the driver.
+    Levels and scaler parameters are few and read on the driver; the code
+    lookup stays a DataFrame and is broadcast only if its size allows.
     """
-    rows = spark.read.parquet(path).collect()
+    table = spark.read.parquet(path)
+    rows = table.where(F.col("kind") != "frequency_code").collect()
     levels = {c: sorted(
         [None if r["level"] == "null" else r["level"] for r in rows if r["column_name"] == c and r["kind"] == "onehot_level"],
         key=lambda v: _level_name(c, v),
     ) for c in ONEHOT}
-    codes = spark.createDataFrame(
-        [(r["level"], int(r["number"])) for r in rows if r["kind"] == "frequency_code"],
-        f"_tf_key string, {CODED}_vc_ordinal bigint",
-    )
+    codes, _ = materialize(table.where(F.col("kind") == "frequency_code").select(
+        F.col("level").alias("_tf_key"), F.col("number").cast("bigint").alias(f"{CODED}_vc_ordinal")
+    ))
     stats = {}
     for c in STANDARDISED:
         get = {r["kind"]: r["number"] for r in rows if r["column_name"] == c}
@@ -199,3 +213,59 @@ def apply_feature_state(spark: SparkSession, base_dir: str) -> DataFrame:
     out = apply_state(after, levels, codes, stats)
     out.write.parquet(run + "/features")
     return spark.read.parquet(run + "/features")
+
+
+# ---------------------------------------------------------------- state drift
+
+DRIFT_KEY = ("column_name", "kind", "level")
+
+
+def state_drift(stored: DataFrame, refit: DataFrame) -> DataFrame:
+    """Row-by-row comparison of two feature-state tables.
+
+    Rows are matched on (column_name, kind, level), a null level matching a
+    null level. ``change`` is 'added' for a row only the refit has (a new
+    indicator column or a newly coded value), 'removed' for one only the
+    stored state has, 'changed' where the numbers differ and 'unchanged'
+    otherwise; ``difference`` is refit minus stored. Both tables are joined
+    with one shuffle on the key, so a coded column with many values is fine.
+    """
+    s = stored.select(*DRIFT_KEY, F.col("number").alias("stored"), F.lit(True).alias("_tf_in_stored"))
+    r = refit.select(
+        *[F.col(k).alias(f"_tf_r_{k}") for k in DRIFT_KEY],
+        F.col("number").alias("refit"),
+        F.lit(True).alias("_tf_in_refit"),
+    )
+    cond = None
+    for k in DRIFT_KEY:
+        eq = F.col(k).eqNullSafe(F.col(f"_tf_r_{k}"))
+        cond = eq if cond is None else cond & eq
+    joined = s.join(r, cond, "full_outer")
+    change = (
+        F.when(F.col("_tf_in_stored").isNull(), F.lit("added"))
+        .when(F.col("_tf_in_refit").isNull(), F.lit("removed"))
+        .when(F.col("stored").eqNullSafe(F.col("refit")), F.lit("unchanged"))
+        .otherwise(F.lit("changed"))
+    )
+    return joined.select(
+        *[F.coalesce(F.col(k), F.col(f"_tf_r_{k}")).alias(k) for k in DRIFT_KEY],
+        "stored",
+        "refit",
+        (F.col("refit") - F.col("stored")).alias("difference"),
+        change.alias("change"),
+    )
+
+
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the feature state fitted before the cutoff differs from a refit after it.
+
+    The stored state is written exactly as ``fit_feature_state`` writes it;
+    the refit uses the same fitting on the newer trips. The report tells
+    which indicator columns and borough codes a refit would add, drop or
+    renumber, and how far the scaler mean and deviation moved.
+    """
+    before, after = _split(spark, base_dir)
+    run = new_run_dir(spark, "feature_drift")
+    stored = spark.read.parquet(write_state(before, run + "/state"))
+    refit = spark.read.parquet(write_state(after, run + "/refit"))
+    return state_drift(stored, refit)

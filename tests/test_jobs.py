@@ -171,6 +171,58 @@ def test_stored_state_reproduces_features(spark, small_dir):
     assert rnd(applied) == rnd(direct)
 
 
+def _drift_by_dict(stored_rows, refit_rows):
+    """Brute-force diff of two state tables given as lists of rows."""
+    s = {(r[0], r[1], r[2]): r[3] for r in stored_rows}
+    r = {(x[0], x[1], x[2]): x[3] for x in refit_rows}
+    out = set()
+    for k in s.keys() | r.keys():
+        a, b = s.get(k), r.get(k)
+        change = "added" if k not in s else "removed" if k not in r else "unchanged" if a == b else "changed"
+        diff = None if a is None or b is None else b - a
+        out.add((*k, a, b, diff, change))
+    return out
+
+
+def test_state_drift_matches_dict_diff(spark):
+    # Made-up state rows: a null level, a level in one table only, a moved
+    # code, an equal code, a null number on one side and a changed mean.
+    stored = [
+        ("color", "onehot_level", "green", None),
+        ("color", "onehot_level", "null", None),
+        ("pickup_borough", "frequency_code", "Queens", 1.0),
+        ("pickup_borough", "frequency_code", "Bronx", 2.0),
+        ("pickup_borough", "frequency_code", None, 3.0),
+        ("fare", "mean", None, 12.5),
+        ("fare", "std", None, None),
+    ]
+    refit = [
+        ("color", "onehot_level", "null", None),
+        ("color", "onehot_level", "yellow", None),
+        ("pickup_borough", "frequency_code", "Queens", 2.0),
+        ("pickup_borough", "frequency_code", "Bronx", 2.0),
+        ("pickup_borough", "frequency_code", None, 1.0),
+        ("fare", "mean", None, 13.0),
+        ("fare", "std", None, 4.0),
+    ]
+    mk = lambda rows: spark.createDataFrame(rows, features.STATE_SCHEMA).repartition(3)
+    got = features.state_drift(mk(stored), mk(refit))
+    assert got.columns == ["column_name", "kind", "level", "stored", "refit", "difference", "change"]
+    rows = got.collect()
+    assert len(rows) == 8
+    assert {tuple(r) for r in rows} == _drift_by_dict(stored, refit)
+
+
+def test_feature_drift_query(spark, small_dir):
+    report = features.feature_drift(spark, small_dir).collect()
+    stored = features.fit_feature_state(spark, small_dir).collect()
+    _, after = features._split(spark, small_dir)
+    refit_path = features.write_state(after, new_run_dir(spark, "test_drift") + "/refit")
+    refit = spark.read.parquet(refit_path).collect()
+    assert {tuple(r) for r in report} == _drift_by_dict(stored, refit)
+    assert len(report) == len({(r[0], r[1], r[2]) for r in stored + refit})
+
+
 def test_training_set(spark, small_dir):
     out = training.training_set_sql(spark, small_dir)
     assert out.columns[:12] == ["pickup", "dropoff", "passengers", "distance", "fare", "tip", "tolls", "total",
