@@ -57,13 +57,20 @@ def compare(comparator: str, value: int, threshold: int) -> bool:
 
 
 def select_by_nunique(df: DataFrame, comparator: str, threshold: int) -> DataFrame:
-    """Keep the columns whose exact distinct count (null counted) compares true."""
-    from tabforge.operators.stats import n_unique_map
+    """Keep the columns whose exact distinct count (null counted) compares true.
+
+    Counts are exact up to well past ``threshold``; a column with far more
+    values compares like any count above it, so it is never deduplicated.
+    """
+    from tabforge.operators.stats import n_unique_up_to
 
     if comparator not in COMPARATORS:
         compare(comparator, 0, threshold)
-    counts = n_unique_map(df)
-    return _select(df, [c for c in df.columns if compare(comparator, counts[c], threshold)])
+    counts = n_unique_up_to(df, df.columns, threshold + 1)
+    many = float("inf")
+    return _select(df, [
+        c for c in df.columns if compare(comparator, many if counts[c] is None else counts[c], threshold)
+    ])
 
 
 def select_by_regex(df: DataFrame, pattern: str) -> DataFrame:

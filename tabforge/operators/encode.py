@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tabforge.functions.parsing import quote
 from tabforge.operators.columns import check_unique_names
 from tabforge.operators.ranking import consecutive_index
-from tabforge.operators.stats import n_unique_map
+from tabforge.operators.stats import n_unique_map, n_unique_up_to
 from tabforge.runtime import join_lookup
 
 DEFAULT_MAX_CATEGORIES = 1000
@@ -323,19 +323,26 @@ def encode_by_cardinality(df: DataFrame, threshold: int = 10) -> DataFrame:
     rows = []
     for f in df.schema.fields:
         n = counts[f.name]
-        if not isinstance(f.dataType, T.ByteType) and n < threshold:
-            enc = "onehot"
-        elif isinstance(f.dataType, T.StringType) and n > threshold:
-            enc = "ordinal"
-        else:
-            enc = "none"
-        rows.append((f.name, f.dataType.simpleString(), n, enc))
+        rows.append((f.name, f.dataType.simpleString(), n, _encoder_for(f.dataType, n, threshold)))
     return df.sparkSession.createDataFrame(
         rows, "column_name string, spark_type string, n_unique bigint, encoder string"
     )
 
 
+def _encoder_for(data_type: T.DataType, n: int | None, threshold: int) -> str:
+    """None for ``n`` means far more than ``threshold`` values."""
+    if not isinstance(data_type, T.ByteType) and n is not None and n < threshold:
+        return "onehot"
+    if isinstance(data_type, T.StringType) and (n is None or n > threshold):
+        return "ordinal"
+    return "none"
+
+
 def columns_for(df: DataFrame, encoder: str, threshold: int = 10) -> list[str]:
-    """Columns ``encode_by_cardinality`` sends to ``encoder``, in input order."""
-    table = encode_by_cardinality(df, threshold).collect()
-    return [r["column_name"] for r in table if r["encoder"] == encoder]
+    """Columns ``encode_by_cardinality`` sends to ``encoder``, in input order.
+
+    The choice needs exact counts only near ``threshold``, so ids and
+    timestamps are ruled out by a sketch instead of being deduplicated.
+    """
+    counts = n_unique_up_to(df, df.columns, threshold)
+    return [f.name for f in df.schema.fields if _encoder_for(f.dataType, counts[f.name], threshold) == encoder]

@@ -158,6 +158,29 @@ def n_unique_map(df: DataFrame, columns: Sequence[str] | None = None) -> dict[st
     return {c: got.get(c, 0) for c in columns}
 
 
+def n_unique_up_to(
+    df: DataFrame, columns: Sequence[str] | None = None, limit: int = 10, lg_k: int = 14
+) -> dict[str, int | None]:
+    """Exact distinct counts (null counted) for the columns with few values.
+
+    Only decisions of the form "fewer than / more than ``limit`` values"
+    need this, so high-cardinality columns (ids, timestamps) are never
+    deduplicated: one narrow HyperLogLog pass estimates every column, and
+    only columns estimated below ``2 * limit + 1000`` are counted exactly.
+    The rest map to None, meaning far more than ``limit`` values (a sketch
+    off by that much is dozens of standard errors away).
+    """
+    columns = list(columns) if columns is not None else df.columns
+    if not columns:
+        return {}
+    est = df.agg(*[approx_distinct(c, lg_k).alias(c) for c in columns]).first()
+    small = [c for c in columns if est[c] < 2 * limit + 1000]
+    out: dict[str, int | None] = {c: None for c in columns}
+    if small:
+        out.update(n_unique_map(df, small))
+    return out
+
+
 def approx_distinct(column: str, lg_k: int = 14) -> Column:
     """HyperLogLog estimate of distinct non-null values (relative error ~0.8%).
 

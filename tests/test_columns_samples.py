@@ -17,6 +17,23 @@ def test_select_by_nunique_comparators(spark):
         C.select_by_nunique(df, "!=", 10)
 
 
+def test_capped_counts_agree_with_exact_counts(spark):
+    from tabforge.operators import stats as S
+
+    # A key with many values, a small column with nulls, an all-null column
+    # and one sitting exactly at the limit.
+    rows = [(i, None if i % 7 == 0 else f"v{i % 4}", None, i % 10) for i in range(5000)]
+    df = spark.createDataFrame(rows, "id bigint, k string, z string, d int").repartition(5)
+    exact = S.n_unique_map(df)
+    capped = S.n_unique_up_to(df, df.columns, 10)
+    assert capped == {"id": None, "k": exact["k"], "z": 1, "d": 10}
+    assert exact["k"] == 5 and exact["id"] == 5000
+    for op in ("<", "<=", "=", ">=", ">"):
+        for threshold in (5, 10, 5000):
+            want = [c for c in df.columns if C.compare(op, exact[c], threshold)]
+            assert C.select_by_nunique(df, op, threshold).columns == want, (op, threshold)
+
+
 def test_name_and_type_selection(spark):
     df = spark.createDataFrame([], "pickup_zone string, dropoff_zone string, zone_x string, a_Zone double, n tinyint")
     assert C.select_by_regex(df, "_zone|_x").columns == ["pickup_zone", "dropoff_zone", "zone_x"]
