@@ -93,6 +93,19 @@ def latest_trip_version(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_versions(TR.typed_trips(spark, base_dir))
 
 
+# Reference SQL (DuckDB) for latest_trip_version over a ``taxi_trips`` view.
+# Rows tied on (ingest_ts, file_id) are ordered by the remaining columns,
+# greatest first with nulls last, as the struct maximum orders them.
+LATEST_TRIP_VERSION_SQL = (
+    f"WITH t AS ({TR.TYPED_TRIPS_SQL}), "
+    "r AS (SELECT *, count(*) OVER (PARTITION BY trip_id) AS versions, row_number() OVER ("
+    "PARTITION BY trip_id ORDER BY "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in TR.TYPED_COLUMNS if c != "trip_id")
+    + ") AS rn FROM t) "
+    "SELECT " + ", ".join(TR.TYPED_COLUMNS) + ", versions FROM r WHERE rn = 1"
+)
+
+
 def delivery_order(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     """Files of the trips table with their apply order key.
 

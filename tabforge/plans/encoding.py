@@ -28,6 +28,16 @@ def ordinal_by_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("trip_id", "ingest_ts", "pickup_borough", "pickup_borough_vc_ordinal")
 
 
+# Reference SQL (DuckDB) for ordinal_by_frequency over a ``taxi_trips`` view.
+ORDINAL_BY_FREQUENCY_SQL = (
+    f"WITH t AS ({TR.TYPED_TRIPS_SQL}), "
+    "c AS (SELECT pickup_borough, count(*) AS n FROM t GROUP BY pickup_borough), "
+    "k AS (SELECT pickup_borough, row_number() OVER (ORDER BY n DESC, pickup_borough ASC NULLS LAST) AS code FROM c) "
+    "SELECT t.trip_id, t.ingest_ts, t.pickup_borough, k.code AS pickup_borough_vc_ordinal "
+    "FROM t JOIN k ON t.pickup_borough = k.pickup_borough"
+)
+
+
 def frequency_codes_multi(df: DataFrame, columns, suffix: str = "_enc") -> DataFrame:
     """Frequency codes (from 1, most frequent first) for several text columns at once.
 
@@ -59,6 +69,19 @@ def ordinal_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.ordinal_sorted(typed, chosen, keep=["trip_id"])
 
 
+# Reference SQL (DuckDB) for ordinal_sorted over a ``taxi_trips`` view, with
+# the two zone columns the cardinality rule chooses on the trips table.
+ORDINAL_SORTED_SQL = (
+    f"WITH t AS ({TR.TYPED_TRIPS_SQL}), "
+    "p AS (SELECT v, (row_number() OVER (ORDER BY v ASC NULLS LAST) - 1)::DOUBLE AS code "
+    "FROM (SELECT DISTINCT pickup_zone AS v FROM t)), "
+    "d AS (SELECT v, (row_number() OVER (ORDER BY v ASC NULLS LAST) - 1)::DOUBLE AS code "
+    "FROM (SELECT DISTINCT dropoff_zone AS v FROM t)) "
+    "SELECT t.trip_id, p.code AS pickup_zone, d.code AS dropoff_zone FROM t "
+    "JOIN p ON t.pickup_zone IS NOT DISTINCT FROM p.v JOIN d ON t.dropoff_zone IS NOT DISTINCT FROM d.v"
+)
+
+
 def onehot_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     typed = TR.typed_trips(spark, base_dir).select("trip_id", "ingest_ts", "payment", "file_id")
     out = E.onehot_first_seen(typed, "payment", TR.ORDER_KEY, drop_first=True)

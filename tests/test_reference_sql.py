@@ -25,6 +25,9 @@ CASES = {
     "scale_maxabs_all": (scaling.scale_maxabs_all, scaling.SCALE_MAXABS_ALL_SQL),
     "reconcile_file_counts": (deliveries.reconcile_file_counts, deliveries.RECONCILE_FILE_COUNTS_SQL),
     "zone_frequency_by_borough": (encoding.zone_frequency_by_borough, encoding.ZONE_FREQUENCY_BY_BOROUGH_SQL),
+    "ordinal_by_frequency": (encoding.ordinal_by_frequency, encoding.ORDINAL_BY_FREQUENCY_SQL),
+    "ordinal_sorted": (encoding.ordinal_sorted, encoding.ORDINAL_SORTED_SQL),
+    "latest_trip_version": (deliveries.latest_trip_version, deliveries.LATEST_TRIP_VERSION_SQL),
 }
 
 
