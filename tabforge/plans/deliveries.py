@@ -106,6 +106,17 @@ LATEST_TRIP_VERSION_SQL = (
 )
 
 
+# Reference SQL (DuckDB) for upsert_trips_by_file: after every file is
+# applied, the current table is the latest version of each trip.
+UPSERT_TRIPS_BY_FILE_SQL = (
+    "SELECT " + ", ".join(TR.TYPED_COLUMNS) + f" FROM ({LATEST_TRIP_VERSION_SQL})"
+)
+
+# Reference SQL (DuckDB) for incremental_file_load: once every file is
+# loaded, the appended table holds exactly the typed trips.
+INCREMENTAL_FILE_LOAD_SQL = TR.TYPED_TRIPS_SQL
+
+
 def delivery_order(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     """Files of the trips table with their apply order key.
 
@@ -267,5 +278,19 @@ def enrich_with_zones(typed: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB) for enrich_trips_with_zones over ``taxi_trips`` and
+# ``taxi_zones`` views.
+ENRICH_TRIPS_WITH_ZONES_SQL = (
+    f"WITH t AS ({TR.TYPED_TRIPS_SQL}), "
+    "k AS (SELECT lower(trim(zone)) AS key, zone_id, lower(borough) AS borough, service_zone FROM taxi_zones), "
+    "u AS (SELECT * FROM k WHERE key IN (SELECT key FROM k GROUP BY key HAVING count(*) = 1)) "
+    "SELECT t.trip_id, t.ingest_ts, t.pickup_zone, t.dropoff_zone, "
+    "p.zone_id AS pickup_zone_id, p.borough AS pickup_zone_borough, p.service_zone AS pickup_service_zone, "
+    "d.zone_id AS dropoff_zone_id, d.borough AS dropoff_zone_borough, d.service_zone AS dropoff_service_zone, "
+    "coalesce(t.pickup_borough <> p.borough, false) AS borough_mismatch "
+    "FROM t LEFT JOIN u p ON t.pickup_zone = p.key LEFT JOIN u d ON t.dropoff_zone = d.key"
+)
+
+
 def enrich_trips_with_zones(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich_with_zones(TR.typed_trips(spark, base_dir), read_taxi_zones(spark, base_dir))

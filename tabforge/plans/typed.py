@@ -57,6 +57,10 @@ def ingest_raw_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(paths["typed"])
 
 
+# Reference SQL (DuckDB) for ingest_raw_trips: the typed rows it writes.
+INGEST_RAW_TRIPS_SQL = TR.TYPED_TRIPS_SQL
+
+
 def quarantine_invalid_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write and return the quarantine of raw records that fail validation."""
     out = new_run_dir(spark, "quarantine_invalid_trips") + "/quarantine"

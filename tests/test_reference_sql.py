@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from tabforge.plans import deliveries, encoding, profiling, scaling
+from tabforge.plans import deliveries, encoding, profiling, scaling, typed
 
 CASES = {
     "value_counts": (profiling.value_counts, profiling.VALUE_COUNTS_SQL),
@@ -28,6 +28,10 @@ CASES = {
     "ordinal_by_frequency": (encoding.ordinal_by_frequency, encoding.ORDINAL_BY_FREQUENCY_SQL),
     "ordinal_sorted": (encoding.ordinal_sorted, encoding.ORDINAL_SORTED_SQL),
     "latest_trip_version": (deliveries.latest_trip_version, deliveries.LATEST_TRIP_VERSION_SQL),
+    "upsert_trips_by_file": (deliveries.upsert_trips_by_file, deliveries.UPSERT_TRIPS_BY_FILE_SQL),
+    "incremental_file_load": (deliveries.incremental_file_load, deliveries.INCREMENTAL_FILE_LOAD_SQL),
+    "enrich_trips_with_zones": (deliveries.enrich_trips_with_zones, deliveries.ENRICH_TRIPS_WITH_ZONES_SQL),
+    "ingest_raw_trips": (typed.ingest_raw_trips, typed.INGEST_RAW_TRIPS_SQL),
 }
 
 
