@@ -147,3 +147,15 @@ TYPED_TRIPS_SQL = (
     + " FROM taxi_trips WHERE "
     + VALID_TRIP_SQL
 )
+
+# Reference SQL (DuckDB) for the quarantine: raw rows failing any check, with
+# the checked fields' text and the failing field names in checking order.
+QUARANTINE_SQL = (
+    "SELECT trip_id, file_id, ingest_ts, concat_ws(';', "
+    + ", ".join(f"'{c}=' || coalesce({c}, '')" for c in TRIP_TYPES)
+    + ") AS raw_values, list_filter(["
+    + ", ".join(f"CASE WHEN NOT {_valid_sql(c, k)} THEN '{c}' END" for c, k in TRIP_TYPES.items())
+    + "], lambda x: x IS NOT NULL) AS bad_columns FROM taxi_trips WHERE NOT ("
+    + VALID_TRIP_SQL
+    + ")"
+)

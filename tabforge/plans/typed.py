@@ -61,6 +61,10 @@ def ingest_raw_trips(spark: SparkSession, base_dir: str) -> DataFrame:
 INGEST_RAW_TRIPS_SQL = TR.TYPED_TRIPS_SQL
 
 
+# Reference SQL (DuckDB) for quarantine_invalid_trips.
+QUARANTINE_INVALID_TRIPS_SQL = TR.QUARANTINE_SQL
+
+
 def quarantine_invalid_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write and return the quarantine of raw records that fail validation."""
     out = new_run_dir(spark, "quarantine_invalid_trips") + "/quarantine"

@@ -32,6 +32,7 @@ CASES = {
     "incremental_file_load": (deliveries.incremental_file_load, deliveries.INCREMENTAL_FILE_LOAD_SQL),
     "enrich_trips_with_zones": (deliveries.enrich_trips_with_zones, deliveries.ENRICH_TRIPS_WITH_ZONES_SQL),
     "ingest_raw_trips": (typed.ingest_raw_trips, typed.INGEST_RAW_TRIPS_SQL),
+    "quarantine_invalid_trips": (typed.quarantine_invalid_trips, typed.QUARANTINE_INVALID_TRIPS_SQL),
 }
 
 
