@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,30 +13,28 @@ DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The folder, shared by all machines, below which jobs write their tables.
 
-    Jobs write their tables and streaming checkpoints below it. It must be
-    set by the session (a shared file system on a cluster); nothing falls
-    back to a machine-local folder.
+    It is the one given to ``SparkContext.setCheckpointDir`` or named in
+    ``spark.checkpoint.dir``. A local session without either gets a temporary
+    folder; on a cluster that would lose data, so there it is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a shared folder"
-        )
-    return root.rstrip("/")
+    context = spark.sparkContext._jsc.sc()
+    if not context.getCheckpointDir().isDefined():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and context.isLocal():
+            root = tempfile.mkdtemp(prefix="tabforge-")
+        if not root:
+            raise ValueError(
+                "spark.checkpoint.dir is not set; jobs that write tables need a shared folder"
+            )
+        spark.sparkContext.setCheckpointDir(root)
+    return context.getCheckpointDir().get().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write below the configured folder."""
-    root = checkpoint_root(spark)
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if not jdir.isDefined():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    """Make ``DataFrame.checkpoint()`` write below the shared folder."""
+    return checkpoint_root(spark)
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
