@@ -114,7 +114,7 @@ class LanguageModels:
             bits[:len(longest), :, i] = -np.log2(np.maximum(p, 1e-30))
         bits[:, -1] += np.log2(max(spare, 1))
         return cls(languages, symbol.astype(np.int32), context.astype(np.int32),
-                   bits.reshape(-1, len(languages)))
+                   bits.reshape(len(bits) * size, len(languages)))
 
     def code_lengths(self, text: str) -> np.ndarray:
         """Bits that each language's model needs for the whole text."""
