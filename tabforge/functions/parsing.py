@@ -22,9 +22,12 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = "^[+-]?[0-9]+$"
-DECIMAL_TEXT = "^-?[0-9]+([.][0-9]+)?$"
-WALLCLOCK_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{1,9}$"
+# The end of the text; "$" would also match before a final newline.
+_END = "(?!(?s:.))"
+
+INTEGER_TEXT = "^[+-]?[0-9]+" + _END
+DECIMAL_TEXT = "^-?[0-9]+([.][0-9]+)?" + _END
+WALLCLOCK_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{1,9}" + _END
 
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 TIMESTAMP_UNITS = {"timestamp_ms": "ms", "timestamp_s": "s"}
@@ -87,6 +90,25 @@ def parses(column: str, kind: str) -> Column:
     return F.col(column).isNull() | parse(column, kind).isNotNull()
 
 
+def respelled(column: str, kind: str) -> Column:
+    """The text of ``column`` with a known variant spelling put right; others stay.
+
+    Empty text and 'N/A' become null, decimal commas before two digits points,
+    and integers lose a fraction of zeros. Wall-clock times may have a 'T' for
+    the space and lack their fraction.
+    """
+    text = F.col(quote(column))
+    if kind in INTEGER_TYPES:
+        fixed = F.regexp_replace(F.trim(text), "^([+-]?[0-9]+)[.]0+" + _END, "$1")
+    elif kind == "double":
+        fixed = F.regexp_replace(F.trim(text), "^(-?[0-9]+),([0-9]{2})" + _END, "$1.$2")
+    else:
+        day, time = "[0-9]{4}-[0-9]{2}-[0-9]{2}", "[0-9]{2}:[0-9]{2}:[0-9]{2}"
+        whole = F.regexp_replace(text, f"^({day})[ T]({time}){_END}", "$1 $2.0")
+        fixed = F.regexp_replace(whole, f"^({day})T({time}[.][0-9]{{1,9}}){_END}", "$1 $2")
+    return F.when(~F.trim(text).isin("", "N/A"), fixed)
+
+
 def clean_category(column: str) -> Column:
     """Trim spaces and lower-case (Unicode); empty text becomes NULL."""
     return F.nullif(F.lower(F.trim(F.col(column))), F.lit(""))

@@ -2,13 +2,14 @@
 
 Every encoder has a fit step (a distributed aggregation that yields a small
 lookup or a level list) and a lazy apply step (a broadcast join or a single
-projection). Level lists for one-hot columns are collected with a cap, since
-each level becomes an output column.
+projection). Level lists for one-hot columns are read by the driver, as each
+level becomes an output column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +18,9 @@ from pyspark.sql import types as T
 from tabforge.functions.parsing import quote
 from tabforge.operators.columns import check_unique_names
 from tabforge.operators.ranking import consecutive_index
-from tabforge.operators.stats import n_unique_map, n_unique_up_to
+from tabforge.operators.stats import first_rows, n_unique_map, n_unique_up_to
 from tabforge.runtime import join_lookup
 
-DEFAULT_MAX_CATEGORIES = 1000
-
 _KEY = "_tf_key"
 
 
@@ -106,10 +105,9 @@ def ordinal_by_frequency_within(
 
 def fit_first_seen_codes(df: DataFrame, column: str, order_by: Sequence[str], name: str) -> DataFrame:
     """Lookup ``(_tf_key, name)``: 0-based position of each value by first appearance."""
-    key = F.struct(*[_col(k) for k in order_by])
-    firsts = df.groupBy(_col(column).alias(_KEY)).agg(F.min(key).alias("_tf_first"))
-    order = [F.col(f"_tf_first.`{k}`") for k in order_by] + [F.col(_KEY).asc_nulls_last()]
-    return consecutive_index(firsts, order, name=name).select(_KEY, name)
+    rows = df.select(_col(column).alias(_KEY), *[_col(k).alias(f"_tf_{k}") for k in order_by])
+    firsts, order = first_rows(rows, [_KEY], [f"_tf_{k}" for k in order_by])
+    return consecutive_index(firsts, [*order, F.col(_KEY).asc_nulls_last()], name=name).select(_KEY, name)
 
 
 def ordinal_first_seen(
@@ -146,82 +144,67 @@ def ordinal_sorted(df: DataFrame, columns: Sequence[str], start: int = 0, keep:
 
 # ---------------------------------------------------------------- one-hot
 
-def levels_of(df: DataFrame, columns: Sequence[str], max_categories: int = DEFAULT_MAX_CATEGORIES) -> dict[str, list]:
-    """Distinct values of several columns in one job, each capped at ``max_categories``.
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+def _is_instant(df: DataFrame, column: str) -> bool:
+    return isinstance(df.schema[column].dataType, T.TimestampType)
+
+
+def _portable(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns under their numbers, instants as microseconds, to be read by the driver."""
+    return df.select(*[
+        (F.unix_micros(_col(c)) if _is_instant(df, c) else _col(c)).alias(str(i)) for i, c in enumerate(columns)
+    ])
+
+
+def _level(df: DataFrame, column: str, value):
+    """A portable value in its own type; instants become datetimes in UTC."""
+    return _EPOCH + timedelta(microseconds=value) if value is not None and _is_instant(df, column) else value
 
-    Values are unpivoted (as text, plus the original value for sorting) and
-    deduplicated with a partial aggregation, so the shuffle carries at most
-    one row per task and distinct value. More than ``max_categories`` values
-    in a column raise ``ValueError``.
+
+def levels_of(df: DataFrame, columns: Sequence[str], max_categories: int | None = None) -> dict[str, list]:
+    """Distinct values of several columns, null included, from one hash aggregation.
+
+    Each level becomes an output column, so the driver holds them anyway; more
+    than ``max_categories`` in a column, if given, raise ``ValueError``.
     """
     if not columns:
         return {}
-    cells = F.explode(
-        F.array(*[
-            F.struct(F.lit(i).alias("i"), F.to_json(F.struct(_col(c).alias("v"))).alias("j"))
-            for i, c in enumerate(columns)
-        ])
-    )
-    distinct = df.select(cells.alias("_c")).select("_c.*").distinct()
-    limit = (max_categories + 1) * len(columns)
-    rows = distinct.limit(limit).collect()
-    found: dict[int, list[str]] = {i: [] for i in range(len(columns))}
-    for r in rows:
-        found[r["i"]].append(r["j"])
-    if any(len(v) > max_categories for v in found.values()) or len(rows) >= limit:
+    if len(columns) > 60:  # as many as one grouping id can tell apart
+        return levels_of(df, columns[:60], max_categories) | levels_of(df, columns[60:], max_categories)
+    names = [str(i) for i in range(len(columns))]
+    found = _portable(df, columns).groupingSets([[n] for n in names], *names).agg(F.grouping_id().alias("set"))
+    if max_categories is not None:
+        found = found.limit((max_categories + 1) * len(columns))
+    levels: dict[str, list] = {c: [] for c in columns}
+    for row in found.collect():
+        # The id has a zero bit for the column that the row is about.
+        i = next(i for i in range(len(columns)) if not row["set"] >> (len(columns) - 1 - i) & 1)
+        levels[columns[i]].append(_level(df, columns[i], row[i]))
+    if max_categories is not None and any(len(v) > max_categories for v in levels.values()):
         raise ValueError(f"a column among {list(columns)} has more than {max_categories} categories")
-    spark = df.sparkSession
-    out = {}
-    for i, c in enumerate(columns):
-        field = df.schema[c]
-        schema = T.StructType([T.StructField("v", field.dataType)])
-        decoded = [] if not found[i] else [
-            r["x"]["v"] for r in spark.createDataFrame([(j,) for j in found[i]], "j string")
-            .select(F.from_json("j", schema).alias("x")).collect()
-        ]
-        out[c] = decoded
-    return out
+    return levels
+
+
+def levels_after_first(
+    df: DataFrame, columns: Sequence[str], order_by: Sequence[str], max_categories: int | None = None
+) -> dict[str, list]:
+    """Levels of each column without that of the first row in ``order_by`` order."""
+    found = levels_of(df, columns, max_categories)
+    ordered = df.orderBy(*[_col(k) for k in order_by], *[_col(c) for c in columns])
+    first = _portable(ordered, columns).first()
+    for i, c in enumerate(columns if first else ()):
+        found[c].remove(_level(df, c, first[i]))
+    return found
 
 
 def _indicator(column: str, level, dtype: str) -> Column:
-    c = _col(column)
-    hit = c.isNull() if level is None else c.eqNullSafe(F.lit(level))
-    return hit.cast(dtype)
-
-
-def first_levels(
-    df: DataFrame, columns: Sequence[str], order_by: Sequence[str], max_categories: int = DEFAULT_MAX_CATEGORIES
-) -> dict[str, list[tuple]]:
-    """``{column: [(level, first order key), ...]}`` for several columns in one job."""
-    key = F.struct(*[_col(k) for k in order_by])
-    cells = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.to_json(F.struct(_col(c).alias("v"))).alias("j"), key.alias("k"))
-        for i, c in enumerate(columns)
-    ]))
-    firsts = df.select(cells.alias("_c")).select("_c.*").groupBy("i", "j").agg(F.min("k").alias("k"))
-    limit = (max_categories + 1) * len(columns)
-    rows = firsts.limit(limit).collect()
-    spark = df.sparkSession
-    out = {}
-    for i, c in enumerate(columns):
-        mine = [r for r in rows if r["i"] == i]
-        if len(mine) > max_categories or len(rows) >= limit:
-            raise ValueError(f"column {c!r} has more than {max_categories} categories")
-        schema = T.StructType([T.StructField("v", df.schema[c].dataType)])
-        values = [] if not mine else [
-            r["x"]["v"] for r in spark.createDataFrame([(r["j"],) for r in mine], "j string")
-            .select(F.from_json("j", schema).alias("x")).collect()
-        ]
-        out[c] = [(v, tuple(r["k"])) for v, r in zip(values, mine)]
-    return out
-
-
-def drop_first_seen(levels: list[tuple]) -> list:
-    """Levels without the one whose first appearance comes first."""
-    if not levels:
-        return []
-    first = min(range(len(levels)), key=lambda i: levels[i][1])
-    return [v for i, (v, _) in enumerate(levels) if i != first]
+    if isinstance(level, datetime) and level.tzinfo is None:
+        value = F.lit(str(level)).cast("timestamp_ntz")
+    else:
+        value = F.lit(level)
+    return _col(column).eqNullSafe(value).cast(dtype)
 
 
 def onehot_first_seen(
@@ -229,7 +212,7 @@ def onehot_first_seen(
     column: str,
     order_by: Sequence[str],
     drop_first: bool = True,
-    max_categories: int = DEFAULT_MAX_CATEGORIES,
+    max_categories: int | None = None,
 ) -> DataFrame:
     """Append a tinyint ``<column>_<value>`` per level (null named 'null').
 
@@ -237,8 +220,8 @@ def onehot_first_seen(
     left out. Indicator columns come in name order; names equal ignoring
     case raise ``ValueError``.
     """
-    found = first_levels(df, [column], order_by, max_categories)[column]
-    levels = drop_first_seen(found) if drop_first else [v for v, _ in found]
+    fitted = levels_after_first(df, [column], order_by, max_categories) if drop_first else levels_of(df, [column], max_categories)
+    levels = fitted[column]
     named = sorted(((f"{column}_{'null' if v is None else v}", v) for v in levels), key=lambda x: x[0])
     check_unique_names(list(df.columns) + [n for n, _ in named])
     return df.select(*[_col(c) for c in df.columns], *[_indicator(column, v, "tinyint").alias(n) for n, v in named])
@@ -249,14 +232,14 @@ def onehot_named(
     columns: Sequence[str],
     suffix: str = "_onehot",
     drop_names: Sequence[str] = (),
-    max_categories: int = DEFAULT_MAX_CATEGORIES,
+    max_categories: int | None = None,
     levels: dict[str, list] | None = None,
 ) -> DataFrame:
     """Indicators ``<value><suffix>`` (int) for each non-null value of ``columns``.
 
     Rows with a null in any of ``columns`` are dropped first. Indicators come
     column by column in sorted value order; ``drop_names`` are removed
-    afterwards. Generated names equal ignoring case raise ``ValueError``.
+    afterwards, if they exist. Generated names equal ignoring case raise ``ValueError``.
     ``levels`` gives levels fitted elsewhere (e.g. on more rows than ``df``).
     """
     kept = df.where(F.greatest(*[_col(c).isNull() for c in columns], F.lit(False)) == F.lit(False))
@@ -266,9 +249,6 @@ def onehot_named(
         for v in sorted(v for v in found[c] if v is not None):
             named.append((f"{v}{suffix}", c, v))
     check_unique_names([n for n, _, _ in named])
-    unknown = [d for d in drop_names if d not in {n for n, _, _ in named}]
-    if unknown:
-        raise ValueError(f"cannot drop unknown indicator columns {unknown}")
     named = [x for x in named if x[0] not in set(drop_names)]
     check_unique_names(list(df.columns) + [n for n, _, _ in named])
     return kept.select(
@@ -291,7 +271,7 @@ def onehot_sorted(
     columns: Sequence[str],
     drop_first: bool = True,
     keep: Sequence[str] = (),
-    max_categories: int = DEFAULT_MAX_CATEGORIES,
+    max_categories: int | None = None,
 ) -> DataFrame:
     """Replace ``columns`` by double indicators ``<c>_<level>`` in sorted level order.
 

@@ -1,4 +1,4 @@
-"""Text profiles: counts, extremes, word and character-length statistics.
+"""Column profiles: counts, extremes, word and character-length statistics.
 
 Word and length medians are exact, read from histograms of the (integer)
 measures, so no column is gathered in one task.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabforge.functions.parsing import quote
-from tabforge.functions.text import char_length, word_count
+from tabforge.functions.text import char_length, plain_text, word_count
 from tabforge.operators import quantiles as Q
 
 
@@ -21,18 +21,19 @@ def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
-def _measures(df: DataFrame, columns: Sequence[str], words: bool, lengths: bool):
-    """Per-column counts, extremes, distinct counts, word and length statistics.
+def _measures(df: DataFrame, columns: Sequence[str], words: bool, lengths: bool, texts: bool = False):
+    """Per-column word and length statistics; with ``texts`` counts and extremes too.
 
     One pass over ``df`` builds a histogram keyed by (cell kind, text, measure):
-    the text of each cell, its word count and its length. Every statistic,
-    medians included, is then read from that histogram, which holds one row
-    per distinct value rather than one per cell.
+    the word count of each cell, its length and, if needed, its text. Every
+    statistic, medians included, is then read from that histogram, which holds
+    one row per distinct value rather than one per cell.
     """
     cells = []
     for i, c in enumerate(columns):
         v = F.col(quote(c)).cast("string")
-        cells.append(F.struct(F.lit(f"v{i}").alias("k"), v.alias("s"), F.lit(None).cast("double").alias("d")))
+        if texts:
+            cells.append(F.struct(F.lit(f"v{i}").alias("k"), v.alias("s"), F.lit(None).cast("double").alias("d")))
         if words:
             cells.append(F.struct(F.lit(f"w{i}").alias("k"), F.lit(None).cast("string").alias("s"),
                                   word_count(v).cast("double").alias("d")))
@@ -118,15 +119,27 @@ TEXT_PROFILE_SCHEMA = (
 )
 
 
+def _extremes(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[str, str]]:
+    """Text of the greatest and least value of each column, compared in its own type."""
+    if not columns:
+        return {}
+    ends = df.agg(*[f(quote(c)).alias(f"{c}__{f.__name__}") for c in columns for f in (F.max, F.min)])
+    row = ends.select(*[plain_text(F.col(quote(f.name)), f.dataType) for f in ends.schema.fields]).first()
+    return {c: (row[2 * i], row[2 * i + 1]) for i, c in enumerate(columns)}
+
+
 def text_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per text column, ranked by distinct count (ties by position).
+    """One row per column (default: all), ranked by distinct count (ties by position).
 
     COUNT non-null, NUNIQUES distinct with null counted, NULLS, TOP and BOTTOM
-    the greatest and least value, then word and length statistics over
-    non-null values.
+    the greatest and least value in the column's own order, then word and length
+    statistics over the texts of the non-null values; see ``plain_text``.
     """
-    columns = list(columns) if columns is not None else string_columns(df)
-    row, med = _measures(df, columns, True, True)
+    columns = list(columns) if columns is not None else df.columns
+    texts = df.select(*[plain_text(F.col(quote(c)), df.schema[c].dataType).alias(c) for c in columns])
+    row, med = _measures(texts, columns, True, True, texts=True)
+    for c, ends in _extremes(df, [c for c in columns if c not in string_columns(df)]).items():
+        row[f"top{columns.index(c)}"], row[f"bottom{columns.index(c)}"] = ends
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     recs = []
     for i, c in enumerate(columns):

@@ -19,7 +19,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabforge.runtime import DEFAULT_BROADCAST_ROWS, ensure_checkpoint_dir, materialize
+from tabforge.runtime import BROADCAST_BYTES, ensure_checkpoint_dir, materialize
+
+# Rows up to which the first ones of a table are held by one task.
+TOP_ROWS = 100_000
 
 _PID, _POS, _N, _START, _BEFORE, _CUM = (
     "_tf_pid", "_tf_pos", "_tf_n", "_tf_start", "_tf_before", "_tf_cum",
@@ -71,7 +74,7 @@ def consecutive_index(
     partition_by: Sequence[str] = (),
     name: str = "index",
     start: int = 0,
-    small_rows: int = DEFAULT_BROADCAST_ROWS,
+    small_bytes: int = BROADCAST_BYTES,
     assume_large: bool = False,
     num_partitions: int | None = None,
 ) -> DataFrame:
@@ -83,7 +86,7 @@ def consecutive_index(
     """
     groups = list(partition_by)
     if not assume_large:
-        table, small = materialize(df, small_rows)
+        table, small = materialize(df, small_bytes)
         if small:
             w = Window.partitionBy(*groups).orderBy(*_cols(order_by))
             return table.withColumn(name, (F.row_number().over(w) - 1 + start).cast("bigint"))
@@ -107,12 +110,12 @@ def running_sum(
     order_by: Sequence[str | Column],
     partition_by: Sequence[str] = (),
     name: str = "running",
-    small_rows: int = DEFAULT_BROADCAST_ROWS,
+    small_bytes: int = BROADCAST_BYTES,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Append ``name``: the inclusive running sum of ``weight`` in order, per group."""
     groups = list(partition_by)
-    table, small = materialize(df, small_rows)
+    table, small = materialize(df, small_bytes)
     if small:
         w = (
             Window.partitionBy(*groups)
@@ -146,7 +149,7 @@ def row_index(
 
 
 def first_n(
-    df: DataFrame, order_by: Sequence[str | Column], n: int, small_rows: int = DEFAULT_BROADCAST_ROWS
+    df: DataFrame, order_by: Sequence[str | Column], n: int, small_rows: int = TOP_ROWS
 ) -> DataFrame:
     """The first ``n`` rows in ``order_by`` order.
 

@@ -1,8 +1,8 @@
 """Repeatable samples decided by hashing, never by task order.
 
 Every decision is a function of the seed and a key (a row key or a block
-key), so identical repeated rows share their fate and a rerun on another
-layout, or a retried task, keeps the same rows.
+key), so a rerun on another layout, or a retried task, keeps the same rows.
+Identical repeated rows share their fate, except in the exact sample.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.hashing import uniform
 from tabforge.functions.parsing import quote
-from tabforge.operators.ranking import consecutive_index
+from tabforge.operators.ranking import consecutive_index, row_index
+from tabforge.runtime import materialize
 
-_U = "_tf_u"
+_U, _COPY = "_tf_u", "_tf_copy"
 
 
 def _check_fraction(fraction: float) -> None:
@@ -43,20 +44,52 @@ def random_seed() -> int:
     return secrets.randbits(31)
 
 
+def sample_row_blocks(
+    df: DataFrame, fraction: float, seed: int, order_by: Sequence[str], block_rows: int = 2048, name: str = "block"
+) -> DataFrame:
+    """Keep or drop whole runs of ``block_rows`` rows in ``order_by`` order.
+
+    For tables without a column to form blocks by. ``name`` numbers the runs from
+    0 and comes first; the last run may be shorter.
+    """
+    numbered = row_index(df, list(order_by), name=name)
+    blocks = numbered.withColumn(name, F.floor(F.col(name) / F.lit(block_rows)).cast("bigint"))
+    return sample_blocks(blocks, fraction, seed, name).select(name, *[quote(c) for c in df.columns])
+
+
+def numbered_copies(df: DataFrame, name: str) -> DataFrame:
+    """Every row with ``name``: 0, 1, ... among rows that are equal in all columns.
+
+    Only hashes are compared at first. Rows that seem to repeat are counted
+    before they move and written out again by their number, so even one row that
+    fills much of the table is no burden to a task.
+    """
+    columns = [F.col(quote(c)) for c in df.columns]
+    row = F.xxhash64(*columns)
+    repeated = df.groupBy(row.alias("_tf_row")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_tf_row")
+    repeated, small = materialize(repeated)
+    repeated = F.broadcast(repeated) if small else repeated
+    same = row == F.col("_tf_row")
+    copies = df.join(repeated, same, "left_semi").groupBy(*columns).agg(F.count(F.lit(1)).alias("_tf_n"))
+    copies = copies.select(*columns, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_tf_n") - 1)).alias(name))
+    return df.join(repeated, same, "left_anti").withColumn(name, F.lit(0).cast("bigint")).unionByName(copies)
+
+
 def sample_exact(
     df: DataFrame, fraction: float, seed: int, keys: Sequence[str], sigmas: float = 6.0
 ) -> DataFrame:
     """Exactly ``floor(fraction * n)`` rows, uniform among subsets of that size.
 
-    Rows are ordered by a hash of ``(seed, keys)`` (ties broken by every
-    column) and the first ``k`` are kept. Instead of sorting the table, the
+    Rows are ordered by a hash of ``(seed, keys)`` and of their number among
+    equal rows, so that each copy has its own chance (ties are broken by every
+    column), and the first ``k`` are kept. Instead of sorting the table, the
     cut is located in a narrow band of hash values around ``fraction``: rows
     below the band are kept outright and only the band (a few standard
     deviations, about ``sqrt(n)`` rows) is ranked exactly.
     """
     _check_fraction(fraction)
-    u = uniform(seed, *[F.col(quote(k)) for k in keys])
-    scored = df.withColumn(_U, u)
+    u = uniform(seed, *[F.col(quote(k)) for k in keys], F.col(_COPY))
+    scored = numbered_copies(df, _COPY).withColumn(_U, u).drop(_COPY)
     n = scored.count()
     k = int(math.floor(fraction * n))
     if k == 0:

@@ -4,10 +4,12 @@ Fitting is one aggregation (or an exact-quantile job) whose result is a
 handful of numbers; applying is a projection with those numbers as literals,
 so it stays inside whole-stage code generation.
 
-Two policies for a zero scale:
+Three policies for a zero scale:
 
 - ``zero="nan"`` (unguarded): the division happens anyway, giving NaN where
   the numerator is 0 and signed infinity elsewhere.
+- ``zero="undefined"``: every value becomes NaN. Standard scaling uses it, as
+  equal values can differ from their own mean in the last digit.
 - ``zero="one"`` (guarded): a zero scale counts as 1.
 
 Nulls and NaN are skipped when fitting and pass through unchanged.
@@ -27,8 +29,8 @@ from tabforge.operators.stats import fit_stats
 
 def scaled(column: str, centre: float | None, scale: float | None, zero: str = "nan") -> Column:
     """Expression for ``(column - centre) / scale`` under the zero policy."""
-    if zero not in ("nan", "one"):
-        raise ValueError("zero must be 'nan' or 'one'")
+    if zero not in ("nan", "undefined", "one"):
+        raise ValueError("zero must be 'nan', 'undefined' or 'one'")
     x = F.col(quote(column)).cast("double")
     if centre is None or scale is None:
         return F.lit(None).cast("double")
@@ -39,7 +41,7 @@ def scaled(column: str, centre: float | None, scale: float | None, zero: str = "
         return num / F.lit(float(scale))
     return (
         F.when(num.isNull(), F.lit(None).cast("double"))
-        .when(F.isnan(num) | (num == 0), F.lit(float("nan")))
+        .when(F.isnan(num) | (num == 0) | F.lit(zero == "undefined"), F.lit(float("nan")))
         .when(num > 0, F.lit(float("inf")))
         .otherwise(F.lit(float("-inf")))
     )
@@ -57,7 +59,8 @@ def _apply(df, params, suffix, zero, in_place):
 def fit_standard(df: DataFrame, columns: Sequence[str], ddof: int = 1) -> dict[str, tuple]:
     s = fit_stats(df, columns)
     key = "std_sample" if ddof == 1 else "std_pop"
-    return {c: (s[c]["mean"], s[c][key]) for c in columns}
+    constant = {c: s[c][key] is not None and s[c]["min"] == s[c]["max"] for c in columns}
+    return {c: (s[c]["mean"], 0.0 if constant[c] else s[c][key]) for c in columns}
 
 
 def fit_minmax(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple]:
@@ -103,7 +106,7 @@ def fit_robust_approx(df: DataFrame, columns: Sequence[str], accuracy: int = 100
     return {c: (None, None) if r[c] is None else (r[c][1], r[c][2] - r[c][0]) for c in columns}
 
 
-def scale_standard(df, columns, ddof: int = 1, zero: str = "nan", suffix: str = "_standard", in_place: bool = False):
+def scale_standard(df, columns, ddof: int = 1, zero: str = "undefined", suffix: str = "_standard", in_place: bool = False):
     return _apply(df, fit_standard(df, columns, ddof), suffix, zero, in_place)
 
 

@@ -7,6 +7,9 @@ the shuffle carries at most one row per task and group, never raw rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ from pyspark.sql import types as T
 
 from tabforge.operators import quantiles as Q
 from tabforge.operators.ranking import consecutive_index
+from tabforge.runtime import join_lookup, materialize
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -140,12 +144,79 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     return spark.createDataFrame(table, schema)
 
 
+def _millis(column: str, kind: T.DataType) -> Column:
+    """Whole milliseconds of a timestamp since the start of year 1."""
+    if isinstance(kind, T.TimestampType):
+        return F.unix_millis(F.col(f"`{column}`")) + F.lit(62_135_596_800_000)
+    return F.expr(f"timestampdiff(MILLISECOND, TIMESTAMP_NTZ'0001-01-01 00:00:00', `{column}`)")
+
+
+def _moment(millis: float | None) -> str | None:
+    if millis is None:
+        return None
+    return (datetime(1, 1, 1) + timedelta(milliseconds=int(millis))).isoformat(" ", "milliseconds")
+
+
+def describe_all(df: DataFrame) -> DataFrame:
+    """``describe`` for every column, whatever its type.
+
+    Numeric columns hold doubles. Columns of other types hold text: timestamps
+    (instants in UTC) have all statistics but std, cut to milliseconds; text has
+    counts, min and max by code point.
+    """
+    times = {f.name: f.dataType for f in df.schema.fields if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))}
+    numbers = numeric_columns(df)
+    texts = [c for c in df.columns if c not in numbers and c not in times]
+    measured = df.select(*[F.col(f"`{c}`") for c in numbers], *[_millis(c, k).alias(c) for c, k in times.items()])
+    table = {r["statistic"]: r.asDict() for r in describe(measured).collect()}
+    more = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.sum(_millis(c, k).cast("decimal(20,0)")).alias(f"{c}__sum") for c, k in times.items()],
+        *[f(F.col(f"`{c}`").cast("string")).alias(f"{c}__{f.__name__}") for c in texts for f in (F.count, F.min, F.max)],
+    ).first()
+    for c in times:
+        n = int(table["count"][c])
+        for statistic, row in table.items():
+            if statistic in ("count", "null_count"):
+                row[c] = str(int(row[c]))
+            elif statistic == "std":
+                row[c] = None
+            else:
+                row[c] = _moment(int(more[f"{c}__sum"]) // n if n and statistic == "mean" else row[c])
+    for c in texts:
+        n = more[f"{c}__count"]
+        known = {"count": str(n), "null_count": str(more["rows"] - n), "min": more[f"{c}__min"], "max": more[f"{c}__max"]}
+        for statistic, row in table.items():
+            row[c] = known.get(statistic)
+    schema = T.StructType([T.StructField("statistic", T.StringType())] + [
+        T.StructField(c, T.DoubleType() if c in numbers else T.StringType()) for c in df.columns])
+    rows = [tuple(table[s][f.name] for f in schema.fields) for s in DESCRIBE_STATISTICS]
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
 # ---------------------------------------------------------------- distinct counts
 
+def identities(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns as texts that are equal for equal values and for no others.
+
+    Instants count by the microsecond, so that no time zone merges two of them;
+    zero and negative zero are one value.
+    """
+    def text(c: str) -> Column:
+        kind, value = df.schema[c].dataType, F.col(f"`{c}`")
+        if isinstance(kind, T.TimestampType):
+            value = F.unix_micros(value)
+        elif isinstance(kind, (T.FloatType, T.DoubleType)):
+            value = value + F.lit(0.0).cast(kind)
+        return value.cast("string").alias(c)
+
+    return df.select(*map(text, columns))
+
+
 def n_unique(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``(column_name, n_unique)``: exact distinct values, null counted as one."""
     columns = list(columns) if columns is not None else df.columns
-    cells = unpivot_cells(df, columns)
+    cells = unpivot_cells(identities(df, columns), columns)
     return (
         cells.distinct()
         .groupBy("column_name").agg(F.count(F.lit(1)).alias("n_unique"))
@@ -167,8 +238,9 @@ def n_unique_up_to(
     need this, so high-cardinality columns (ids, timestamps) are never
     deduplicated: one narrow HyperLogLog pass estimates every column, and
     only columns estimated below ``2 * limit + 1000`` are counted exactly.
-    The rest map to None, meaning far more than ``limit`` values (a sketch
-    off by that much is dozens of standard errors away).
+    The rest map to None, meaning more than ``limit`` values. That much is
+    certain: the sketch counts up to thousands of values one by one, and
+    beyond that its error is a percent or so, not a half.
     """
     columns = list(columns) if columns is not None else df.columns
     if not columns:
@@ -236,33 +308,50 @@ def value_counts(
     return ranked.withColumn(name, F.col(name).cast("int"))
 
 
+def first_rows(rows: DataFrame, groups: Sequence[str], order_by: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """First order key of each group, and the columns that put the groups in that order.
+
+    Hashing finds each group's least leading key. Only groups that share it
+    with another one are read again, for the rest of their key. Rows without a
+    leading key come last.
+    """
+    lead, *rest = order_by
+    firsts, _ = materialize(rows.groupBy(*groups).agg(F.min(lead).alias(lead)))
+    order = [F.col(lead).asc_nulls_last()]
+    shared = firsts.groupBy(lead).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(lead)
+    if not rest or shared.isEmpty():
+        return firsts, order
+    tied = firsts.join(shared, lead, "left_semi").select(*[F.col(c).alias(f"_tf_of_{c}") for c in (*groups, lead)])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_tf_of_{c}")) for c in (*groups, lead)])
+    ends = join_lookup(rows, tied, on=same).groupBy(*[f"_tf_of_{c}" for c in groups]).agg(
+        F.min(F.struct(*rest)).alias("_tf_rest"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_tf_of_{c}")) for c in groups])
+    return firsts.join(ends, same, "left").select(*groups, lead, "_tf_rest"), [*order, F.col("_tf_rest")]
+
+
 def first_seen(df: DataFrame, columns: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """``(column_name, value, first_seen, first_key)`` by first appearance in ``order_by``.
 
     ``first_seen`` is the 0-based position of a value among its column's
-    distinct values, null being one value; ``first_key`` is the struct of the
-    order columns of the first row holding it.
+    distinct values, null being one value; ``first_key`` is the leading order
+    column of the first row holding it.
     """
-    key = F.struct(*[F.col(f"`{k}`") for k in order_by])
+    keys = [f"k{i}" for i in range(len(order_by))]
     cells = F.explode(
         F.array(
             *[
                 F.struct(
                     F.lit(c).alias("column_name"),
                     F.col(f"`{c}`").cast("string").alias("value"),
-                    key.alias("k"),
+                    *[F.col(f"`{k}`").alias(n) for k, n in zip(order_by, keys)],
                 )
                 for c in columns
             ]
         )
     )
-    firsts = (
-        df.select(cells.alias("_c")).select("_c.*")
-        .groupBy("column_name", "value")
-        .agg(F.min("k").alias("first_key"))
-    )
-    order = [F.col(f"first_key.`{k}`") for k in order_by] + [F.col("value").asc_nulls_last()]
-    return consecutive_index(firsts, order, ["column_name"], name="first_seen")
+    firsts, order = first_rows(df.select(cells.alias("_c")).select("_c.*"), ["column_name", "value"], keys)
+    ranked = consecutive_index(firsts, [*order, F.col("value").asc_nulls_last()], ["column_name"], name="first_seen")
+    return ranked.select("column_name", "value", "first_seen", F.col("k0").alias("first_key"))
 
 
 # ---------------------------------------------------------------- SQL-style summary

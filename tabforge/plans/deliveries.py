@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +13,12 @@ from tabforge.sources.trips import read_raw_trips, read_taxi_zones, read_trip_fi
 
 VERSION_ORDER = ("ingest_ts", "file_id")
 
+# Files that one commit covers.
+FILES_PER_RUN = 10_000
+
+# Parts of the current-trips table that are rewritten on their own.
+BUCKETS = 64
+
 
 # ---------------------------------------------------------------- reconciliation
 
@@ -73,19 +77,21 @@ def reconcile_file_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- current versions
 
-def latest_versions(typed: DataFrame, count_versions: bool = True) -> DataFrame:
+def latest_versions(typed: DataFrame, count_versions: bool = True, within: tuple[str, ...] = ()) -> DataFrame:
     """One row per trip_id: the row with the greatest (ingest_ts, file_id).
 
     The winner is the maximum of a struct led by the version order, so ties
     are broken by the remaining columns and the choice is deterministic. The
     aggregation is partial per task, so repeated trips shrink before the
-    shuffle.
+    shuffle and a trip with very many versions fills no task. ``within`` names
+    columns that are equal for equal trips, such as a bucket.
     """
-    rest = [c for c in typed.columns if c not in ("trip_id", *VERSION_ORDER)]
+    rest = [c for c in typed.columns if c not in ("trip_id", *within, *VERSION_ORDER)]
     winner = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER], *[F.col(c) for c in rest])).alias("w")
     aggs = [winner] + ([F.count(F.lit(1)).alias("versions")] if count_versions else [])
-    out = typed.groupBy("trip_id").agg(*aggs)
-    cols = [F.col("trip_id")] + [F.col(f"w.{c}").alias(c) for c in typed.columns if c != "trip_id"]
+    keys = ("trip_id", *within)
+    out = typed.groupBy(*within, "trip_id").agg(*aggs)
+    cols = [F.col(c) if c in keys else F.col(f"w.{c}").alias(c) for c in typed.columns]
     return out.select(*cols, *(["versions"] if count_versions else []))
 
 
@@ -132,58 +138,83 @@ def delivery_order(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def _take_files(pending: DataFrame, max_files: int | None) -> tuple[DataFrame, bool]:
-    """The next files to apply, materialised; the flag says whether it is small."""
-    order = ["unlisted", F.col("first_delivered").asc_nulls_last(), "file_id"]
-    chosen = pending if max_files is None else first_n(pending, order, max_files)
-    return materialize(chosen.select("file_id"))
+def _pending_files(files: DataFrame, log: CommitLog, done: list[tuple[int, str]], max_files: int | None) -> tuple[DataFrame, bool]:
+    """The next files that no committed batch has, and whether they are few."""
+    if done:
+        files = files.join(files.sparkSession.read.parquet(*[log.batch_path(b) + "/files" for _, b in done]), "file_id", "left_anti")
+    if max_files is not None:
+        files = first_n(files, ["unlisted", F.col("first_delivered").asc_nulls_last(), "file_id"], max_files)
+    return materialize(files.select("file_id"))
 
 
 def _only_files(rows: DataFrame, files: DataFrame, small: bool) -> DataFrame:
-    return rows.join(F.broadcast(files) if small else files, "file_id", "left_semi")
+    """Rows of the given files; the range of their ids is pushed down to the scan."""
+    ends = files.agg(F.min("file_id"), F.max("file_id")).first()
+    near = rows.where(F.col("file_id").between(*ends)) if ends[0] is not None else rows
+    return near.join(F.broadcast(files) if small else files, "file_id", "left_semi").select(*rows.columns)
+
 
+def _stored_buckets(spark: SparkSession, log: CommitLog, done: list[tuple[int, str]]) -> dict[int, str]:
+    """Folder of each bucket of the current table."""
+    if not done:
+        return {}
+    return dict(spark.read.parquet(log.batch_path(done[-1][1]) + "/buckets").collect())
 
-def apply_next_files(raw: DataFrame, manifest: DataFrame, root: str, max_files: int | None = None) -> int:
+
+def apply_next_files(
+    raw: DataFrame, manifest: DataFrame, root: str, max_files: int | None = None, buckets: int = BUCKETS
+) -> int:
     """Upsert the next ``max_files`` unapplied files into the current-trips table.
 
     A row replaces the stored row of its trip_id when it is later by
-    (ingest_ts, file_id); the new table and the cumulative list of applied
-    files are written together and committed as one version. Returns the
-    number of files applied (0 when nothing is pending).
+    (ingest_ts, file_id). The table lies in ``buckets`` by trip_id, a number to
+    keep for the life of the table; only buckets that the files touch are
+    written anew. They, the places of all buckets and the names of the applied
+    files are committed as one version. Returns the number of files applied (0
+    when nothing is pending).
     """
     spark = raw.sparkSession
     log = CommitLog(spark, root)
-    last = log.latest()
-    applied = spark.read.parquet(log.batch_path(last[1]) + "/applied") if last else None
-    order = delivery_order(raw, manifest)
-    pending = order.join(applied, "file_id", "left_anti") if applied is not None else order
-    files, small = _take_files(pending, max_files)
-    n = files.count()
-    if n == 0:
-        return 0
-    incoming = TR.type_trips(_only_files(raw, files, small)).select(*TR.TYPED_COLUMNS)
-    base = spark.read.parquet(log.batch_path(last[1]) + "/current") if last else None
-    merged = incoming if base is None else base.unionByName(incoming)
-    name, path = log.new_batch("version")
-    latest_versions(merged, count_versions=False).write.parquet(path + "/current")
-    new_applied = files if applied is None else applied.unionByName(files)
-    new_applied.write.parquet(path + "/applied")
-    log.commit(name)
-    return n
-
-
-def current_table(spark: SparkSession, root: str) -> DataFrame | None:
-    last = CommitLog(spark, root).latest()
-    return spark.read.parquet(CommitLog(spark, root).batch_path(last[1]) + "/current") if last else None
-
-
-def upsert_trips_by_file(spark: SparkSession, base_dir: str, files_per_run: int | None = None) -> DataFrame:
-    """Apply every delivered file in order, a bounded number per committed version."""
+    while True:
+        done = log.committed()
+        files, small = _pending_files(delivery_order(raw, manifest), log, done, max_files)
+        n = files.count()
+        if n == 0:
+            return 0
+        bucket = F.pmod(F.xxhash64("trip_id"), F.lit(buckets)).cast("int").alias("bucket")
+        incoming = TR.type_trips(_only_files(raw, files, small)).select(*TR.TYPED_COLUMNS)
+        touched = [r[0] for r in incoming.select(bucket).distinct().collect()]
+        places = _stored_buckets(spark, log, done)
+        stored = [places[b] for b in touched if b in places]
+        if stored:
+            incoming = incoming.unionByName(spark.read.schema(incoming.schema).parquet(*stored))
+        name, path = log.new_batch("version")
+        rows = incoming.select("*", bucket).repartition("bucket")
+        latest_versions(rows, count_versions=False, within=("bucket",)).write.partitionBy("bucket").parquet(path + "/current")
+        places |= {b: f"{path}/current/bucket={b}" for b in touched}
+        spark.createDataFrame(list(places.items()), "bucket int, folder string").coalesce(1).write.parquet(path + "/buckets")
+        files.write.parquet(path + "/files")
+        if log.commit(name, done[-1][0] if done else 0):
+            return n
+
+
+def current_table(spark: SparkSession, root: str) -> DataFrame:
+    """The current trips as of the last committed version; empty before the first."""
+    log = CommitLog(spark, root)
+    folders = list(_stored_buckets(spark, log, log.committed()).values())
+    table = spark.read.schema(TR.CHECKED_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], TR.CHECKED_SCHEMA)
+    return table.select(*TR.TYPED_COLUMNS)
+
+
+def upsert_trips_by_file(
+    spark: SparkSession, base_dir: str, files_per_run: int = FILES_PER_RUN, root: str | None = None
+) -> DataFrame:
+    """Apply every delivered file in order, a bounded number per committed version.
+
+    A run that was stopped goes on where it was if it is given the same ``root``.
+    """
     raw, manifest = read_raw_trips(spark, base_dir), read_trip_files(spark, base_dir)
-    root = new_run_dir(spark, "upsert_trips_by_file")
-    if files_per_run is None:
-        total = raw.select("file_id").distinct().count()
-        files_per_run = max(1, math.ceil(total / 3))
+    root = root or new_run_dir(spark, "upsert_trips_by_file")
     while apply_next_files(raw, manifest, root, files_per_run):
         pass
     return current_table(spark, root)
@@ -194,53 +225,48 @@ def upsert_trips_by_file(spark: SparkSession, base_dir: str, files_per_run: int
 def load_new_files(
     raw: DataFrame, root: str, max_files: int | None = None, manifest: DataFrame | None = None
 ) -> int:
-    """Append typed rows of files not yet loaded; record them in the same commit.
+    """Append the records of files not yet loaded; record those files in the same commit.
 
     Files are taken in delivery order when a manifest is given (else by
-    file_id); a resent file already recorded loads nothing. Invalid rows of
-    the loaded files go to the batch's quarantine. Returns the number of files
-    loaded.
+    file_id); a resent file already recorded loads nothing. Typed and invalid
+    records are written in one pass. Returns the number of files loaded.
     """
-    spark = raw.sparkSession
-    log = CommitLog(spark, root)
-    done = [log.batch_path(b) + "/files" for _, b in log.committed()]
+    log = CommitLog(raw.sparkSession, root)
     if manifest is not None:
         files = delivery_order(raw, manifest)
-        order = ["unlisted", F.col("first_delivered").asc_nulls_last(), "file_id"]
     else:
-        files, order = raw.select("file_id").distinct(), ["file_id"]
-    if done:
-        files = files.join(spark.read.parquet(*done), "file_id", "left_anti")
-    if max_files is not None:
-        files = first_n(files, order, max_files)
-    chosen, small = materialize(files.select("file_id"))
-    n = chosen.count()
-    if n == 0:
-        return 0
-    name, path = log.new_batch("batch")
-    # Freeze the chosen set with the batch, so data and ledger agree even if
-    # the source changes while the batch is written.
-    chosen.write.parquet(path + "/files")
-    rows = _only_files(raw, chosen, small).select(*raw.columns)
-    TR.type_trips(rows).write.parquet(path + "/data")
-    TR.quarantine(rows).write.parquet(path + "/quarantine")
-    log.commit(name)
-    return n
+        files = raw.select("file_id", F.lit(0).alias("unlisted"), F.lit(None).cast("timestamp").alias("first_delivered")).distinct()
+    while True:
+        done = log.committed()
+        chosen, small = _pending_files(files, log, done, max_files)
+        n = chosen.count()
+        if n == 0:
+            return 0
+        name, path = log.new_batch("batch")
+        chosen.write.parquet(path + "/files")
+        TR.checked(_only_files(raw, chosen, small)).write.partitionBy("valid").parquet(f"{root}/records/batch={name}")
+        if log.commit(name, done[-1][0] if done else 0):
+            return n
 
 
 def loaded_table(spark: SparkSession, root: str) -> DataFrame:
-    log = CommitLog(spark, root)
-    paths = [log.batch_path(b) + "/data" for _, b in log.committed()]
-    return spark.read.parquet(*paths)
+    """Typed trips of all committed batches."""
+    names = [b for _, b in CommitLog(spark, root).committed()]
+    if not names:
+        return spark.createDataFrame([], TR.CHECKED_SCHEMA).select(*TR.TYPED_COLUMNS)
+    rows = spark.read.schema(TR.CHECKED_SCHEMA + ", batch string").parquet(f"{root}/records")
+    return rows.where(F.col("valid") & F.col("batch").isin(names)).select(*TR.TYPED_COLUMNS)
+
 
+def incremental_file_load(
+    spark: SparkSession, base_dir: str, files_per_run: int = FILES_PER_RUN, root: str | None = None
+) -> DataFrame:
+    """Load the trips table in bounded runs, then read the appended table.
 
-def incremental_file_load(spark: SparkSession, base_dir: str, files_per_run: int | None = None) -> DataFrame:
-    """Load the trips table in several bounded runs, then read the appended table."""
+    A run that was stopped goes on where it was if it is given the same ``root``.
+    """
     raw, manifest = read_raw_trips(spark, base_dir), read_trip_files(spark, base_dir)
-    root = new_run_dir(spark, "incremental_file_load")
-    if files_per_run is None:
-        total = raw.select("file_id").distinct().count()
-        files_per_run = max(1, math.ceil(total / 3))
+    root = root or new_run_dir(spark, "incremental_file_load")
     while load_new_files(raw, root, files_per_run, manifest):
         pass
     return loaded_table(spark, root)
@@ -257,9 +283,10 @@ def zone_lookup(zones: DataFrame) -> DataFrame:
     return keyed.join(unique, "key", "left_semi")
 
 
-def enrich_with_zones(typed: DataFrame, zones: DataFrame) -> DataFrame:
+def attach_zones(typed: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips with id, borough and service zone of both ends; null where the zone is unknown."""
     lookup, _ = materialize(zone_lookup(zones))
-    out = typed.select("trip_id", "ingest_ts", "pickup_zone", "dropoff_zone", "pickup_borough")
+    out = typed
     for side in ("pickup", "dropoff"):
         named = lookup.select(
             F.col("key").alias(f"_{side}_key"),
@@ -269,6 +296,11 @@ def enrich_with_zones(typed: DataFrame, zones: DataFrame) -> DataFrame:
         )
         out = join_lookup(out, named, on=F.col(f"{side}_zone") == F.col(f"_{side}_key"), how="left")
         out = out.drop(f"_{side}_key")
+    return out
+
+
+def enrich_with_zones(typed: DataFrame, zones: DataFrame) -> DataFrame:
+    out = attach_zones(typed.select("trip_id", "ingest_ts", "pickup_zone", "dropoff_zone", "pickup_borough"), zones)
     mismatch = F.coalesce(F.col("pickup_borough") != F.col("pickup_zone_borough"), F.lit(False))
     return out.select(
         "trip_id", "ingest_ts", "pickup_zone", "dropoff_zone",
@@ -294,3 +326,27 @@ ENRICH_TRIPS_WITH_ZONES_SQL = (
 
 def enrich_trips_with_zones(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich_with_zones(TR.typed_trips(spark, base_dir), read_taxi_zones(spark, base_dir))
+
+
+# ---------------------------------------------------------------- publishing
+
+def publish_reconciled(raw: DataFrame, manifest: DataFrame, zones: DataFrame, out_dir: str) -> dict[str, str]:
+    """Publish current trips of the files whose row counts agree with the manifest.
+
+    Writes the trips with their zones, the files held back with their status,
+    and the invalid rows of released files. A later revision of a trip in a file
+    that is held does not hide the released one.
+    """
+    paths = {k: f"{out_dir}/{k}" for k in ("trips", "held_files", "quarantine")}
+    report, _ = materialize(file_reconciliation(raw, manifest).select("file_id", "status"))
+    report.where("status <> 'ok'").write.parquet(paths["held_files"])
+    released = _only_files(raw, *materialize(report.where("status = 'ok'").select("file_id")))
+    attach_zones(latest_versions(TR.type_trips(released), count_versions=False), zones).write.parquet(paths["trips"])
+    TR.quarantine(released).write.parquet(paths["quarantine"])
+    return paths
+
+
+def publish_reconciled_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "publish_reconciled_trips")
+    tables = [read(spark, base_dir) for read in (read_raw_trips, read_trip_files, read_taxi_zones)]
+    return spark.read.parquet(publish_reconciled(*tables, out)["trips"])

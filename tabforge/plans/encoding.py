@@ -48,7 +48,7 @@ def frequency_codes_multi(df: DataFrame, columns, suffix: str = "_enc") -> DataF
     codes = consecutive_index(
         counts, [F.col("rows").desc(), F.col("value").asc_nulls_last()], ["column_name"], name="code", start=1
     )
-    out = df.where(F.greatest(*[F.col(c).isNull() for c in columns]) == F.lit(False))
+    out = df.where(F.greatest(*[F.col(c).isNull() for c in columns], F.lit(False)) == F.lit(False))
     for c in columns:
         lookup = codes.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_tf_{c}"), F.col("code").alias(f"{c}{suffix}")

@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabforge.functions.hashing import uniform
 from tabforge.operators import encode as E
 from tabforge.operators import scale as N
 from tabforge.operators import stats as S
 from tabforge.operators.columns import check_unique_names, exclude_by_dtype
 from tabforge.plans import trips as TR
+from tabforge.plans.deliveries import latest_versions
 from tabforge.runtime import join_lookup, materialize, new_run_dir
 
 ONEHOT = ("color", "payment")
@@ -45,16 +47,17 @@ def fit_state(typed: DataFrame) -> dict:
     """Fit every piece of feature state in as few jobs as possible.
 
     Returns ``{"levels": {column: [levels with a column]}, "codes": rows of
-    (value, code, rows), "stats": {column: (mean, std)}, "rows": n}``.
+    (value, code, rows), "stats": {column: (mean, std)}, "rows": all trips,
+    "coded_rows": those with a borough}``.
     """
-    found = E.first_levels(typed, ONEHOT, TR.ORDER_KEY)
-    levels = {c: sorted(E.drop_first_seen(found[c]), key=lambda v, c=c: _level_name(c, v)) for c in ONEHOT}
-    codes, small = materialize(E.fit_frequency_codes(typed, CODED, True, 1, f"{CODED}_vc_ordinal"))
-    code_rows = codes.collect() if small else None
+    found = E.levels_after_first(typed, ONEHOT, TR.ORDER_KEY)
+    levels = {c: sorted(found[c], key=lambda v, c=c: _level_name(c, v)) for c in ONEHOT}
+    codes, _ = materialize(E.fit_frequency_codes(typed, CODED, True, 1, f"{CODED}_vc_ordinal"))
     survivors = typed.where(F.col(CODED).isNotNull())
     stats = N.fit_standard(survivors, STANDARDISED, ddof=1)
-    total = sum(r["_tf_rows"] for r in code_rows) if code_rows is not None else typed.count()
-    return {"levels": levels, "codes": codes, "stats": stats, "rows": total, "code_rows": code_rows}
+    coded = F.when(F.col("_tf_key").isNotNull(), F.col("_tf_rows"))
+    rows, kept = codes.agg(F.sum("_tf_rows"), F.sum(coded)).first()
+    return {"levels": levels, "codes": codes, "stats": stats, "rows": rows or 0, "coded_rows": kept or 0}
 
 
 def apply_state(typed: DataFrame, levels: dict, codes: DataFrame, stats: dict, audit: list | None = None) -> DataFrame:
@@ -78,7 +81,7 @@ def apply_state(typed: DataFrame, levels: dict, codes: DataFrame, stats: dict, a
     df = join_lookup(df, lookup, on=F.col(CODED) == F.col("_tf_key")).drop("_tf_key")
     df = record(f"frequency_code_{CODED}", df)
     for c in STANDARDISED:
-        df = N.apply_scaling(df, {c: stats[c]}, "_standard", zero="nan")
+        df = N.apply_scaling(df, {c: stats[c]}, "_standard", zero="undefined")
         df = record(f"standard_{c}", df)
     df = exclude_by_dtype(df, DROP_TYPES)
     return record("drop_time_and_text", df)
@@ -93,14 +96,10 @@ def build_features(typed: DataFrame) -> tuple[DataFrame, list[tuple[str, DataFra
 
 def audit_rows(audit: list, state: dict) -> list[tuple]:
     """Rows per step from the fit counts: only the coding step removes rows."""
-    if state["code_rows"] is not None:
-        kept = sum(r["_tf_rows"] for r in state["code_rows"] if r["_tf_key"] is not None)
-    else:
-        kept = None
     out, rows = [], state["rows"]
     for i, (step, df) in enumerate(audit, start=1):
         if step.startswith("frequency_code"):
-            rows = kept if kept is not None else df.count()
+            rows = state["coded_rows"]
         out.append((i, step, int(rows), len(df.columns), schema_text(df)))
     return out
 
@@ -140,7 +139,7 @@ def feature_table_describe(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stored state
 
 def _small_state_rows(state: dict) -> list[tuple]:
-    """Indicator levels and scaler parameters: bounded by the level cap."""
+    """Indicator levels and scaler parameters: as few as the indicator columns."""
     rows = []
     for c in ONEHOT:
         rows += [(c, "onehot_level", "null" if v is None else v, None) for v in state["levels"][c]]
@@ -269,3 +268,35 @@ def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = spark.read.parquet(write_state(before, run + "/state"))
     refit = spark.read.parquet(write_state(after, run + "/refit"))
     return state_drift(stored, refit)
+
+
+# ---------------------------------------------------------------- training and held-out rows
+
+TRAIN_SHARE = 0.8
+SPLIT_SEED = 42
+
+
+def split_features(current: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write features of training and held-out trips, fitted on the training trips alone.
+
+    A trip's side depends on the seed and its trip_id only. Held-out trips whose
+    borough has no code are dropped; a category that training lacks has 0 in
+    every indicator.
+    """
+    train = uniform(SPLIT_SEED, "trip_id") < TRAIN_SHARE
+    state = fit_state(current.where(train))
+    paths = {}
+    for split, side in (("train", train), ("holdout", ~train)):
+        rows = apply_state(current.where(side), state["levels"], state["codes"], state["stats"]).drop("file_id")
+        paths[split] = f"{out_dir}/{split}"
+        rows.select("trip_id", F.lit(split).alias("split"), *rows.columns[1:]).write.parquet(paths[split])
+    return paths
+
+
+def train_holdout_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Features of the current trips with a borough, on both sides of the split."""
+    run = new_run_dir(spark, "train_holdout_features")
+    newest = latest_versions(TR.typed_trips(spark, base_dir), count_versions=False)
+    newest.where(F.col(CODED).isNotNull()).write.parquet(run + "/current")
+    paths = split_features(spark.read.parquet(run + "/current"), run)
+    return spark.read.parquet(paths["train"]).unionByName(spark.read.parquet(paths["holdout"]))

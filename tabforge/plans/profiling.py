@@ -25,7 +25,7 @@ def value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def distinct_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     typed = TR.typed_trips(spark, base_dir)
     return S.first_seen(typed, TR.CATEGORIES, TR.ORDER_KEY).select(
-        "column_name", "value", "first_seen", F.col("first_key.ingest_ts").alias("first_ingest_ts")
+        "column_name", "value", "first_seen", F.col("first_key").alias("first_ingest_ts")
     )
 
 
@@ -74,6 +74,16 @@ def text_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.text_profile(read_raw_trips(spark, base_dir), list(TEXT_COLUMNS))
 
 
+def profile_typed_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The text profile of every typed column but the identifiers."""
+    return P.text_profile(TR.typed_trips(spark, base_dir).drop(*TR.ID_COLUMNS))
+
+
+def describe_all_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nine statistics of every typed column but the identifiers."""
+    return S.describe_all(TR.typed_trips(spark, base_dir).drop(*TR.ID_COLUMNS))
+
+
 def word_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.word_stats(read_raw_trips(spark, base_dir), ["pickup_zone", "dropoff_zone"])
 

@@ -26,3 +26,7 @@ def sample_blocks_unseeded(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sample_exact(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.sample_exact(TR.staged_typed_trips(spark, base_dir, "sample_exact"), FRACTION, SEED, ROW_KEY)
+
+
+def sample_row_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.sample_row_blocks(TR.typed_trips(spark, base_dir), FRACTION, SEED, TR.ORDER_KEY)

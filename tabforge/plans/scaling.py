@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabforge.operators import scale as N
 from tabforge.operators import stats as S
@@ -19,7 +23,7 @@ def _typed(spark, base_dir):
 
 
 def scale_standard(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = N.scale_standard(_typed(spark, base_dir).select(*KEEP), APPENDED, ddof=1, zero="nan")
+    out = N.scale_standard(_typed(spark, base_dir).select(*KEEP), APPENDED, ddof=1)
     return out
 
 
@@ -90,6 +94,48 @@ def transform_report_onehot(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.describe(ind, ind.columns)
 
 
+# Fit of the appended copy, fit of the in-place version, and what the former
+# makes of a zero scale.
+SCALERS = {
+    "standard": (N.fit_standard, partial(N.fit_standard, ddof=0), "undefined"),
+    "minmax": (N.fit_minmax, N.fit_minmax, "nan"),
+    "maxabs": (N.fit_maxabs, N.fit_maxabs, "nan"),
+    "robust": (N.fit_robust, partial(N.fit_robust, quartiles="linear"), "nan"),
+}
+TOLERANCE = 1e-9
+
+
+def scaler_differences(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How far each scaler's appended copy lies from its in-place version, by column.
+
+    ``not_finite`` counts values for which either is NaN or infinite;
+    ``max_abs_diff`` is over the others, where rounding counts as no difference.
+    """
+    cells = []
+    for name, (fit, fit_in_place, zero) in SCALERS.items():
+        a, b = fit(df, columns), fit_in_place(df, columns)
+        cells += [F.struct(
+            F.lit(name).alias("scaler"), F.lit(c).alias("column_name"), F.col(c).isNotNull().alias("known"),
+            N.scaled(c, *a[c], zero=zero).alias("a"), N.scaled(c, *b[c], zero="one").alias("b")) for c in columns]
+    rows = df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
+    finite = F.coalesce((F.abs("a") < float("inf")) & (F.abs("b") < float("inf")), F.lit(False))
+    apart = F.abs(F.col("a") - F.col("b"))
+    apart = F.when(apart > TOLERANCE * F.greatest(F.lit(1.0), F.abs("b")), apart).otherwise(0.0)
+    found = {(r["scaler"], r["column_name"]): r for r in rows.groupBy("scaler", "column_name").agg(
+        F.count_if("known").alias("rows"), F.count_if(F.col("known") & ~finite).alias("not_finite"),
+        F.max(F.when(F.col("known") & finite, apart)).alias("max_abs_diff")).collect()}
+    report = []
+    for key in ((name, c) for name in SCALERS for c in columns):
+        n, odd, most = found[key][2:] if key in found else (0, 0, None)
+        report.append((*key, n, odd, most, odd == 0 and not most))
+    return df.sparkSession.createDataFrame(
+        report, "scaler string, column_name string, rows bigint, not_finite bigint, max_abs_diff double, agree boolean")
+
+
+def compare_scalers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scaler_differences(TR.staged_typed_trips(spark, base_dir, "compare_scalers").select(*TR.MEASURES), TR.MEASURES)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over a ``taxi_trips`` view; the tests compare each with
 # the job of the same name.

@@ -41,6 +41,9 @@ TYPED_COLUMNS = (
 )
 
 
+QUARANTINE_COLUMNS = ("trip_id", "file_id", "ingest_ts", "raw_values", "bad_columns")
+
+
 def is_valid() -> Column:
     return all_valid(TRIP_TYPES)
 
@@ -71,28 +74,29 @@ def quarantine(raw: DataFrame) -> DataFrame:
     )
 
 
+CHECKED_SCHEMA = (
+    "trip_id bigint, file_id bigint, ingest_ts timestamp, pickup timestamp_ntz, dropoff timestamp_ntz, "
+    "passengers tinyint, " + ", ".join(f"{c} double" for c in MEASURES) + ", "
+    + ", ".join(f"{c} string" for c in CATEGORIES) + ", raw_values string, bad_columns array<string>, valid boolean"
+)
+
+
 def checked(raw: DataFrame) -> DataFrame:
-    """Every raw record with its typed values, raw text and failing fields.
+    """Every raw record with its typed values, parsed once, and whether it is ``valid``.
 
-    Parsed values and validity flags come from one projection, so each field
-    is parsed once; ``split_checked`` turns it into typed and quarantine rows.
+    Invalid records also have their raw text and failing fields. Written with
+    ``partitionBy("valid")``, both kinds come from one pass.
     """
-    return raw.select(
-        *typed_columns(),
-        *[F.col(quote(c)).alias(f"_raw_{c}") for c in TRIP_TYPES],
-        bad_columns(TRIP_TYPES).alias("bad_columns"),
-    )
+    rows = raw.select(*typed_columns(), raw_values(list(TRIP_TYPES)).alias("raw_values"),
+                      bad_columns(TRIP_TYPES).alias("bad_columns"))
+    valid = F.size("bad_columns") == 0
+    return rows.withColumns({"valid": valid, "raw_values": F.when(~valid, F.col("raw_values"))})
 
 
-def split_checked(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(typed, quarantine)`` from the output of ``checked``."""
-    ok = F.size("bad_columns") == 0
-    typed = rows.where(ok).select(*TYPED_COLUMNS)
-    pairs = [F.concat(F.lit(f"{c}="), F.coalesce(F.col(f"_raw_{c}"), F.lit(""))) for c in TRIP_TYPES]
-    bad = rows.where(~ok).select(
-        "trip_id", "file_id", "ingest_ts", F.concat_ws(";", *pairs).alias("raw_values"), "bad_columns"
-    )
-    return typed, bad
+def read_checked(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """``(typed, quarantine)`` from a table that holds the output of ``checked``."""
+    rows = spark.read.schema(CHECKED_SCHEMA).parquet(path)
+    return rows.where("valid").select(*TYPED_COLUMNS), rows.where("not valid").select(*QUARANTINE_COLUMNS)
 
 
 def typed_trips(spark: SparkSession, base_dir: str) -> DataFrame:

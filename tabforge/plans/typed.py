@@ -1,7 +1,7 @@
 """Jobs that validate and type raw trip records.
 
-``ingest_raw_trips`` is the batch entry point of the whole library: it writes
-the typed trips, the quarantine of invalid records and per-file row counts.
+``ingest_raw_trips`` is the batch entry point of the whole library: in one pass it
+writes typed trips and the quarantine of invalid records, then row counts by file.
 The other jobs expose single steps (numeric casts, timestamp parsing, the
 strict in-place cast and the SQL-style typed projection).
 """
@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import re
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.functions.parsing import clean_category, parse, parses, quote, register_wallclock_function
+from tabforge.functions.parsing import clean_category, parse, parses, quote, register_wallclock_function, respelled
 from tabforge.operators.typing import all_valid, bad_columns, cast_table as cast_in_place
 from tabforge.plans import trips as TR
 from tabforge.runtime import new_run_dir
@@ -26,35 +25,20 @@ CATEGORY_PATTERN = "_zone|_borough"
 
 
 def write_ingest(raw: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write typed trips, quarantine and per-file counts below ``out_dir``."""
-    paths = {k: f"{out_dir}/{k}" for k in ("typed", "quarantine", "file_counts")}
-    # Parse once: both outputs are written from the same checked records.
-    rows = TR.checked(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        typed_rows, bad_rows = TR.split_checked(rows)
-        typed_rows.write.mode("errorifexists").parquet(paths["typed"])
-        bad_rows.write.mode("errorifexists").parquet(paths["quarantine"])
-    finally:
-        rows.unpersist()
-    spark = raw.sparkSession
-    valid = spark.read.parquet(paths["typed"]).groupBy("file_id").agg(F.count(F.lit(1)).alias("valid_rows"))
-    invalid = spark.read.parquet(paths["quarantine"]).groupBy("file_id").agg(F.count(F.lit(1)).alias("invalid_rows"))
-    (
-        valid.join(invalid, "file_id", "full")
-        .select(
-            "file_id",
-            F.coalesce("valid_rows", F.lit(0)).alias("valid_rows"),
-            F.coalesce("invalid_rows", F.lit(0)).alias("invalid_rows"),
-        )
-        .write.mode("errorifexists").parquet(paths["file_counts"])
-    )
+    """Write the checked records and per-file counts of both kinds below ``out_dir``."""
+    paths = {k: f"{out_dir}/{k}" for k in ("records", "file_counts")}
+    TR.checked(raw).write.partitionBy("valid").parquet(paths["records"])
+    records = raw.sparkSession.read.schema(TR.CHECKED_SCHEMA).parquet(paths["records"])
+    counts = records.groupBy("file_id").agg(
+        F.count_if("valid").alias("valid_rows"), F.count_if(~F.col("valid")).alias("invalid_rows"))
+    counts.write.parquet(paths["file_counts"])
     return paths
 
 
 def ingest_raw_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate and type ``taxi_trips``; returns the written typed table."""
     paths = write_ingest(read_raw_trips(spark, base_dir), new_run_dir(spark, "ingest_raw_trips"))
-    return spark.read.parquet(paths["typed"])
+    return TR.read_checked(spark, paths["records"])[0]
 
 
 # Reference SQL (DuckDB) for ingest_raw_trips: the typed rows it writes.
@@ -72,6 +56,28 @@ def quarantine_invalid_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def recover(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(recovered, remaining)`` of the invalid raw records.
+
+    Invalid values in a known variant spelling are put right. A record without
+    any invalid value left is typed like all others and names its
+    ``repaired_columns``; the rest stay as quarantine rows.
+    """
+    repaired = {c: F.when(parses(c, k), F.col(c)).otherwise(respelled(c, k)) for c, k in TR.TRIP_TYPES.items()}
+    rows = raw.where(~TR.is_valid()).withColumn("repaired_columns", bad_columns(TR.TRIP_TYPES)).withColumns(repaired)
+    recovered = rows.where(TR.is_valid()).select(*TR.typed_columns(), "repaired_columns")
+    return recovered, TR.quarantine(rows)
+
+
+def repair_quarantined_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return the recovered trips; write what stays in quarantine beside them."""
+    out = new_run_dir(spark, "repair_quarantined_trips")
+    recovered, remaining = recover(read_raw_trips(spark, base_dir))
+    recovered.write.parquet(out + "/recovered")
+    remaining.write.parquet(out + "/quarantine")
+    return spark.read.parquet(out + "/recovered")
+
+
 def cast_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lenient numeric casts: unparsable text becomes null and is flagged."""
     raw = read_raw_trips(spark, base_dir)

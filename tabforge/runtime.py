@@ -5,11 +5,15 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest lookup (rows) that is collected to the driver and broadcast back.
-# Anything larger is checkpointed and joined with a shuffle instead.
-DEFAULT_BROADCAST_ROWS = 100_000
+# Largest lookup, in bytes of its values, that is broadcast or ranked by one
+# task. Larger ones are joined with a shuffle and ranked in ranges instead.
+BROADCAST_BYTES = 32 << 20
+
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,28 +46,31 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tabforge/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+def _width(field: T.StructField) -> Column:
+    """Bytes that a column's value takes, nearly."""
+    column = F.col("`" + field.name.replace("`", "``") + "`")
+    if isinstance(field.dataType, _FIXED_WIDTH):
+        return F.lit(16)
+    text = column if isinstance(field.dataType, T.StringType) else F.to_json(F.struct(column))
+    return F.coalesce(F.octet_length(text), F.lit(0)) + 16
+
+
+def materialize(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> tuple[DataFrame, bool]:
     """Cut the lineage of a fitted lookup and report whether it is small.
 
-    At most ``max_rows + 1`` rows are pulled to the driver. When the lookup
-    fits, it is rebuilt from those rows as a local relation, which Spark can
-    broadcast with a proven size bound. Otherwise it is checkpointed to the
-    shared folder and must be joined with a shuffle.
+    The lookup is checkpointed to the shared folder and its size added up from
+    there, so its rows never leave Spark and keep their exact values. It is
+    small if its values take at most ``max_bytes``.
     """
-    spark = df.sparkSession
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        return spark.createDataFrame(rows, df.schema), True
-    ensure_checkpoint_dir(spark)
-    return df.checkpoint(eager=True), False
+    ensure_checkpoint_dir(df.sparkSession)
+    table = df.checkpoint()
+    widths = [_width(f) for f in table.schema.fields]
+    size = table.agg(F.sum(sum(widths[1:], widths[0]))).first()[0]
+    return table, (size or 0) <= max_bytes
 
 
 def join_lookup(
-    df: DataFrame,
-    lookup: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    df: DataFrame, lookup: DataFrame, on, how: str = "inner", max_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Join a many-to-one lookup (fitted state) onto a large table.
 
@@ -71,7 +78,5 @@ def join_lookup(
     side is never shuffled and a hot key cannot skew a reducer. A large one
     falls back to a shuffle join, where adaptive execution splits skewed keys.
     """
-    from pyspark.sql import functions as F
-
-    table, small = materialize(lookup, max_rows)
+    table, small = materialize(lookup, max_bytes)
     return df.join(F.broadcast(table) if small else table, on=on, how=how)

@@ -1,16 +1,18 @@
 """A commit log for restartable table loads on any Hadoop file system.
 
-A load writes its output into a fresh batch folder, then commits it by
-creating a marker ``_commits/<seq>.<batch>``. Creation fails if the marker
-already exists, so two writers cannot take the same sequence number. Readers
-see only committed batches; a batch left behind by a stopped run is never
-read and the retry writes a new folder, so nothing needs deleting.
+A load writes its output into a fresh batch folder, then commits it by putting
+a marker ``_commits/<number>`` that holds the batch's name. Numbers follow one
+another and a marker is never replaced, so of two writers that build on the
+same state only one can commit; the other has to look again. Readers see only
+committed batches; a batch left behind by a stopped run is never read and the
+retry writes a new folder, so nothing needs deleting.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -36,27 +38,39 @@ class CommitLog:
         return f"{self.root}/{kind}s/{name}"
 
     def committed(self) -> list[tuple[int, str]]:
-        """``(seq, batch name)`` of every committed batch, in commit order."""
-        p = self._Path(self.commits_dir)
-        if not self._fs.exists(p):
+        """``(number, batch name)`` of every committed batch, in commit order."""
+        folder = self._Path(self.commits_dir)
+        if not self._fs.exists(folder):
             return []
-        out = []
-        for st in self._fs.listStatus(p):
-            name = st.getPath().getName()
-            seq, _, batch = name.partition(".")
-            if seq.isdigit() and batch:
-                out.append((int(seq), batch))
-        return sorted(out)
+        found = [status.getPath() for status in self._fs.listStatus(folder)]
+        return sorted((int(p.getName()), self._read(p)) for p in found if p.getName().isdigit())
+
+    def _read(self, path) -> str:
+        stream = self._fs.open(path)
+        try:
+            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
 
     def latest(self) -> tuple[int, str] | None:
         c = self.committed()
         return c[-1] if c else None
 
-    def commit(self, batch: str) -> int:
-        """Commit ``batch`` under the next sequence number and return it."""
-        last = self.latest()
-        seq = (last[0] if last else 0) + 1
+    def commit(self, batch: str, after: int) -> bool:
+        """Commit ``batch`` as the one after number ``after``; False if another took that place."""
         self._fs.mkdirs(self._Path(self.commits_dir))
-        marker = self._Path(f"{self.commits_dir}/{seq:012d}.{batch}")
-        self._fs.create(marker, False).close()
-        return seq
+        marker = self._Path(f"{self.commits_dir}/{after + 1:012d}")
+        draft = self._Path(f"{self.commits_dir}/_{batch}")
+        stream = self._fs.create(draft, True)
+        stream.write(batch.encode())
+        stream.close()
+        jvm = self.spark._jvm
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(marker.toUri(), self.spark._jsc.hadoopConfiguration())
+        options = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        try:
+            files.rename(draft, marker, options)  # fails if the marker exists
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" not in error.java_exception.getClass().getName():
+                raise
+            return False
+        return True

@@ -4,8 +4,9 @@ Trip records are read as a stream with the declared raw schema. Progress
 lives in checkpoints below ``spark.checkpoint.dir``, so a stopped query
 restarted on the same checkpoint neither loses nor repeats records:
 
-- ingest writes typed and quarantined records through Spark's file sink,
-  whose commit log makes each micro-batch land exactly once;
+- ingest parses each record once and writes typed and quarantined records
+  through Spark's file sink, as two partitions of one table; the sink's commit
+  log makes each micro-batch land exactly once;
 - running category counts and measure statistics are streaming
   aggregations; every micro-batch's complete result is written as a
   snapshot and committed in a ledger keyed by batch id, so a replayed batch
@@ -27,10 +28,14 @@ from tabforge.sources.ledger import CommitLog
 from tabforge.sources.trips import RAW_TRIP_SCHEMA, table_path
 
 
-def read_trip_stream(spark: SparkSession, base_dir: str, files_per_batch: int = 1) -> DataFrame:
+# Input that one micro-batch reads, whatever the number of files.
+BATCH_BYTES = 256 << 30
+
+
+def read_trip_stream(spark: SparkSession, base_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     return (
         spark.readStream.schema(RAW_TRIP_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         # A one-character class makes the path a glob naming exactly this
         # file; the file source only accepts folders or globs.
         .parquet(table_path(base_dir, "taxi_trips")[:-1] + "[t]")
@@ -44,33 +49,30 @@ def _run(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
-def ingest_stream(spark: SparkSession, base_dir: str, root: str) -> dict[str, str]:
-    """Run (or resume) the streaming ingest into ``root``; returns sink paths."""
-    raw = read_trip_stream(spark, base_dir)
-    paths = {"typed": f"{root}/typed", "quarantine": f"{root}/quarantine"}
-    _run(TR.type_trips(raw).writeStream.format("parquet").option("path", paths["typed"]), f"{root}/_checkpoints/typed")
-    _run(TR.quarantine(raw).writeStream.format("parquet").option("path", paths["quarantine"]), f"{root}/_checkpoints/quarantine")
-    return paths
+def ingest_stream(spark: SparkSession, base_dir: str, root: str) -> str:
+    """Run (or resume) the streaming ingest into ``root``; returns the path of the checked records."""
+    path = f"{root}/records"
+    records = TR.checked(read_trip_stream(spark, base_dir))
+    _run(records.writeStream.format("parquet").partitionBy("valid").option("path", path), f"{root}/_checkpoints/records")
+    return path
 
 
-def stream_ingest_trips(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = new_run_dir(spark, "stream_ingest_trips")
-    ingest_stream(spark, base_dir, root)
-    # A second start on the same checkpoints is a restart: it must find nothing new.
-    paths = ingest_stream(spark, base_dir, root)
-    return spark.read.parquet(paths["typed"])
+def stream_ingest_trips(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Typed trips after streaming whatever ``root`` has not seen yet (default: a new folder)."""
+    return TR.read_checked(spark, ingest_stream(spark, base_dir, root or new_run_dir(spark, "stream_ingest_trips")))[0]
 
 
 def _snapshot_writer(root: str):
     """foreachBatch function writing each complete result once per batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
         log = CommitLog(batch.sparkSession, root)
-        done = {b.split("-")[1] for _, b in log.committed()}
-        if str(batch_id) in done:
-            return
         name, path = log.new_batch(f"snapshot-{batch_id}")
+        done = log.committed()
+        if str(batch_id) in {b.split("-")[1] for _, b in done}:
+            return
         batch.write.parquet(path)
-        log.commit(name)
+        if not log.commit(name, done[-1][0] if done else 0):
+            raise RuntimeError(f"another query writes snapshots to {root}")
     return write
 
 
@@ -95,10 +97,9 @@ def category_counts_stream(raw: DataFrame) -> DataFrame:
     )
 
 
-def stream_category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = new_run_dir(spark, "stream_category_counts")
-    agg = category_counts_stream(read_trip_stream(spark, base_dir))
-    running_aggregate(spark, agg, root)
+def stream_category_counts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Counts after streaming whatever ``root`` has not seen yet (default: a new folder)."""
+    root = root or new_run_dir(spark, "stream_category_counts")
     return running_aggregate(spark, category_counts_stream(read_trip_stream(spark, base_dir)), root)
 
 
@@ -123,8 +124,7 @@ def stats_rows(row_df: DataFrame) -> DataFrame:
     return row_df.select(F.inline(rows))
 
 
-def stream_measure_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = new_run_dir(spark, "stream_measure_stats")
-    running_aggregate(spark, measure_stats_stream(read_trip_stream(spark, base_dir)), root)
-    snap = running_aggregate(spark, measure_stats_stream(read_trip_stream(spark, base_dir)), root)
-    return stats_rows(snap)
+def stream_measure_stats(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Statistics after streaming whatever ``root`` has not seen yet (default: a new folder)."""
+    root = root or new_run_dir(spark, "stream_measure_stats")
+    return stats_rows(running_aggregate(spark, measure_stats_stream(read_trip_stream(spark, base_dir)), root))

@@ -52,8 +52,7 @@ def test_onehot_named(golden):
 def test_onehot_named_drops_baseline(golden):
     out = E.onehot_named(golden, ["k"], drop_names=["m_onehot"])
     assert out.columns[3:] == ["a_onehot", "z_onehot"]
-    with pytest.raises(ValueError):
-        E.onehot_named(golden, ["k"], drop_names=["q_onehot"])
+    assert E.onehot_named(golden, ["k"], drop_names=["q_onehot"]).columns[3:] == ["a_onehot", "m_onehot", "z_onehot"]
 
 
 def test_onehot_sorted(golden):

@@ -249,11 +249,11 @@ def test_transform_reports(spark, small_dir):
 
 def test_streaming_restart_matches_batch(spark, small_dir, raw):
     root = new_run_dir(spark, "test_stream")
-    paths = streaming.ingest_stream(spark, small_dir, root)
-    first = multiset(spark.read.parquet(paths["typed"]))
-    streaming.ingest_stream(spark, small_dir, root)
-    assert multiset(spark.read.parquet(paths["typed"])) == first == multiset(TR.type_trips(raw))
-    assert spark.read.parquet(paths["quarantine"]).count() == TR.quarantine(raw).count()
+    first = multiset(streaming.stream_ingest_trips(spark, small_dir, root))
+    again, quarantine = TR.read_checked(spark, streaming.ingest_stream(spark, small_dir, root))
+    assert multiset(again) == first == multiset(TR.type_trips(raw))
+    listed = lambda df: sorted(map(repr, df.collect()))
+    assert listed(quarantine) == listed(TR.quarantine(raw))
     counts = streaming.stream_category_counts(spark, small_dir)
     vc = profiling.value_counts(spark, small_dir).drop("rank")
     assert multiset(counts) == multiset(vc)

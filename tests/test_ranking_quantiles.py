@@ -25,7 +25,7 @@ def test_row_index_is_consecutive_on_any_partitioning(spark):
 
 def test_grouped_index_distributed_matches_window(spark):
     df = spark.createDataFrame(_rows(), "id long, g string, v long, w double")
-    fast = consecutive_index(df, ["v", "id"], ["g"], name="i", small_rows=0, num_partitions=6)
+    fast = consecutive_index(df, ["v", "id"], ["g"], name="i", small_bytes=0, num_partitions=6)
     w = Window.partitionBy("g").orderBy("v", "id")
     ref = df.withColumn("i", F.row_number().over(w) - 1)
     assert sorted(fast.select("id", "i").collect()) == sorted(ref.select("id", "i").collect())
@@ -33,7 +33,7 @@ def test_grouped_index_distributed_matches_window(spark):
 
 def test_running_sum_distributed(spark):
     df = spark.createDataFrame(_rows(), "id long, g string, v long, w double")
-    got = running_sum(df, "v", ["id"], ["g"], name="cum", small_rows=0, num_partitions=4)
+    got = running_sum(df, "v", ["id"], ["g"], name="cum", small_bytes=0, num_partitions=4)
     w = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     ref = df.withColumn("cum", F.sum("v").over(w))
     assert sorted(got.select("id", "cum").collect()) == sorted(ref.select("id", "cum").collect())
