@@ -144,11 +144,17 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     return spark.createDataFrame(table, schema)
 
 
+def _wallclock(column: str, per_second: int) -> Column:
+    """Units of ``1 / per_second`` seconds from 1970 to a zone-free timestamp, cut to whole ones."""
+    c = F.col(f"`{column}`")
+    minutes = (F.unix_date(c.cast("date")).cast("bigint") * 24 + F.hour(c)) * 60 + F.minute(c)
+    return minutes * 60 * per_second + (F.date_part(F.lit("SECOND"), c) * per_second).cast("bigint")
+
+
 def _millis(column: str, kind: T.DataType) -> Column:
     """Whole milliseconds of a timestamp since the start of year 1."""
-    if isinstance(kind, T.TimestampType):
-        return F.unix_millis(F.col(f"`{column}`")) + F.lit(62_135_596_800_000)
-    return F.expr(f"timestampdiff(MILLISECOND, TIMESTAMP_NTZ'0001-01-01 00:00:00', `{column}`)")
+    since_1970 = F.unix_millis(F.col(f"`{column}`")) if isinstance(kind, T.TimestampType) else _wallclock(column, 1000)
+    return since_1970 + F.lit(62_135_596_800_000)
 
 
 def _moment(millis: float | None) -> str | None:
@@ -356,10 +362,6 @@ def first_seen(df: DataFrame, columns: Sequence[str], order_by: Sequence[str]) -
 
 # ---------------------------------------------------------------- SQL-style summary
 
-def _micros(c: str) -> Column:
-    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{c}`)")
-
-
 def _ntz_from_micros(m: Column) -> Column:
     return F.timestamp_add("MICROSECOND", m, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
@@ -388,7 +390,7 @@ def summarize(df: DataFrame, approx_accuracy: int = 10000, lg_k: int = 14) -> Da
         quartiles = F.percentile_approx(col, [0.25, 0.5, 0.75], approx_accuracy).cast("array<string>")
         if isinstance(dt, T.TimestampNTZType):
             kinds[c] = "time"
-            aggs += [_ntz_from_micros(F.avg(_micros(c)).cast("bigint")).cast("string").alias(f"{c}__avg"),
+            aggs += [_ntz_from_micros(F.avg(_wallclock(c, 1_000_000)).cast("bigint")).cast("string").alias(f"{c}__avg"),
                      quartiles.alias(f"{c}__q")]
         elif isinstance(dt, T.TimestampType):
             kinds[c] = "time"

@@ -66,8 +66,8 @@ def test_levels_keep_their_own_type(spark):
         (double('nan'), timestamp_ntz'2024-01-01 00:00:00.123457') t(x, at)""")
     assert [len(v) for v in E.levels_of(df, ["x", "at"]).values()] == [2, 3]
     assert S.n_unique_map(df) == {"x": 2, "at": 3}
-    sums = E.onehot_sorted(df, ["at"], drop_first=False).groupBy().sum().first()
-    assert tuple(sums) == (1.0, 1.0, 1.0)
+    hot = E.onehot_sorted(df, ["at"], drop_first=False).collect()
+    assert [sum(column) for column in zip(*hot)] == [1.0, 1.0, 1.0]
 
 
 def test_more_than_a_thousand_levels(spark):
@@ -138,11 +138,12 @@ def test_racing_loads_take_each_file_once(spark, small_dir, monkeypatch):
 
 def test_an_upsert_leaves_other_buckets_alone(spark, small_dir):
     raw, manifest = deliveries.read_raw_trips(spark, small_dir), deliveries.read_trip_files(spark, small_dir)
-    root, log = new_run_dir(spark, "test_buckets"), None
-    deliveries.apply_next_files(raw.where("file_id < 5"), manifest, root)
+    root = new_run_dir(spark, "test_buckets")
+    last = raw.agg(F.max("file_id")).first()[0]
+    deliveries.apply_next_files(raw.where(F.col("file_id") < last), manifest, root)
     log = CommitLog(spark, root)
     before = deliveries._stored_buckets(spark, log, log.committed())
-    few = raw.where("file_id = 6").limit(3)
+    few = raw.where(F.col("file_id") == last).orderBy("trip_id").limit(3)
     assert deliveries.apply_next_files(few, manifest, root) == 1
     after = deliveries._stored_buckets(spark, log, log.committed())
     assert 1 <= sum(before.get(b) != folder for b, folder in after.items()) <= 3
