@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabforge.llm.boosted_trees import BoostedTrees, fit_trees
 from tabforge.llm.documents import read_documents, read_table
+from tabforge.runtime import join_lookup
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -97,7 +98,7 @@ def fit_quality(
     scale = 1 << 30
     share = min(scale, scale * training_documents // max(known.count(), 1))
     known = known.filter(F.pmod(F.xxhash64(F.lit("quality"), "key"), F.lit(scale)) < share)
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(known, "key")
+    rows = join_lookup(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), known, "key")
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
