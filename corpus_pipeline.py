@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 from tabforge.llm import decontamination, language, packing, secret_scan, simhash
 from tabforge.llm.documents import read_documents, read_table
 from tabforge.llm.token_ids import tokenizer_path
-from tabforge.runtime import new_run_dir
+from tabforge.runtime import join_lookup, new_run_dir
 
 # Share of the likelihood that the best language must have.
 MIN_LANGUAGE_SCORE = 0.5
 
 
+def without_ids(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents whose id is not in ``found``; whole texts are shuffled only if it is large."""
+    return join_lookup(docs, found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents written in one of the languages that the corpus's labels name.
 
@@ -36,14 +41,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
     Rows that repeat an id stay or go together; rows without an id stay.
     """
     found = simhash.near_duplicates(docs)
-    copies = found.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, found.filter("doc_id != component_id"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that hold no benchmark item. Rows without an id stay."""
     leaks = decontamination.find_contamination(docs, read_table(spark, base_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, leaks)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

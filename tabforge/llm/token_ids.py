@@ -17,8 +17,8 @@ import numpy as np
 # Ids leave here as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# Words one worker keeps before it starts afresh; bounds its memory to about 200 MB.
-MAX_CACHED_WORDS = 700_000
+# Words one worker keeps before it starts afresh; bounds its memory to about 150 MB.
+MAX_CACHED_WORDS = 500_000
 
 # Words whose normal form and split are plain: ASCII without the apostrophe
 # (contractions) and "<" (special tokens), and the letters of Latin-1.
@@ -48,32 +48,21 @@ class _Words(dict):
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
         self._letters = _byte_letters()
-        self._parts: dict[str, bytes] = {}
 
     def __missing__(self, raw: bytes) -> bytes:
         word = raw.decode("utf-8")
         if _PLAIN.fullmatch(word):
-            ids = b"".join([
-                self._parts.get(part) or self._encode_part(part)
-                for part in _PARTS.findall(word.lower())
-            ])
+            parts = _PARTS.findall(word.lower())
+            if parts == [word]:
+                letters = raw.decode("latin-1").translate(self._letters)
+                ids = [t.id for t in self._model.tokenize(letters)]
+            else:
+                packed = self[raw] = b"".join([self[part.encode("utf-8")] for part in parts])
+                return packed
         else:
-            encoding = self._tokenizer.encode(word, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        self[raw] = ids
-        return ids
-
-    def _encode_part(self, part: str) -> bytes:
-        letters = part.encode("utf-8").decode("latin-1").translate(self._letters)
-        ids = np.array([t.id for t in self._model.tokenize(letters)], ID_TYPE).tobytes()
-        self._parts[part] = ids
-        return ids
-
-    def trim(self) -> None:
-        if len(self) > MAX_CACHED_WORDS:
-            self.clear()
-        if len(self._parts) > MAX_CACHED_WORDS:
-            self._parts.clear()
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        packed = self[raw] = np.array(ids, ID_TYPE).tobytes()
+        return packed
 
 
 class WordTokenizer:
@@ -84,7 +73,8 @@ class WordTokenizer:
 
     def encode(self, text: str | None) -> bytes:
         """All ids of one text (null: none) as packed ``ID_TYPE`` values."""
-        self._words.trim()
+        if len(self._words) > MAX_CACHED_WORDS:
+            self._words.clear()
         return b"".join(map(self._words.__getitem__, (text or "").encode("utf-8").split()))
 
 
