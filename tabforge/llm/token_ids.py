@@ -17,8 +17,8 @@ import numpy as np
 # Ids leave here as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# Words one worker keeps before it starts afresh; bounds its memory to about 150 MB.
-MAX_CACHED_WORDS = 500_000
+# Words one worker keeps before it starts afresh; bounds its memory to about 80 MB.
+MAX_CACHED_WORDS = 250_000
 
 # Words whose normal form and split are plain: ASCII without the apostrophe
 # (contractions) and "<" (special tokens), and the letters of Latin-1.
