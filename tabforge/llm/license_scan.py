@@ -6,6 +6,10 @@ the corpus, the rarest first. A line can only qualify if it has one of a
 template's few rarest words (prefix filter), enough template words in all
 (length filter) and enough of them left after the first shared one (positional
 filter); only such pairs are compared word by word. No qualifying pair is lost.
+
+Statements are often wrapped, so that no single line holds enough of them. Runs
+of consecutive words, somewhat longer than a template, are therefore compared in
+the same way across line ends.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -96,8 +101,8 @@ def phrase_places(words: Column, phrases: dict[str, str]) -> dict[str, Column]:
     }
 
 
-def _template_words(text: str) -> set[str]:
-    return set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower()))
+def _template_words(text: str) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
 
 
 def _rarest_first(words: DataFrame, of: set[str]) -> list[str]:
@@ -108,6 +113,84 @@ def _rarest_first(words: DataFrame, of: set[str]) -> list[str]:
     return sorted(of, key=lambda w: (times.get(w, 0), w))
 
 
+@dataclass
+class _TemplateIndex:
+    """Templates by their rarest words, and what every fitting passage must have."""
+
+    prefixes: DataFrame  # word, place, need, span, label, template, wanted
+    order: list[str]  # all template words, the rarest first
+    rare: list[str]  # a fitting passage has one of these
+    least: int  # and so many template words
+    longest: int  # words of the longest run that is compared
+
+    @classmethod
+    def of(cls, docs: DataFrame, text: str, templates: Sequence[tuple[str, str]], min_containment: float) -> _TemplateIndex:
+        texts = [(label, words) for label, t in templates if (words := _template_words(t))]
+        order = _rarest_first(docs.select(plain_words(F.col(text)).alias("words")), set().union(*(w for _, w in texts)))
+        index = []
+        for number, (label, words) in enumerate(texts):
+            ranked = [w for w in order if w in words]
+            need, span = math.ceil(min_containment * len(ranked) - 1e-9), len(words) + len(words) // 4 + 1
+            index += [(w, i, need, span, label, number, ranked) for i, w in enumerate(ranked[:len(ranked) - need + 1])]
+        prefixes = docs.sparkSession.createDataFrame(
+            index, "word string, place int, need int, span int, label string, template int, wanted array<string>")
+        return cls(prefixes, order, sorted({row[0] for row in index}),
+                   min((row[2] for row in index), default=1), max((row[3] for row in index), default=1))
+
+    def has_rare(self, column: str) -> Column:
+        return reduce(or_, (F.contains(F.col(column), F.lit(w)) for w in self.rare), F.lit(False))
+
+    def held(self, words: Column) -> Column:
+        """Different template words of a passage, the rarest first."""
+        return F.array_intersect(F.array(*map(F.lit, self.order)), words)
+
+    def candidates(self, passages: DataFrame) -> DataFrame:
+        """Passages, with their ``held`` words, beside each template they may fit."""
+        seeds = passages.filter(F.size("held") >= self.least).select("*", F.posexplode("held").alias("at", "word"))
+        left = F.least(F.size("wanted") - F.col("place"), F.size("held") - F.col("at"))
+        return seeds.join(F.broadcast(self.prefixes), "word").filter(
+            (F.size("held") >= F.col("need")) & (left >= F.col("need")))
+
+
+def _fitting_lines(docs: DataFrame, key: str, text: str, index: _TemplateIndex, min_containment: float) -> DataFrame:
+    lines = (
+        docs.select(F.col(key).alias("key"), F.lower(text).alias("text"))
+        .filter(index.has_rare("text"))
+        .select("key", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+        .filter(index.has_rare("text"))
+        .select("key", "line", index.held(F.split(plain_words(F.col("text")), " ")).alias("held"))
+    )
+    return (
+        index.candidates(lines)
+        .withColumn("containment", F.size(F.array_intersect("held", "wanted")) / F.size("wanted"))
+        .filter(F.col("containment") >= min_containment - 1e-9)
+        .groupBy("key", "line", "label").agg(F.max("containment").alias("containment"))
+    )
+
+
+def _fitting_runs(docs: DataFrame, key: str, text: str, index: _TemplateIndex, min_containment: float) -> DataFrame:
+    """``key, label, containment`` of runs of words that fit, wherever lines end."""
+    # Each stretch starts one longest run after the last and is nearly two long, so it holds every run that starts in it.
+    stretch = lambda start: F.slice("words", start, F.lit(2 * index.longest - 1))
+    starts = F.sequence(F.lit(1), F.size("words"), F.lit(index.longest))
+    stretches = (
+        docs.select(F.col(key).alias("key"), F.lower(text).alias("text"))
+        .filter(index.has_rare("text") & F.contains("text", F.lit("\n")))
+        .select("key", F.split(plain_words(F.col("text")), " ").alias("words"))
+        .select("key", F.explode(F.transform(starts, stretch)).alias("words"))
+        .filter(F.arrays_overlap("words", F.array(*map(F.lit, index.rare)).cast("array<string>")))
+        .select("key", "words", index.held(F.col("words")).alias("held"))
+    )
+    shared = lambda start: F.size(F.array_intersect(F.slice("words", start, F.col("span")), "wanted"))
+    runs = F.sequence(F.lit(1), F.greatest(F.size("words") - F.col("span") + 1, F.lit(1)))
+    return (
+        index.candidates(stretches)
+        .filter(F.size(F.array_intersect("held", "wanted")) >= F.col("need"))
+        .select("key", "label", (F.array_max(F.transform(runs, shared)) / F.size("wanted")).alias("containment"))
+        .filter(F.col("containment") >= min_containment - 1e-9)
+    )
+
+
 def find_licenses(
     docs: DataFrame,
     key: str = "doc_id",
@@ -120,46 +203,39 @@ def find_licenses(
     ``line`` counts from 0. A line that fits several templates of a label gives
     one row with the best containment. Null and empty texts fit nothing, and
     rows with one key and equal text fit alike. Templates without words are
-    ignored.
+    ignored. ``find_statements`` also finds statements that are wrapped.
     """
-    sets = [(label, words) for label, t in templates if (words := _template_words(t))]
-    order = _rarest_first(docs.select(plain_words(F.col(text)).alias("words")), set().union(*(w for _, w in sets)))
-    index = []
-    for number, (label, words) in enumerate(sets):
-        ranked = [w for w in order if w in words]
-        need = math.ceil(min_containment * len(ranked) - 1e-9)
-        index += [(w, i, need, label, number, ranked) for i, w in enumerate(ranked[:len(ranked) - need + 1])]
-    prefixes = docs.sparkSession.createDataFrame(
-        index, "word string, place int, need int, label string, template int, wanted array<string>")
-
-    rare = sorted({row[0] for row in index})
-    has_rare = lambda column: reduce(or_, (F.contains(column, F.lit(w)) for w in rare), F.lit(False))
-    lines = (
-        docs.select(F.col(key).alias("key"), F.lower(text).alias("text"))
-        .filter(has_rare(F.col("text")))
-        .select("key", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        .filter(has_rare(F.col("text")))
-        .select("key", "line", F.array_intersect(
-            F.array(*map(F.lit, order)), F.split(plain_words(F.col("text")), " ")).alias("held"))
-    )
-    least = min((row[2] for row in index), default=1)
-    seeds = lines.filter(F.size("held") >= least).select(
-        "key", "line", "held", F.posexplode("held").alias("at", "word"))
-    left = F.least(F.size("wanted") - F.col("place"), F.size("held") - F.col("at"))
+    index = _TemplateIndex.of(docs, text, templates, min_containment)
+    return _fitting_lines(docs, key, text, index, min_containment).select(
+        F.col("key").alias(key), "line", "label", "containment")
+
+
+def find_statements(
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    min_containment: float = MIN_CONTAINMENT,
+) -> DataFrame:
+    """Return ``key, label, containment`` for each license that a text states.
+
+    A license is stated by a line that fits one of its templates, or by a run of
+    consecutive words that does so across line ends. Such a run is a quarter
+    longer than the template and one word more.
+    """
+    index = _TemplateIndex.of(docs, text, templates, min_containment)
+    lines = _fitting_lines(docs, key, text, index, min_containment).select("key", "label", "containment")
     return (
-        seeds.join(prefixes, "word")
-        .filter((F.size("held") >= F.col("need")) & (left >= F.col("need")))
-        .withColumn("containment", F.size(F.array_intersect("held", "wanted")) / F.size("wanted"))
-        .filter(F.col("containment") >= min_containment - 1e-9)
-        .groupBy("key", "line", "label").agg(F.max("containment").alias("containment"))
-        .select(F.col("key").alias(key), "line", "label", "containment")
+        lines.union(_fitting_runs(docs, key, text, index, min_containment))
+        .groupBy("key", "label").agg(F.max("containment").alias("containment"))
+        .select(F.col("key").alias(key), "label", "containment")
     )
 
 
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """License phrases and license statements of every document."""
     docs = read_documents(spark, base_dir)
-    stated = find_licenses(docs).groupBy(F.col("doc_id").alias("of")).agg(
+    stated = find_statements(docs).groupBy(F.col("doc_id").alias("of")).agg(
         F.collect_set("label").alias("stated"), F.max("containment").alias("containment"))
     words = docs.select("doc_id", plain_words(F.col("text")).alias("words"))
     places = words.select(

@@ -1,5 +1,6 @@
 import random
 import re
+import textwrap
 
 from pyspark.sql import functions as F
 
@@ -65,11 +66,49 @@ def test_statements_are_found_in_prose(spark):
     assert {(r.doc_id, r.line, r.label) for r in found} == {(1, 1, "mit"), (None, 0, "mit")}
 
 
+def test_wrapped_statements_are_found(spark):
+    rows, expected = [], set()
+    for label, template in license_scan.TEMPLATES:
+        for width in (30, 70, 80):
+            for mark in ("", "# ", " * "):
+                wrapped = textwrap.fill(template, width, initial_indent=mark, subsequent_indent=mark)
+                rows.append((len(rows), f"{prose(len(rows), 70)}\n{wrapped}\n{prose(1, 40)}"))
+                expected.add((rows[-1][0], label))
+    scattered = [f"{word} {prose(i, 12)}" for i, word in enumerate(license_scan.TEMPLATES[7][1].split())]
+    rows += [(-1, "\n".join(scattered)), (None, license_scan.TEMPLATES[7][1].replace(" ", "\r\n"))]
+    found = license_scan.find_statements(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.label) for r in found} == expected | {(None, "mit")}
+    assert len(found) == len(expected) + 1
+
+
+def test_every_run_over_the_threshold_is_found(spark):
+    draw = random.Random(5)
+    letters = "a b c d e f g h i j k l m n o p q r s t u v w x y z".split()
+    templates = [(f"t{i}", " ".join(draw.choices(letters, k=draw.randint(2, 9)))) for i in range(8)]
+    rows = [(i, "\n".join(" ".join(draw.choices(letters, k=draw.randint(1, 5))) for _ in range(draw.randint(1, 20)))) for i in range(150)]
+    expected = {}
+    for key, text in rows:
+        words, lines = words_of(text), [words_of(line) for line in text.split("\n")]
+        for label, template in templates:
+            wanted = words_of(template)
+            span = len(wanted) + len(wanted) // 4 + 1
+            passages = lines + [words[i:i + span] for i in range(len(words))]
+            share = max(len(set(wanted) & set(p)) for p in passages) / len(set(wanted))
+            if share >= 0.7:
+                expected[key, label] = share
+    found = license_scan.find_statements(
+        spark.createDataFrame(rows, "doc_id long, text string"), templates=templates, min_containment=0.7).collect()
+    assert {tuple(r[:2]): r[2] for r in found} == expected and len(found) == len(expected)
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert license_scan.find_licenses(odd_docs).count() == 0
     assert license_scan.find_licenses(no_docs).count() == 0
+    assert license_scan.find_statements(odd_docs).count() == 0
+    assert license_scan.find_statements(no_docs).count() == 0
 
 
 def test_no_python_on_the_executors(spark, odd_docs, capsys):
     license_scan.find_licenses(odd_docs).explain()
+    license_scan.find_statements(odd_docs).explain()
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
