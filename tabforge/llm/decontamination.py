@@ -1,8 +1,9 @@
 """Training documents that contain benchmark items, also edited ones.
 
-Rare word triples of the items are looked up in every document. Around each
-hit a Smith-Waterman alignment compares the item with the passage, so copies
-with words changed, added or left out still score high.
+All word triples of the items are looked up in every document. Around each hit
+a Smith-Waterman alignment compares the item with the passage, so copies with
+words changed, added or left out still score high. A copy is found if three
+consecutive words of it are unchanged.
 """
 
 from __future__ import annotations
@@ -21,9 +22,6 @@ from tabforge.llm.documents import read_documents, read_table
 # Share of an item's words that a passage has to match, less those it changes.
 MIN_SCORE = 0.35
 
-# Of an item's triples, this share is looked up, the rarest in the corpus first.
-SEED_SHARE = 0.75
-
 # Benchmark words held by a task at once; a larger benchmark takes more passes.
 BLOCK_WORDS = 500_000
 
@@ -92,15 +90,6 @@ class SeedIndex:
         hit = self.codes[np.minimum(number, len(self.codes) - 1)] == codes[places] if len(self.codes) else number < 0
         return ids, places[hit], number[hit]
 
-    def keep_rarest(self, frequency: np.ndarray, share: float) -> SeedIndex:
-        """The index with the given share of each item's triples, the rarest first."""
-        order = np.lexsort([self.offset, frequency[self.entry], self.item])
-        sizes = np.bincount(self.item, minlength=len(self.items))
-        rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        kept = np.sort(order[rank < np.ceil(share * sizes[self.item[order]])])
-        return SeedIndex(self.ids, self.words, self.items, self.codes,
-                         self.entry[kept], self.item[kept], self.offset[kept])
-
     def by_entry(self) -> SeedIndex:
         """The index with its places in the order of their triples."""
         order = np.argsort(self.entry, kind="stable")
@@ -129,7 +118,11 @@ class SeedIndex:
         best: dict[int, tuple[float, int]] = {}
         for i, a, b, n in zip(item[first], start[first], start[last], length[first]):
             a = max(a - n // 2, 0)
-            score, end = alignment_score(self.items[i], ids[a:b + n + n // 2])
+            passage = ids[a:b + n + n // 2]
+            # No alignment matches more words than the passage has of the item.
+            if np.isin(self.items[i], passage).sum() < min_score * n:
+                continue
+            score, end = alignment_score(self.items[i], passage)
             if score >= min_score and score > best.get(i, (0.0, 0))[0]:
                 best[i] = score, int(a + end)
         return [(self.ids[i], score, end) for i, (score, end) in sorted(best.items())]
@@ -150,24 +143,6 @@ def _blocks(benchmark: DataFrame, key: str, text: str, limit: int) -> Iterator[l
         yield block
 
 
-def _frequency(texts: DataFrame, index: SeedIndex) -> np.ndarray:
-    """How often each triple of the index stands in the corpus."""
-    shared = texts.sparkSession.sparkContext.broadcast(index)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        times = np.zeros(len(shared.value.codes), np.int64)
-        for rows in batches:
-            for text in rows["text"]:
-                np.add.at(times, shared.value.look_up(_words(text))[2], 1)
-        entry = np.flatnonzero(times)
-        yield pd.DataFrame({"entry": entry, "n": times[entry]})
-
-    found = texts.mapInPandas(count, "entry long, n long").groupBy("entry").agg(F.sum("n").alias("n")).toPandas()
-    frequency = np.zeros(len(index.codes), np.int64)
-    frequency[found["entry"]] = found["n"]
-    return frequency
-
-
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -176,7 +151,6 @@ def find_contamination(
     item_key: str = "item_id",
     item_text: str = "text",
     min_score: float = MIN_SCORE,
-    seed_share: float = SEED_SHARE,
     block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
     """Return ``key, item_id, score, end_word`` for each item that a document contains.
@@ -187,12 +161,9 @@ def find_contamination(
     items of under three words are never found. Items with a null key are
     skipped; items that repeat a key with another text can each give a row.
     """
-    texts = docs.select(F.col(text).alias("text"))
     found = None
     for block in _blocks(benchmark, item_key, item_text, block_words):
-        index = SeedIndex.of(block)
-        index = index.keep_rarest(_frequency(texts, index), seed_share).by_entry()
-        part = _matches(docs, key, text, index, min_score)
+        part = _matches(docs, key, text, SeedIndex.of(block).by_entry(), min_score)
         found = part if found is None else found.union(part)
     return found if found is not None else _matches(docs, key, text, SeedIndex.of([]), min_score)
 

@@ -56,6 +56,20 @@ def test_copies_are_found_and_prose_is_not(spark, benchmark, block_words):
     assert all(r.score == 1 for r in found if r.doc_id % 3 < 2)
 
 
+def test_copies_with_few_words_in_a_row_are_found(spark):
+    rows, items = [], []
+    for i in range(30):
+        words = question(100 + i, 15).split()
+        items.append((i, " ".join(words)))
+        for n in (3, 8, 10, 12):
+            words[n] = f"other{n}"
+        # Often copied passages are found as well as single ones.
+        rows += [(i, f"{prose(i, 40)} {' '.join(words)} {prose(i + 50, 40)}")] * (1 if i else 50)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontamination.find_contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted((i, i) for i, _ in rows)
+
+
 def test_odd_rows(spark, odd_docs, no_docs, benchmark):
     assert decontamination.find_contamination(odd_docs, benchmark).count() == 0
     assert decontamination.find_contamination(no_docs, benchmark).count() == 0
