@@ -3,7 +3,8 @@
 Every layer of a text is scanned: the text itself, then whatever its URL
 escapes, Unicode escapes, base64 runs and compressed data decode to, until
 nothing new appears. Each layer remembers which characters of the original text
-its own characters come from, so findings are spans of the original.
+its own characters come from, so findings are spans of the original. Base64 runs
+that decode to partly unreadable data are layers of their own.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import base64
 import re
 import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -50,31 +52,27 @@ def _matches(text: str) -> list[tuple[int, int, str]]:
     return found + [(*m.span(), "hex") for m in _HEX.finditer(text)]
 
 
-def _url(run: str) -> str | None:
+def _url(run: str) -> str:
     return _as_text(bytes.fromhex(run.replace("%", "")))
 
 
-def _unicode(run: str) -> str | None:
-    try:
-        return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be")
-    except UnicodeDecodeError:
-        return None
+def _unicode(run: str) -> str:
+    return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "surrogatepass")
 
 
-def _as_text(data: bytes) -> str | None:
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    visible = sum(c.isprintable() or c.isspace() for c in text)
-    return text if visible == len(text) else None
+def _as_text(data: bytes) -> str:
+    """The data as UTF-8; each byte that is none becomes one character."""
+    return data.decode("utf-8", "surrogateescape")
+
 
+def _readable(text: str) -> bool:
+    return "".join(text.split()).isprintable()
 
-def _packed(run: str) -> str | None:
+
+def _packed(run: str) -> str:
     """Text behind a base64 run, decompressed if it is gzip or zlib data."""
     digits = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(digits) % 4 == 1:
-        return None
+    digits = digits[:len(digits) - (len(digits) % 4 == 1)]
     data = base64.b64decode(digits + "=" * (-len(digits) % 4))
     if data[:2] == b"\x1f\x8b" or (data[0] & 15 == 8 and int.from_bytes(data[:2], "big") % 31 == 0):
         try:
@@ -87,23 +85,21 @@ def _packed(run: str) -> str | None:
     return _as_text(data)
 
 
-# Each encoding: its runs, how to read one (None: no text), and how many
-# characters of the run one decoded character takes (None: the run is one piece).
-_ENCODINGS = (
-    (_URL, _url, lambda c: 3 * len(c.encode("utf-8"))),
+# Escapes: their runs, how to read one, and how many characters of the run one
+# decoded character takes.
+_ESCAPES = (
+    (_URL, _url, lambda c: 3 * len(c.encode("utf-8", "surrogateescape"))),
     (_UNICODE, _unicode, lambda c: 12 if c > "\uffff" else 6),
-    (_BASE64, _packed, None),
 )
 
 
-def _decode(text: str, starts: np.ndarray, ends: np.ndarray, runs: re.Pattern, read, width):
-    """The text with each readable run decoded, and its spans in the original; else None."""
+def _decode(text: str, starts: np.ndarray, ends: np.ndarray, runs: Iterable[tuple[int, int, str]], width=None):
+    """The text with runs ``start, end, plain`` decoded, and its spans in the original; None without runs.
+
+    Without ``width`` each run is one piece.
+    """
     parts, first, last, at = [], [], [], 0
-    for m in runs.finditer(text):
-        plain = read(m[0])
-        if plain is None:
-            continue
-        i, j = m.span()
+    for i, j, plain in runs:
         if width:
             stop = i + np.cumsum([width(c) for c in plain], dtype=np.int64)
             own = starts[np.r_[i, stop[:-1]]], ends[stop - 1]
@@ -119,6 +115,21 @@ def _decode(text: str, starts: np.ndarray, ends: np.ndarray, runs: re.Pattern, r
             np.concatenate([*last, ends[at:]]))
 
 
+def _layers(text: str, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """What the encodings in a text decode to, with its spans in the original."""
+    for runs, read, width in _ESCAPES:
+        yield _decode(text, starts, ends, ((*m.span(), read(m[0])) for m in runs.finditer(text)), width)
+    readable, apart = [], []
+    for m in _BASE64.finditer(text):
+        plain = _packed(m[0])
+        (readable if _readable(plain) else apart).append((*m.span(), plain))
+    yield _decode(text, starts, ends, readable)
+    for i, j, plain in apart:
+        # Without its NUL characters, UTF-16 reads like plain text.
+        for own in {plain, plain.replace("\0", "")}:
+            yield own, np.broadcast_to(starts[i], len(own)), np.broadcast_to(ends[j - 1], len(own))
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     """Secrets ``kind, start, end, layer`` by start, then kind, then end.
 
@@ -132,14 +143,16 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     found = {(kind, i, j): 0 for i, j, kind in _matches(text)}
     if "%" in text or "\\u" in text or _LONG_RUN.search(text):
         spans = np.arange(len(text))
-        work, seen = [(text, spans, spans + 1, 0)], {text}
+        work, seen = [(text, spans, spans + 1, 0)], {(text, 0, len(text))}
         while work:
-            layer, starts, ends, depth = work.pop()
-            for runs, read, width in _ENCODINGS:
-                decoded = _decode(layer, starts, ends, runs, read, width)
-                if decoded is None or decoded[0] in seen:
+            *layer, depth = work.pop()
+            for decoded in _layers(*layer):
+                if not decoded or not decoded[0]:
+                    continue
+                mark = decoded[0], int(decoded[1][0]), int(decoded[2][-1])
+                if mark in seen:
                     continue
-                seen.add(decoded[0])
+                seen.add(mark)
                 work.append((*decoded, depth + 1))
                 for i, j, kind in _matches(decoded[0]):
                     place = kind, int(decoded[1][i]), int(decoded[2][j - 1])
