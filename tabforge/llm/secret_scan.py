@@ -4,7 +4,8 @@ Every layer of a text is scanned: the text itself, then whatever its URL
 escapes, Unicode escapes, base64 runs and compressed data decode to, until
 nothing new appears. Each layer remembers which characters of the original text
 its own characters come from, so findings are spans of the original. Base64 runs
-that decode to partly unreadable data are layers of their own.
+that decode to partly unreadable data, and those wrapped over several lines, are
+layers of their own.
 """
 
 from __future__ import annotations
@@ -39,6 +40,9 @@ _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _LONG_RUN = re.compile(r"[A-Za-z0-9+/_-]{16}")
+_LINES = re.compile(
+    r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[\x20\t]*+\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++)++={0,2}")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+=*")
 
 
 def _matches(text: str) -> list[tuple[int, int, str]]:
@@ -71,7 +75,7 @@ def _readable(text: str) -> bool:
 
 def _packed(run: str) -> str:
     """Text behind a base64 run, decompressed if it is gzip or zlib data."""
-    digits = run.rstrip("=").replace("-", "+").replace("_", "/")
+    digits = "".join(run.split()).rstrip("=").replace("-", "+").replace("_", "/")
     digits = digits[:len(digits) - (len(digits) % 4 == 1)]
     data = base64.b64decode(digits + "=" * (-len(digits) % 4))
     if data[:2] == b"\x1f\x8b" or (data[0] & 15 == 8 and int.from_bytes(data[:2], "big") % 31 == 0):
@@ -85,6 +89,24 @@ def _packed(run: str) -> str:
     return _as_text(data)
 
 
+def _wrapped_runs(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of base64 runs over several lines: equally wide ones, then maybe a shorter one."""
+    for block in _LINES.finditer(text):
+        lines = [m.span() for m in _LINE.finditer(text, *block.span())]
+        width = [len(text[i:j].rstrip("=")) for i, j in lines]
+        first = 0
+        while first < len(lines):
+            last = first
+            while last + 1 < len(lines) and width[last + 1] == width[first]:
+                last += 1
+            end = last + (last + 1 < len(lines) and width[last + 1] < width[first])
+            if end > first and width[first] >= 16:
+                yield lines[first][0], lines[end][1]
+            # A shorter line after several wide ones ends their run, unless more of its width follow.
+            ended = first < last < end and width[end + 1:end + 2] != [width[end]]
+            first = end + 1 if ended else last + 1
+
+
 # Escapes: their runs, how to read one, and how many characters of the run one
 # decoded character takes.
 _ESCAPES = (
@@ -119,7 +141,7 @@ def _layers(text: str, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[s
     """What the encodings in a text decode to, with its spans in the original."""
     for runs, read, width in _ESCAPES:
         yield _decode(text, starts, ends, ((*m.span(), read(m[0])) for m in runs.finditer(text)), width)
-    readable, apart = [], []
+    readable, apart = [], [(i, j, _packed(text[i:j])) for i, j in _wrapped_runs(text)]
     for m in _BASE64.finditer(text):
         plain = _packed(m[0])
         (readable if _readable(plain) else apart).append((*m.span(), plain))
