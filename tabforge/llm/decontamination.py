@@ -22,6 +22,9 @@ from tabforge.llm.documents import read_documents, read_table
 # Share of an item's words that a passage has to match, less those it changes.
 MIN_SCORE = 0.35
 
+# Words that have to match beside that, or all of a shorter item: stock phrases have fewer.
+MIN_MATCHED = 8
+
 # Benchmark words held by a task at once; a larger benchmark takes more passes.
 BLOCK_WORDS = 500_000
 
@@ -33,22 +36,28 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8").translate(_TO_SPACES).lower().split()
 
 
-def alignment_score(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
-    """Best local alignment per word of ``item``, and the passage word it ends before.
+def alignment_score(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
+    """Best local alignment per word of ``item``, the passage word it ends before, and its matches.
 
-    A match counts 1; a changed, added or missing word counts -1.
+    A match counts 1; a changed, added or missing word counts -1. Of equally good
+    alignments the first end and the most matches are given.
     """
-    steps = np.arange(len(passage) + 1)
+    # Each value is a score in units of ``one`` plus the matches behind it.
+    one = 1 << 31
+    steps = np.arange(len(passage) + 1) * one
     row = np.zeros(len(passage) + 1, np.int64)
-    best, end = 0, 0
+    best, end, most = 0, 0, 0
     for word in item:
-        kept = np.maximum(row - 1, 0)
-        kept[1:] = np.maximum(kept[1:], row[:-1] + np.where(passage == word, 1, -1))
+        kept = np.maximum(row - one, 0)
+        kept[1:] = np.maximum(kept[1:], row[:-1] + np.where(passage == word, one + 1, -one))
         row = np.maximum.accumulate(kept + steps) - steps
-        at = int(row.argmax())
-        if row[at] > best:
-            best, end = int(row[at]), at
-    return best / max(len(item), 1), end
+        row[row < one] = 0
+        top = int(row.max())
+        if top // one > best:
+            best = top // one
+            end = int((row >= best * one).argmax())
+        most = max(most, top)
+    return best / max(len(item), 1), end, most % one
 
 
 @dataclass
@@ -96,7 +105,7 @@ class SeedIndex:
         return SeedIndex(self.ids, self.words, self.items, self.codes,
                          self.entry[order], self.item[order], self.offset[order])
 
-    def matches(self, text: str | None, min_score: float) -> list[tuple[int, float, int]]:
+    def matches(self, text: str | None, min_score: float, min_matched: int) -> list[tuple[int, float, int]]:
         """``item id, score, end word`` of each item that the text contains.
 
         Needs the order of ``by_entry``.
@@ -120,10 +129,11 @@ class SeedIndex:
             a = max(a - n // 2, 0)
             passage = ids[a:b + n + n // 2]
             # No alignment matches more words than the passage has of the item.
-            if np.isin(self.items[i], passage).sum() < min_score * n:
+            least = min(min_matched, n)
+            if np.isin(self.items[i], passage).sum() < max(min_score * n, least):
                 continue
-            score, end = alignment_score(self.items[i], passage)
-            if score >= min_score and score > best.get(i, (0.0, 0))[0]:
+            score, end, matched = alignment_score(self.items[i], passage)
+            if score >= min_score and matched >= least and score > best.get(i, (0.0, 0))[0]:
                 best[i] = score, int(a + end)
         return [(self.ids[i], score, end) for i, (score, end) in sorted(best.items())]
 
@@ -151,30 +161,32 @@ def find_contamination(
     item_key: str = "item_id",
     item_text: str = "text",
     min_score: float = MIN_SCORE,
+    min_matched: int = MIN_MATCHED,
     block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
     """Return ``key, item_id, score, end_word`` for each item that a document contains.
 
     ``score`` is the best alignment per item word (1.0: a whole copy) and
     ``end_word`` counts the document's words up to the end of that passage. Words
-    are compared without case and punctuation. Null texts contain nothing and
+    are compared without case and punctuation. A passage also has to match
+    ``min_matched`` words, or all of a shorter item. Null texts contain nothing and
     items of under three words are never found. Items with a null key are
     skipped; items that repeat a key with another text can each give a row.
     """
     found = None
     for block in _blocks(benchmark, item_key, item_text, block_words):
-        part = _matches(docs, key, text, SeedIndex.of(block).by_entry(), min_score)
+        part = _matches(docs, key, text, SeedIndex.of(block).by_entry(), min_score, min_matched)
         found = part if found is None else found.union(part)
-    return found if found is not None else _matches(docs, key, text, SeedIndex.of([]), min_score)
+    return found if found is not None else _matches(docs, key, text, SeedIndex.of([]), min_score, min_matched)
 
 
-def _matches(docs: DataFrame, key: str, text: str, index: SeedIndex, min_score: float) -> DataFrame:
+def _matches(docs: DataFrame, key: str, text: str, index: SeedIndex, min_score: float, min_matched: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
     names = ("item_id", "score", "end_word")
 
     @F.pandas_udf("array<struct<item_id long, score double, end_word long>>")
     def match(texts: pd.Series) -> pd.Series:
-        found = [[dict(zip(names, m)) for m in shared.value.matches(t, min_score)] for t in texts]
+        found = [[dict(zip(names, m)) for m in shared.value.matches(t, min_score, min_matched)] for t in texts]
         return pd.Series(found, dtype=object)
 
     return docs.select(F.col(key).alias(key), F.explode(match(text)).alias("found")).select(key, "found.*")

@@ -70,6 +70,16 @@ def test_copies_with_few_words_in_a_row_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == sorted((i, i) for i, _ in rows)
 
 
+def test_a_stock_phrase_is_no_copy(spark):
+    items = [(1, question(7, 15)), (2, question(8, 5)), (3, question(9, 23))]
+    parts = [(i, text.split()) for i, text in items]
+    rows = [(10 * i + n, f"{prose(i, 30)} {' '.join(words[1:1 + n])} {prose(i + 50, 30)}") for i, words in parts for n in (4, 6, 8, 9)]
+    rows += [(i, text) for i, text in items]
+    found = decontamination.find_contamination(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 2), (3, 3), (18, 1), (19, 1), (39, 3)}
+
+
 def test_odd_rows(spark, odd_docs, no_docs, benchmark):
     assert decontamination.find_contamination(odd_docs, benchmark).count() == 0
     assert decontamination.find_contamination(no_docs, benchmark).count() == 0
