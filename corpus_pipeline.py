@@ -3,7 +3,7 @@
 A stage takes ``(spark, docs, base_dir)`` and returns the documents it keeps, or
 for the last one the packed pieces. Between stages the documents are written as
 Parquet to the shared folder and read again, so a lost machine costs at most
-one stage's work.
+one stage's work. Stages decide by row, not by id: ids can be null or repeated.
 """
 
 from __future__ import annotations
@@ -20,9 +20,22 @@ from tabforge.runtime import join_lookup, new_run_dir
 MIN_LANGUAGE_SCORE = 0.5
 
 
-def without_ids(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``found``; whole texts are shuffled only if it is large."""
-    return join_lookup(docs, found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+# Column with a number of each row's own.
+ROW = "corpus_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with ``ROW``; those that lack it are written first, so that a rerun gives the same numbers."""
+    if ROW in docs.columns:
+        return docs
+    path = new_run_dir(docs.sparkSession, "rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def without_rows(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents whose ``ROW`` is not in ``found``; whole texts are shuffled only if it is large."""
+    return join_lookup(docs, found.select(ROW).distinct(), ROW, "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -38,16 +51,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates.
 
-    Rows that repeat an id stay or go together; rows without an id stay.
+    Of rows that repeat this id the first stays; rows without an id come last.
     """
-    found = simhash.near_duplicates(docs)
-    return without_ids(docs, found.filter("doc_id != component_id"))
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows, key=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", ROW)
+    first = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    copies = groups.join(first.select(F.col("first")[ROW].alias(ROW)), ROW, "left_anti")
+    return without_rows(rows, copies).select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item. Rows without an id stay."""
-    leaks = decontamination.find_contamination(docs, read_table(spark, base_dir, "benchmark"))
-    return without_ids(docs, leaks)
+    """Documents that hold no benchmark item."""
+    rows = numbered(docs)
+    leaks = decontamination.find_contamination(rows, read_table(spark, base_dir, "benchmark"), key=ROW)
+    return without_rows(rows, leaks).select(docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -73,7 +91,7 @@ STAGES = [
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply all stages to the documents and return the packed pieces."""
     folder = new_run_dir(spark, "corpus")
-    rows = read_documents(spark, base_dir)
+    rows = read_documents(spark, base_dir).withColumn(ROW, F.monotonically_increasing_id())
     for number, (name, stage) in enumerate(STAGES):
         path = f"{folder}/{number}-{name}"
         stage(spark, rows, base_dir).write.parquet(path)
