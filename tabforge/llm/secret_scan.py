@@ -26,8 +26,10 @@ KINDS = ("assign", "access", "hex")
 
 REPLACEMENT = "[secret]"
 
-# Compressed data that expands beyond this many bytes in one step is left packed.
-MAX_UNPACKED_BYTES = 64 << 20
+# Compressed data that expands beyond this many bytes is scanned in pieces, each
+# of which repeats the end of the one before.
+PIECE_BYTES = 64 << 20
+OVERLAP_BYTES = 1 << 20
 
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -73,20 +75,42 @@ def _readable(text: str) -> bool:
     return "".join(text.split()).isprintable()
 
 
-def _packed(run: str) -> str:
-    """Text behind a base64 run, decompressed if it is gzip or zlib data."""
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """Pieces of what gzip or zlib data holds, as far as it can be read."""
+    stream, held, fresh, at, step = zlib.decompressobj(zlib.MAX_WBITS | 32), bytearray(), False, 0, 4096
+    while at < len(data) and not stream.eof:
+        before = stream.copy()
+        try:
+            more = stream.decompress(data[at:at + step])
+        except zlib.error:
+            if step == 1:
+                break
+            # Up to the damaged byte the data is still good.
+            stream, step = before, 1
+            continue
+        at += step
+        held += more
+        fresh |= bool(more)
+        if len(held) > PIECE_BYTES:
+            yield bytes(held)
+            del held[:-OVERLAP_BYTES]
+            fresh = False
+    if fresh:
+        yield bytes(held)
+
+
+def _packed(run: str) -> Iterator[str]:
+    """Text behind a base64 run, decompressed if it is gzip or zlib data; large data in pieces."""
     digits = "".join(run.split()).rstrip("=").replace("-", "+").replace("_", "/")
     digits = digits[:len(digits) - (len(digits) % 4 == 1)]
     data = base64.b64decode(digits + "=" * (-len(digits) % 4))
+    packed = False
     if data[:2] == b"\x1f\x8b" or (data[0] & 15 == 8 and int.from_bytes(data[:2], "big") % 31 == 0):
-        try:
-            opened = zlib.decompressobj(zlib.MAX_WBITS | 32)
-            unpacked = opened.decompress(data, MAX_UNPACKED_BYTES)
-            if opened.eof:
-                data = unpacked
-        except zlib.error:
-            pass
-    return _as_text(data)
+        for piece in _unpacked(data):
+            packed = True
+            yield _as_text(piece)
+    if not packed:
+        yield _as_text(data)
 
 
 def _wrapped_runs(text: str) -> Iterator[tuple[int, int]]:
@@ -137,19 +161,60 @@ def _decode(text: str, starts: np.ndarray, ends: np.ndarray, runs: Iterable[tupl
             np.concatenate([*last, ends[at:]]))
 
 
-def _layers(text: str, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    """What the encodings in a text decode to, with its spans in the original."""
+def _layers(text: str, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray, bool]]:
+    """What the encodings in a text decode to, with its spans in the original.
+
+    The last value tells a piece of large data, of which only one should be held at a time.
+    """
     for runs, read, width in _ESCAPES:
-        yield _decode(text, starts, ends, ((*m.span(), read(m[0])) for m in runs.finditer(text)), width)
-    readable, apart = [], [(i, j, _packed(text[i:j])) for i, j in _wrapped_runs(text)]
+        decoded = _decode(text, starts, ends, ((*m.span(), read(m[0])) for m in runs.finditer(text)), width)
+        if decoded:
+            yield *decoded, False
+    readable, apart = [], [(i, j, None) for i, j in _wrapped_runs(text)]
     for m in _BASE64.finditer(text):
-        plain = _packed(m[0])
-        (readable if _readable(plain) else apart).append((*m.span(), plain))
-    yield _decode(text, starts, ends, readable)
-    for i, j, plain in apart:
-        # Without its NUL characters, UTF-16 reads like plain text.
-        for own in {plain, plain.replace("\0", "")}:
-            yield own, np.broadcast_to(starts[i], len(own)), np.broadcast_to(ends[j - 1], len(own))
+        pieces = _packed(m[0])
+        plain = next(pieces)
+        # A character takes up to four bytes, so shorter texts are not followed by more.
+        if len(plain) > PIECE_BYTES // 4 and next(pieces, None) is not None:
+            apart.append((*m.span(), None))
+        else:
+            (readable if _readable(plain) else apart).append((*m.span(), plain))
+    decoded = _decode(text, starts, ends, readable)
+    if decoded:
+        yield *decoded, False
+    for i, j, whole in apart:
+        for number, plain in enumerate(_packed(text[i:j]) if whole is None else [whole]):
+            large = number > 0 or len(plain) > PIECE_BYTES // 4
+            # Without its NUL characters, UTF-16 reads like plain text.
+            for own in {plain, plain.replace("\0", "")}:
+                yield own, np.broadcast_to(starts[i], len(own)), np.broadcast_to(ends[j - 1], len(own)), large
+
+
+def _scan(text: str, starts: np.ndarray, ends: np.ndarray, depth: int, found: dict[tuple[str, int, int], int]) -> None:
+    """Add the secrets of a text, and of all that it decodes to, with their shallowest layers."""
+    def add(text: str, starts: np.ndarray, ends: np.ndarray, depth: int) -> None:
+        for i, j, kind in _matches(text):
+            place = kind, int(starts[i]), int(ends[j - 1])
+            found[place] = min(found.get(place, depth), depth)
+
+    add(text, starts, ends, depth)
+    if not ("%" in text or "\\u" in text or _LONG_RUN.search(text)):
+        return
+    work, seen = [(text, starts, ends, depth)], {(text, int(starts[0]), int(ends[-1]))}
+    while work:
+        *layer, depth = work.pop()
+        for *decoded, large in _layers(*layer):
+            if not decoded[0]:
+                continue
+            mark = decoded[0], int(decoded[1][0]), int(decoded[2][-1])
+            if mark in seen:
+                continue
+            if large:
+                _scan(*decoded, depth + 1, found)
+                continue
+            seen.add(mark)
+            work.append((*decoded, depth + 1))
+            add(*decoded, depth + 1)
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
@@ -162,23 +227,9 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     """
     if not text:
         return []
-    found = {(kind, i, j): 0 for i, j, kind in _matches(text)}
-    if "%" in text or "\\u" in text or _LONG_RUN.search(text):
-        spans = np.arange(len(text))
-        work, seen = [(text, spans, spans + 1, 0)], {(text, 0, len(text))}
-        while work:
-            *layer, depth = work.pop()
-            for decoded in _layers(*layer):
-                if not decoded or not decoded[0]:
-                    continue
-                mark = decoded[0], int(decoded[1][0]), int(decoded[2][-1])
-                if mark in seen:
-                    continue
-                seen.add(mark)
-                work.append((*decoded, depth + 1))
-                for i, j, kind in _matches(decoded[0]):
-                    place = kind, int(decoded[1][i]), int(decoded[2][j - 1])
-                    found[place] = min(found.get(place, depth + 1), depth + 1)
+    found: dict[tuple[str, int, int], int] = {}
+    spans = np.arange(len(text))
+    _scan(text, spans, spans + 1, 0, found)
     return sorted(((*place, depth) for place, depth in found.items()),
                   key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
