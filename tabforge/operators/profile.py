@@ -15,72 +15,41 @@ from pyspark.sql import types as T
 from tabforge.functions.parsing import quote
 from tabforge.functions.text import char_length, plain_text, word_count
 from tabforge.operators import quantiles as Q
+from tabforge.operators.stats import n_unique_map
+from tabforge.runtime import materialize, new_run_dir
+
+# Columns whose counts and extremes are taken in one aggregation; wider ones are not compiled.
+AGGREGATED_COLUMNS = 25
 
 
 def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
-def _measures(df: DataFrame, columns: Sequence[str], words: bool, lengths: bool, texts: bool = False):
-    """Per-column word and length statistics; with ``texts`` counts and extremes too.
+def _measures(df: DataFrame, columns: Sequence[str]) -> tuple[dict, dict]:
+    """Statistics of the word counts and lengths of each column's texts, and their medians.
 
-    One pass over ``df`` builds a histogram keyed by (cell kind, text, measure):
-    the word count of each cell, its length and, if needed, its text. Every
-    statistic, medians included, is then read from that histogram, which holds
-    one row per distinct value rather than one per cell.
+    Each cell becomes one row of three small integers (column, words, length).
+    How often each occurs is counted before the shuffle and stored; every
+    statistic is read from there.
     """
-    cells = []
-    for i, c in enumerate(columns):
-        v = F.col(quote(c)).cast("string")
-        if texts:
-            cells.append(F.struct(F.lit(f"v{i}").alias("k"), v.alias("s"), F.lit(None).cast("double").alias("d")))
-        if words:
-            cells.append(F.struct(F.lit(f"w{i}").alias("k"), F.lit(None).cast("string").alias("s"),
-                                  word_count(v).cast("double").alias("d")))
-        if lengths:
-            cells.append(F.struct(F.lit(f"l{i}").alias("k"), F.lit(None).cast("string").alias("s"),
-                                  char_length(v).cast("double").alias("d")))
-    hist = (
-        df.select(F.explode(F.array(*cells)).alias("_c")).select("_c.*")
-        .groupBy("k", "s", "d").agg(F.count(F.lit(1)).alias("cnt"))
-        .cache()
-    )
-    try:
-        text = {
-            r["k"]: r for r in hist.where(F.col("k").startswith("v")).groupBy("k").agg(
-                F.sum("cnt").alias("rows"),
-                F.sum(F.when(F.col("s").isNotNull(), F.col("cnt"))).alias("n"),
-                F.count("s").alias("distinct"),
-                F.max("s").alias("top"), F.min("s").alias("bottom"),
-            ).collect()
-        }
-        nums = hist.where(~F.col("k").startswith("v") & F.col("d").isNotNull())
-        moments = {
-            r["k"]: r for r in nums.groupBy("k").agg(
-                F.sum("cnt").alias("n"), F.sum(F.col("d") * F.col("cnt")).alias("sum"),
-                F.min("d").alias("min"), F.max("d").alias("max"),
-            ).collect()
-        }
-        names = [f"{p}{i}" for i in range(len(columns)) for p in ("w", "l") if (p == "w" and words) or (p == "l" and lengths)]
-        med = Q.quantiles_of_histogram(
-            nums.select(F.col("k").alias("column_name"), F.col("d").alias("value"), "cnt"), names, linear=(0.5,)
-        )
-    finally:
-        hist.unpersist()
-    row = {"rows": text["v0"]["rows"] if text else 0}
-    for i in range(len(columns)):
-        r = text.get(f"v{i}")
-        n = (r["n"] or 0) if r else 0
-        row[f"n{i}"] = n
-        row[f"nunique{i}"] = (r["distinct"] + (1 if n < r["rows"] else 0)) if r else 0
-        row[f"top{i}"], row[f"bottom{i}"] = (r["top"], r["bottom"]) if r else (None, None)
-        for p in ("w", "l"):
-            m = moments.get(f"{p}{i}")
-            row[f"{p}sum{i}"] = m["sum"] if m else None
-            row[f"{p}min{i}"] = m["min"] if m else None
-            row[f"{p}max{i}"] = m["max"] if m else None
-            row[f"{p}mean{i}"] = m["sum"] / m["n"] if m else None
-    return row, {k: v[("linear", 0.5)] for k, v in med.items()}
+    cells = F.array(*(
+        F.struct(F.lit(i).alias("column"), word_count(F.col(quote(c)).cast("string")).alias("w"),
+                 char_length(F.col(quote(c)).cast("string")).alias("l"))
+        for i, c in enumerate(columns)))
+    counted = df.select(F.inline(cells)).where("w IS NOT NULL").groupBy("column", "w", "l").agg(F.count(F.lit(1)).alias("cnt"))
+    hist, _ = materialize(counted)
+    of = lambda m: (F.sum(F.col(m) * F.col("cnt")).alias(f"{m}sum"), F.min(m).alias(f"{m}min"), F.max(m).alias(f"{m}max"))
+    row = {f"{m}{name}{i}": None for i in range(len(columns)) for m in "wl" for name in ("sum", "min", "max", "mean")}
+    for r in hist.groupBy("column").agg(F.sum("cnt").alias("n"), *of("w"), *of("l")).collect():
+        for m in "wl":
+            row |= {f"{m}{name}{r.column}": r[m + name] for name in ("sum", "min", "max")}
+            row[f"{m}mean{r.column}"] = r[f"{m}sum"] / r.n
+    named = F.array(*(F.struct(F.concat(F.lit(m), F.col("column")).alias("column_name"),
+                               F.col(m).cast("double").alias("value"), "cnt") for m in "wl"))
+    names = [f"{m}{i}" for i in range(len(columns)) for m in "wl"]
+    medians = Q.quantiles_of_histogram(hist.select(F.inline(named)), names, linear=(0.5,))
+    return row, {name: found[("linear", 0.5)] for name, found in medians.items()}
 
 
 def _int(v):
@@ -89,7 +58,7 @@ def _int(v):
 
 def word_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, words, words_min, words_mean, words_max, words_median)``."""
-    row, med = _measures(df, columns, True, False)
+    row, med = _measures(df, columns)
     rows = [
         (c, _int(row[f"wsum{i}"]), _int(row[f"wmin{i}"]), row[f"wmean{i}"], _int(row[f"wmax{i}"]), med[f"w{i}"])
         for i, c in enumerate(columns)
@@ -102,7 +71,7 @@ def word_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def length_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, len_max, len_min, len_mean, len_median)`` in code points."""
-    row, med = _measures(df, columns, False, True)
+    row, med = _measures(df, columns)
     rows = [
         (c, _int(row[f"lmax{i}"]), _int(row[f"lmin{i}"]), row[f"lmean{i}"], med[f"l{i}"])
         for i, c in enumerate(columns)
@@ -119,13 +88,17 @@ TEXT_PROFILE_SCHEMA = (
 )
 
 
-def _extremes(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[str, str]]:
-    """Text of the greatest and least value of each column, compared in its own type."""
-    if not columns:
-        return {}
-    ends = df.agg(*[f(quote(c)).alias(f"{c}__{f.__name__}") for c in columns for f in (F.max, F.min)])
-    row = ends.select(*[plain_text(F.col(quote(f.name)), f.dataType) for f in ends.schema.fields]).first()
-    return {c: (row[2 * i], row[2 * i + 1]) for i, c in enumerate(columns)}
+def _ends(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[int, int, str, str]]:
+    """All and non-null rows of each column, and the texts of its greatest and least value in its own order."""
+    found = {}
+    for at in range(0, len(columns), AGGREGATED_COLUMNS):
+        part = columns[at:at + AGGREGATED_COLUMNS]
+        ends = [f(quote(c)).alias(f"{f.__name__}{i}") for i, c in enumerate(part) for f in (F.max, F.min)]
+        totals = df.agg(F.count(F.lit(1)).alias("rows"), *(F.count(quote(c)).alias(f"n{i}") for i, c in enumerate(part)), *ends)
+        texts = [plain_text(F.col(f.name), f.dataType).alias(f.name) for f in totals.schema.fields[1 + len(part):]]
+        row = totals.select("rows", *(f"n{i}" for i in range(len(part))), *texts).first()
+        found |= {c: (row.rows, row[f"n{i}"], row[f"max{i}"], row[f"min{i}"]) for i, c in enumerate(part)}
+    return found
 
 
 def text_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -134,18 +107,24 @@ def text_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     COUNT non-null, NUNIQUES distinct with null counted, NULLS, TOP and BOTTOM
     the greatest and least value in the column's own order, then word and length
     statistics over the texts of the non-null values; see ``plain_text``.
+
+    Counts and extremes come from a plain aggregation; only the distinct count
+    moves values. Texts of columns of other types are written once to the run's folder.
     """
     columns = list(columns) if columns is not None else df.columns
     texts = df.select(*[plain_text(F.col(quote(c)), df.schema[c].dataType).alias(c) for c in columns])
-    row, med = _measures(texts, columns, True, True, texts=True)
-    for c, ends in _extremes(df, [c for c in columns if c not in string_columns(df)]).items():
-        row[f"top{columns.index(c)}"], row[f"bottom{columns.index(c)}"] = ends
+    if set(columns) - set(string_columns(df)):
+        path = new_run_dir(df.sparkSession, "profile")
+        texts.write.parquet(path)
+        texts = df.sparkSession.read.parquet(path)
+    row, med = _measures(texts, columns)
+    ends, distinct = _ends(df, columns), n_unique_map(texts, columns)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     recs = []
     for i, c in enumerate(columns):
+        rows, n, top, bottom = ends[c]
         recs.append([
-            None, types[c], c, int(row[f"n{i}"]), int(row[f"nunique{i}"]), int(row["rows"] - row[f"n{i}"]),
-            row[f"top{i}"], row[f"bottom{i}"],
+            None, types[c], c, n, distinct[c], rows - n, top, bottom,
             _int(row[f"wsum{i}"]), _int(row[f"wmin{i}"]), row[f"wmean{i}"], _int(row[f"wmax{i}"]), med[f"w{i}"],
             _int(row[f"lmax{i}"]), _int(row[f"lmin{i}"]), row[f"lmean{i}"], med[f"l{i}"],
         ])

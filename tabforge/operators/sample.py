@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from tabforge.functions.hashing import uniform
 from tabforge.functions.parsing import quote
 from tabforge.operators.ranking import consecutive_index, row_index
-from tabforge.runtime import materialize
+from tabforge.runtime import new_run_dir
 
-_U, _COPY = "_tf_u", "_tf_copy"
+_U, _COPY, _N = "_tf_u", "_tf_copy", "_tf_n"
+
+# Copies of one row that a task writes out by itself.
+COPY_BLOCK = 10_000
 
 
 def _check_fraction(fraction: float) -> None:
@@ -57,22 +60,17 @@ def sample_row_blocks(
     return sample_blocks(blocks, fraction, seed, name).select(name, *[quote(c) for c in df.columns])
 
 
-def numbered_copies(df: DataFrame, name: str) -> DataFrame:
-    """Every row with ``name``: 0, 1, ... among rows that are equal in all columns.
+def _each_copy(distinct: DataFrame, count: str, name: str) -> DataFrame:
+    """One row for each of the ``count`` copies of a row, numbered from 0 in ``name``.
 
-    Only hashes are compared at first. Rows that seem to repeat are counted
-    before they move and written out again by their number, so even one row that
-    fills much of the table is no burden to a task.
+    Rows with very many copies are first dealt out to all tasks in blocks.
     """
-    columns = [F.col(quote(c)) for c in df.columns]
-    row = F.xxhash64(*columns)
-    repeated = df.groupBy(row.alias("_tf_row")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_tf_row")
-    repeated, small = materialize(repeated)
-    repeated = F.broadcast(repeated) if small else repeated
-    same = row == F.col("_tf_row")
-    copies = df.join(repeated, same, "left_semi").groupBy(*columns).agg(F.count(F.lit(1)).alias("_tf_n"))
-    copies = copies.select(*columns, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_tf_n") - 1)).alias(name))
-    return df.join(repeated, same, "left_anti").withColumn(name, F.lit(0).cast("bigint")).unionByName(copies)
+    n = F.col(count)
+    few = distinct.where(n <= COPY_BLOCK).withColumn(name, F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1)))
+    blocks = F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1, F.lit(COPY_BLOCK).cast("bigint")))
+    dealt = distinct.where(n > COPY_BLOCK).withColumn(name, blocks).repartition(name)
+    within = F.sequence(F.col(name), F.least(F.col(name) + COPY_BLOCK, n) - 1)
+    return few.unionByName(dealt.withColumn(name, F.explode(within)))
 
 
 def sample_exact(
@@ -82,20 +80,24 @@ def sample_exact(
 
     Rows are ordered by a hash of ``(seed, keys)`` and of their number among
     equal rows, so that each copy has its own chance (ties are broken by every
-    column), and the first ``k`` are kept. Instead of sorting the table, the
-    cut is located in a narrow band of hash values around ``fraction``: rows
-    below the band are kept outright and only the band (a few standard
-    deviations, about ``sqrt(n)`` rows) is ranked exactly.
+    column), and the first ``k`` are kept. The different rows and how often each
+    occurs are written once to the run's folder; this is the only time the table
+    is shuffled. The cut is then located in a narrow band of hash values around
+    ``fraction``: rows below the band are kept outright and only the band (a few
+    standard deviations, about ``sqrt(n)`` rows) is ranked exactly. Zero and
+    negative zero are one value.
     """
     _check_fraction(fraction)
-    u = uniform(seed, *[F.col(quote(k)) for k in keys], F.col(_COPY))
-    scored = numbered_copies(df, _COPY).withColumn(_U, u).drop(_COPY)
-    n = scored.count()
-    k = int(math.floor(fraction * n))
-    if k == 0:
-        return df.limit(0)
-    if k == n:
-        return df
+    spark, columns = df.sparkSession, [F.col(quote(c)) for c in df.columns]
+    path = new_run_dir(spark, "sample")
+    df.groupBy(*columns).agg(F.count(F.lit(1)).alias(_N)).write.parquet(path)
+    distinct = spark.read.parquet(path)
+    n = distinct.agg(F.sum(_N)).first()[0] or 0
+    k = math.floor(fraction * n)
+    u = uniform(seed, *[F.col(quote(c)) for c in keys], F.col(_COPY))
+    scored = _each_copy(distinct, _N, _COPY).select(*columns, u.alias(_U))
+    if k in (0, n):
+        return scored.select(*columns) if k else df.limit(0)
     half = sigmas * math.sqrt(max(fraction * (1 - fraction), 1e-12) / n) + 1.0 / n
     while True:
         lo, hi = max(fraction - half, 0.0), min(fraction + half, 1.0)
@@ -107,7 +109,6 @@ def sample_exact(
             break
         half *= 4
     band = scored.where((F.col(_U) >= F.lit(lo)) & (F.col(_U) < F.lit(hi)))
-    order = [F.col(_U)] + [F.col(quote(c)).asc_nulls_first() for c in df.columns]
-    ranked = consecutive_index(band, order, name="_tf_i")
-    chosen = ranked.where(F.col("_tf_i") < F.lit(k - r["below"])).select(*[quote(c) for c in df.columns])
-    return scored.where(F.col(_U) < F.lit(lo)).drop(_U).unionByName(chosen)
+    ranked = consecutive_index(band, [F.col(_U), *(c.asc_nulls_first() for c in columns)], name="_tf_i")
+    chosen = ranked.where(F.col("_tf_i") < F.lit(k - r["below"])).select(*columns)
+    return scored.where(F.col(_U) < F.lit(lo)).select(*columns).unionByName(chosen)

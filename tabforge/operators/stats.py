@@ -98,6 +98,9 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+
+
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Nine statistics per numeric column, one row per statistic.
 
@@ -122,10 +125,12 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         for r in long.groupBy("column_name").agg(
             F.count(F.lit(1)).alias("rows"), F.count("value").alias("count"), F.avg(x).alias("mean"),
             F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max"),
+            Q.outline(F.col("value"), QUARTILES).alias("outline"),
         ).collect()
     }
     rows_total = next(iter(moments.values()))["rows"] if moments else df.count()
-    qs = Q.quantiles_of_histogram(Q.histogram_of_long(long), columns, nearest=(0.25, 0.5, 0.75))
+    outlines = {c: m["outline"] for c, m in moments.items()}
+    qs = Q.quantiles_of_long(long, outlines, columns, nearest=QUARTILES)
     table = []
     for stat in DESCRIBE_STATISTICS:
         row = [stat]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabforge.operators.ranking import first_n
 from tabforge.plans import trips as TR
-from tabforge.runtime import join_lookup, materialize, new_run_dir
+from tabforge.runtime import materialize, new_run_dir
 from tabforge.sources.ledger import CommitLog
 from tabforge.sources.trips import read_raw_trips, read_taxi_zones, read_trip_files
 
@@ -285,7 +285,7 @@ def zone_lookup(zones: DataFrame) -> DataFrame:
 
 def attach_zones(typed: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips with id, borough and service zone of both ends; null where the zone is unknown."""
-    lookup, _ = materialize(zone_lookup(zones))
+    lookup, small = materialize(zone_lookup(zones))
     out = typed
     for side in ("pickup", "dropoff"):
         named = lookup.select(
@@ -294,7 +294,8 @@ def attach_zones(typed: DataFrame, zones: DataFrame) -> DataFrame:
             F.col("borough").alias(f"{side}_zone_borough"),
             F.col("service_zone").alias(f"{side}_service_zone"),
         )
-        out = join_lookup(out, named, on=F.col(f"{side}_zone") == F.col(f"_{side}_key"), how="left")
+        named = F.broadcast(named) if small else named
+        out = out.join(named, F.col(f"{side}_zone") == F.col(f"_{side}_key"), "left")
         out = out.drop(f"_{side}_key")
     return out
 

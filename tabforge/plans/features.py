@@ -60,8 +60,18 @@ def fit_state(typed: DataFrame) -> dict:
     return {"levels": levels, "codes": codes, "stats": stats, "rows": rows or 0, "coded_rows": kept or 0}
 
 
-def apply_state(typed: DataFrame, levels: dict, codes: DataFrame, stats: dict, audit: list | None = None) -> DataFrame:
-    """Apply stored feature state to typed trips (lazy projection and join)."""
+def apply_state(
+    typed: DataFrame, levels: dict, codes: DataFrame, stats: dict, audit: list | None = None, read_back: bool = False
+) -> DataFrame:
+    """Apply feature state to typed trips (lazy projection and join).
+
+    A stored state does not tell a null level from the text 'null'; if it was
+    ``read_back``, that level stands for both.
+    """
+    def has_level(c, v):
+        missing = F.col(c).isNull()
+        return F.col(c) == v if v is not None else missing | (F.col(c) == "null") if read_back else missing
+
     def record(step, df):
         if audit is not None:
             audit.append((step, df))
@@ -73,7 +83,7 @@ def apply_state(typed: DataFrame, levels: dict, codes: DataFrame, stats: dict, a
         check_unique_names(list(df.columns) + [n for n, _ in named])
         df = df.select(
             *df.columns,
-            *[(F.col(c).isNull() if v is None else F.col(c).eqNullSafe(F.lit(v))).cast("tinyint").alias(n) for n, v in named],
+            *[F.coalesce(has_level(c, v), F.lit(False)).cast("tinyint").alias(n) for n, v in named],
         )
         df = record(f"onehot_{c}", df)
     code = f"{CODED}_vc_ordinal"
@@ -209,7 +219,7 @@ def apply_feature_state(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "feature_state")
     path = write_state(before, run + "/state")
     levels, codes, stats = read_state(spark, path)
-    out = apply_state(after, levels, codes, stats)
+    out = apply_state(after, levels, codes, stats, read_back=True)
     out.write.parquet(run + "/features")
     return spark.read.parquet(run + "/features")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions.parsing import clean_category, parse, parses, quote, register_wallclock_function, respelled
-from tabforge.operators.typing import all_valid, bad_columns, cast_table as cast_in_place
+from tabforge.operators.typing import all_valid, bad_columns, cast_table as cast_in_place, raw_values
 from tabforge.plans import trips as TR
 from tabforge.runtime import new_run_dir
 from tabforge.sources.trips import read_raw_trips
@@ -61,12 +61,17 @@ def recover(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Invalid values in a known variant spelling are put right. A record without
     any invalid value left is typed like all others and names its
-    ``repaired_columns``; the rest stay as quarantine rows.
+    ``repaired_columns``; the rest stay as quarantine rows, with their text as
+    delivered and the columns that are still invalid.
     """
     repaired = {c: F.when(parses(c, k), F.col(c)).otherwise(respelled(c, k)) for c, k in TR.TRIP_TYPES.items()}
-    rows = raw.where(~TR.is_valid()).withColumn("repaired_columns", bad_columns(TR.TRIP_TYPES)).withColumns(repaired)
+    delivered = {"repaired_columns": bad_columns(TR.TRIP_TYPES), "delivered_values": raw_values(list(TR.TRIP_TYPES))}
+    rows = raw.where(~TR.is_valid()).withColumns(delivered).withColumns(repaired)
     recovered = rows.where(TR.is_valid()).select(*TR.typed_columns(), "repaired_columns")
-    return recovered, TR.quarantine(rows)
+    remaining = rows.where(~TR.is_valid()).select(
+        "trip_id", "file_id", "ingest_ts", F.col("delivered_values").alias("raw_values"),
+        bad_columns(TR.TRIP_TYPES).alias("bad_columns"))
+    return recovered, remaining
 
 
 def repair_quarantined_trips(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -80,3 +80,24 @@ def test_exact_sample_size_and_stability(spark):
     assert sorted(a) == sorted(b)
     assert M.sample_exact(df, 0.0, 1, ["key"]).count() == 0
     assert M.sample_exact(df, 1.0, 1, ["key"]).count() == n
+
+
+def test_exact_sample_with_one_row_that_fills_much_of_the_table(spark, monkeypatch):
+    monkeypatch.setattr(M, "COPY_BLOCK", 64)
+    rows = [(1, None, 0.5)] * 5000 + [(i, "x", None) for i in range(3000)] + [(7, "y", 1.0)] * 63
+    df = spark.createDataFrame(rows, "key long, text string, x double")
+    kept = M.sample_exact(df.repartition(4), 0.8, 42, ["key"])
+    counts = {tuple(r[:3]): r["count"] for r in kept.groupBy("key", "text", "x").count().collect()}
+    assert sum(counts.values()) == int(0.8 * len(rows))
+    assert abs(counts[(1, None, 0.5)] - 4000) < 150
+    assert 35 < counts[(7, "y", 1.0)] < 63
+    again = M.sample_exact(df.repartition(9), 0.8, 42, ["key"])
+    assert kept.exceptAll(again).count() == again.exceptAll(kept).count() == 0
+
+
+def test_exact_sample_of_nothing_and_of_everything(spark):
+    df = _trips(spark, 50)
+    assert M.sample_exact(df, 0.0, 42, ["key"]).count() == 0
+    assert sorted(M.sample_exact(df, 1.0, 42, ["key"]).collect()) == sorted(df.collect())
+    assert M.sample_exact(df.limit(0), 0.8, 42, ["key"]).collect() == []
+

@@ -51,7 +51,7 @@ def test_cast_table_and_projection(spark, small_dir):
         "pickup", "dropoff", "passengers", "distance", "fare", "tip", "tolls", "total",
         "color", "payment", "pickup_zone", "dropoff_zone", "pickup_borough", "dropoff_borough"]
     assert p.schema["passengers"].dataType.simpleString() == "int"
-    assert p.where(F.second("pickup") != F.floor(F.second("pickup"))).count() == 0
+    assert p.where(F.date_format("pickup", "SSSSSS") != "000000").count() == 0
 
 
 def test_cast_numeric_flags(spark, small_dir):

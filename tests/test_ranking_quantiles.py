@@ -88,3 +88,49 @@ def test_first_n_both_paths(spark):
     large = sorted(r.id for r in first_n(df, ["v", "id"], 37, small_rows=0).collect())
     expect = sorted(r[0] for r in sorted(_rows(), key=lambda r: (r[2], r[0]))[:37])
     assert small == large == expect
+
+
+def _sorted_quantiles(values, nearest, linear):
+    s = sorted(values)
+    out = {("nearest", q): s[Q.nearest_rank(len(s), q)] for q in nearest}
+    for q in linear:
+        i, j, f = Q.linear_ranks(len(s), q)
+        out[("linear", q)] = s[i] + (s[j] - s[i]) * f
+    return out
+
+
+def test_quantiles_of_near_unique_columns(spark):
+    rnd = random.Random(5)
+    inf = float("inf")
+    rows = [(rnd.gauss(0, 9), 7.0, float(i % 3), None if i % 2 else -i / 7, rnd.choice([inf, -inf, 0.5]))
+            for i in range(60_000)]
+    df = spark.createDataFrame([*rows, (None, None, float("nan"), None, None)], "a double, b double, c double, d double, e double")
+    shares = (0.0, 0.002, 0.25, 0.5, 0.504, 0.9999, 1.0)
+    found = Q.quantiles(df, df.columns, nearest=shares, linear=shares[1:4])
+    for i, c in enumerate(df.columns):
+        values = [r[i] for r in rows if r[i] is not None]
+        expected = _sorted_quantiles(values, shares, shares[1:4] if c != "e" else ())
+        assert {k: found[c][k] for k in expected} == expected, c
+        assert found[c]["n"] == len(values)
+
+
+def test_few_values_move_for_a_near_unique_column(spark):
+    df = spark.range(100_000).selectExpr("(id * 7919) % 100003 + 0.5 AS x")
+    long = Q.long_values(df, ["x"])
+    outline = long.agg(Q.outline(F.col("value"), (0.25, 0.5, 0.75)).alias("o")).first()["o"]
+    hist = Q.bracket_histogram(long, {"x": Q._brackets(outline["limits"], (0.25, 0.5, 0.75))})
+    assert hist.count() < 6_000
+    assert hist.agg(F.sum("cnt")).first()[0] == 100_000
+
+
+def test_missed_ranks_are_counted_in_full(spark, monkeypatch):
+    monkeypatch.setattr(Q, "_brackets", lambda limits, shares: [(-2.0, -1.0)])
+    df = spark.range(1000).selectExpr("double(id) AS x")
+    assert Q.quantiles(df, ["x"], nearest=(0.5,))["x"][("nearest", 0.5)] == 500.0
+
+
+def test_quantiles_without_values(spark):
+    df = spark.createDataFrame([(None, float("nan"))], "x double, y double")
+    for table in (df, df.limit(0)):
+        assert Q.quantiles(table, ["x", "y"], nearest=(0.5,), linear=(0.5,)) == {
+            c: {"n": 0, ("nearest", 0.5): None, ("linear", 0.5): None} for c in ("x", "y")}
