@@ -16,7 +16,7 @@ from tabforge.functions.parsing import quote
 from tabforge.functions.text import char_length, plain_text, word_count
 from tabforge.operators import quantiles as Q
 from tabforge.operators.stats import n_unique_map
-from tabforge.runtime import materialize, new_run_dir
+from tabforge.runtime import materialize, stored
 
 # Columns whose counts and extremes are taken in one aggregation; wider ones are not compiled.
 AGGREGATED_COLUMNS = 25
@@ -114,9 +114,7 @@ def text_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     columns = list(columns) if columns is not None else df.columns
     texts = df.select(*[plain_text(F.col(quote(c)), df.schema[c].dataType).alias(c) for c in columns])
     if set(columns) - set(string_columns(df)):
-        path = new_run_dir(df.sparkSession, "profile")
-        texts.write.parquet(path)
-        texts = df.sparkSession.read.parquet(path)
+        texts = stored(texts, "profile")
     row, med = _measures(texts, columns)
     ends, distinct = _ends(df, columns), n_unique_map(texts, columns)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}

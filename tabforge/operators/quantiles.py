@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabforge.operators.ranking import running_sum
+from tabforge.runtime import stored
 
 # Size of the sketches; their rank error stays below 0.2 % of the values with 99 % confidence.
 SKETCH_SIZE = 4096
@@ -141,9 +142,11 @@ def quantiles(
 ) -> dict[str, dict]:
     """Exact quantiles per column: ``{"n": n, ("nearest", q): v, ("linear", q): v}``.
 
-    Quantiles of an empty column are ``None``.
+    Quantiles of an empty column are ``None``. The columns are written once to the
+    run's folder, so that ``df`` is computed only once.
     """
-    long = long_values(df, columns)
+    numbers = df.select(*(F.col(f"`{c}`").cast("double").alias(c) for c in columns))
+    long = long_values(stored(numbers, "quantiles"), columns)
     shares = sorted({*nearest, *linear})
     rows = long.groupBy("column_name").agg(outline(F.col("value"), shares).alias("o")).collect()
     return quantiles_of_long(long, {r["column_name"]: r["o"] for r in rows}, columns, nearest, linear)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabforge.functions.hashing import uniform
 from tabforge.functions.parsing import quote
 from tabforge.operators.ranking import consecutive_index, row_index
-from tabforge.runtime import new_run_dir
+from tabforge.runtime import stored
 
 _U, _COPY, _N = "_tf_u", "_tf_copy", "_tf_n"
 
@@ -88,10 +88,8 @@ def sample_exact(
     negative zero are one value.
     """
     _check_fraction(fraction)
-    spark, columns = df.sparkSession, [F.col(quote(c)) for c in df.columns]
-    path = new_run_dir(spark, "sample")
-    df.groupBy(*columns).agg(F.count(F.lit(1)).alias(_N)).write.parquet(path)
-    distinct = spark.read.parquet(path)
+    columns = [F.col(quote(c)) for c in df.columns]
+    distinct = stored(df.groupBy(*columns).agg(F.count(F.lit(1)).alias(_N)), "sample")
     n = distinct.agg(F.sum(_N)).first()[0] or 0
     k = math.floor(fraction * n)
     u = uniform(seed, *[F.col(quote(c)) for c in keys], F.col(_COPY))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tabforge.operators import quantiles as Q
 from tabforge.operators.ranking import consecutive_index
-from tabforge.runtime import join_lookup, materialize
+from tabforge.runtime import join_lookup, materialize, stored
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -118,7 +118,9 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     )
     if not columns:
         return spark.createDataFrame([(s,) for s in DESCRIBE_STATISTICS], schema)
-    long = unpivot_cells(df, columns, "double")
+    # Both passes below read the numbers only.
+    numbers = stored(df.select(*(F.col(f"`{c}`").cast("double").alias(c) for c in columns)), "describe")
+    long = unpivot_cells(numbers, columns, "double")
     x = F.when(~F.isnan("value"), F.col("value"))
     moments = {
         r["column_name"]: r

@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.operators.ranking import first_n
+from tabforge.operators.ranking import running_sum
 from tabforge.plans import trips as TR
 from tabforge.runtime import materialize, new_run_dir
-from tabforge.sources.ledger import CommitLog
+from tabforge.sources.parts import read_parts, write_parts
 from tabforge.sources.trips import read_raw_trips, read_taxi_zones, read_trip_files
 
 VERSION_ORDER = ("ingest_ts", "file_id")
 
-# Files that one commit covers.
-FILES_PER_RUN = 10_000
+LOADED_SCHEMA = f"{TR.CHECKED_SCHEMA}, batch bigint"
+CURRENT_SCHEMA = f"{TR.CHECKED_SCHEMA}, bucket int, version bigint"
+
+# Records that one part of a load covers, give or take a file.
+BATCH_ROWS = 1_000_000_000
 
 # Parts of the current-trips table that are rewritten on their own.
 BUCKETS = 64
@@ -124,27 +127,29 @@ INCREMENTAL_FILE_LOAD_SQL = TR.TYPED_TRIPS_SQL
 
 
 def delivery_order(raw: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Files of the trips table with their apply order key.
+    """Files of the trips table with their number of records and their apply order key.
 
     Earliest manifest announcement first (then file_id); files without a
     manifest entry last, by file_id.
     """
     first = manifest.groupBy("file_id").agg(F.min("delivered_at").alias("first_delivered"))
-    files = raw.select("file_id").distinct().join(first, "file_id", "left")
-    return files.select(
-        "file_id",
-        F.col("first_delivered").isNull().cast("int").alias("unlisted"),
-        "first_delivered",
-    )
+    files = raw.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows")).join(first, "file_id", "left")
+    return files.select("file_id", "rows", F.col("first_delivered").isNull().cast("int").alias("unlisted"), "first_delivered")
 
 
-def _pending_files(files: DataFrame, log: CommitLog, done: list[tuple[int, str]], max_files: int | None) -> tuple[DataFrame, bool]:
-    """The next files that no committed batch has, and whether they are few."""
-    if done:
-        files = files.join(files.sparkSession.read.parquet(*[log.batch_path(b) + "/files" for _, b in done]), "file_id", "left_anti")
-    if max_files is not None:
-        files = first_n(files, ["unlisted", F.col("first_delivered").asc_nulls_last(), "file_id"], max_files)
-    return materialize(files.select("file_id"))
+def pending_batches(
+    raw: DataFrame, manifest: DataFrame, done: DataFrame, batch_rows: int = BATCH_ROWS
+) -> list[tuple[DataFrame, bool]]:
+    """The files that are not in ``done``, in delivery order and in batches of about ``batch_rows`` records.
+
+    Each batch comes with whether its list of files is small.
+    """
+    files = delivery_order(raw, manifest).join(done.select("file_id").distinct(), "file_id", "left_anti")
+    order = [F.col("unlisted"), F.col("first_delivered").asc_nulls_last(), F.col("file_id")]
+    number = F.floor((F.col("end") - F.col("rows")) / batch_rows).alias("batch")
+    batches, small = materialize(running_sum(files, "rows", order, name="end").select("file_id", number))
+    numbers = sorted(r[0] for r in batches.select("batch").distinct().collect())
+    return [(batches.where(F.col("batch") == n).select("file_id"), small) for n in numbers]
 
 
 def _only_files(rows: DataFrame, files: DataFrame, small: bool) -> DataFrame:
@@ -154,121 +159,103 @@ def _only_files(rows: DataFrame, files: DataFrame, small: bool) -> DataFrame:
     return near.join(F.broadcast(files) if small else files, "file_id", "left_semi").select(*rows.columns)
 
 
-def _stored_buckets(spark: SparkSession, log: CommitLog, done: list[tuple[int, str]]) -> dict[int, str]:
-    """Folder of each bucket of the current table."""
-    if not done:
-        return {}
-    return dict(spark.read.parquet(log.batch_path(done[-1][1]) + "/buckets").collect())
+def _newest_versions(table: DataFrame) -> DataFrame:
+    """Rows of the newest version of each bucket; the folders of older ones are not read."""
+    newest = table.groupBy("bucket").agg(F.max("version").alias("version")).collect()
+    chosen = F.lit(False)
+    for bucket, version in newest:
+        chosen |= (F.col("bucket") == bucket) & (F.col("version") == version)
+    return table.where(chosen)
 
 
-def apply_next_files(
-    raw: DataFrame, manifest: DataFrame, root: str, max_files: int | None = None, buckets: int = BUCKETS
+def apply_new_files(
+    raw: DataFrame, manifest: DataFrame, root: str, batch_rows: int = BATCH_ROWS, max_batches: int | None = None,
+    buckets: int = BUCKETS,
 ) -> int:
-    """Upsert the next ``max_files`` unapplied files into the current-trips table.
+    """Upsert the files not yet applied into the current-trips table; returns how many there were.
 
     A row replaces the stored row of its trip_id when it is later by
     (ingest_ts, file_id). The table lies in ``buckets`` by trip_id, a number to
-    keep for the life of the table; only buckets that the files touch are
-    written anew. They, the places of all buckets and the names of the applied
-    files are committed as one version. Returns the number of files applied (0
-    when nothing is pending).
+    keep for the life of the table; a batch writes a new version of the buckets
+    that it touches. Its files are recorded afterwards: after a stop in between
+    they are applied again, which changes nothing.
     """
-    spark = raw.sparkSession
-    log = CommitLog(spark, root)
-    while True:
-        done = log.committed()
-        files, small = _pending_files(delivery_order(raw, manifest), log, done, max_files)
-        n = files.count()
-        if n == 0:
-            return 0
-        bucket = F.pmod(F.xxhash64("trip_id"), F.lit(buckets)).cast("int").alias("bucket")
-        incoming = TR.type_trips(_only_files(raw, files, small)).select(*TR.TYPED_COLUMNS)
-        touched = [r[0] for r in incoming.select(bucket).distinct().collect()]
-        places = _stored_buckets(spark, log, done)
-        stored = [places[b] for b in touched if b in places]
-        if stored:
-            incoming = incoming.unionByName(spark.read.schema(incoming.schema).parquet(*stored))
-        name, path = log.new_batch("version")
-        rows = incoming.select("*", bucket).repartition("bucket")
-        latest_versions(rows, count_versions=False, within=("bucket",)).write.partitionBy("bucket").parquet(path + "/current")
-        places |= {b: f"{path}/current/bucket={b}" for b in touched}
-        spark.createDataFrame(list(places.items()), "bucket int, folder string").coalesce(1).write.parquet(path + "/buckets")
-        files.write.parquet(path + "/files")
-        if log.commit(name, done[-1][0] if done else 0):
-            return n
+    spark, path = raw.sparkSession, f"{root}/current"
+    applied = read_parts(spark, f"{root}/applied", "file_id bigint, version bigint")
+    version = (applied.agg(F.max("version")).first()[0] or 0) + 1
+    batches = pending_batches(raw, manifest, applied, batch_rows)[:max_batches]
+    # Tasks that share a bucket each take a part of its trips.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets, 1)
+    hashed = F.xxhash64("trip_id")
+    n = 0
+    for version, (files, small) in enumerate(batches, version):
+        bucket = F.pmod(hashed, F.lit(buckets)).cast("int").alias("bucket")
+        records = _only_files(raw, files, small)
+        incoming = TR.type_trips(records).select("*", bucket)
+        stored = read_parts(spark, path, CURRENT_SCHEMA)
+        if not stored.isEmpty():
+            touched = [r[0] for r in records.select(bucket).distinct().collect()]
+            stored = _newest_versions(stored.where(F.col("bucket").isin(touched)))
+        rows = incoming.unionByName(stored.select(*incoming.columns))
+        part = F.pmod(F.shiftright(hashed, 32), F.lit(parts))
+        dealt = rows.withColumn("part", part).repartition("bucket", "part")
+        newest = latest_versions(dealt, count_versions=False, within=("bucket", "part")).drop("part")
+        again = stored.agg(F.max("version")).first()[0] or 0
+        write_parts(newest.withColumn("version", F.lit(max(version, again + 1))), path, "bucket", "version")
+        write_parts(files.withColumn("version", F.lit(version)), f"{root}/applied", "version")
+        n += files.count()
+    return n
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current trips as of the last committed version; empty before the first."""
-    log = CommitLog(spark, root)
-    folders = list(_stored_buckets(spark, log, log.committed()).values())
-    table = spark.read.schema(TR.CHECKED_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], TR.CHECKED_SCHEMA)
-    return table.select(*TR.TYPED_COLUMNS)
+    """The current trips; empty before the first file is applied."""
+    return _newest_versions(read_parts(spark, f"{root}/current", CURRENT_SCHEMA)).select(*TR.TYPED_COLUMNS)
 
 
-def upsert_trips_by_file(
-    spark: SparkSession, base_dir: str, files_per_run: int = FILES_PER_RUN, root: str | None = None
-) -> DataFrame:
-    """Apply every delivered file in order, a bounded number per committed version.
+def upsert_trips_by_file(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Apply every delivered file in order.
 
     A run that was stopped goes on where it was if it is given the same ``root``.
     """
-    raw, manifest = read_raw_trips(spark, base_dir), read_trip_files(spark, base_dir)
     root = root or new_run_dir(spark, "upsert_trips_by_file")
-    while apply_next_files(raw, manifest, root, files_per_run):
-        pass
+    apply_new_files(read_raw_trips(spark, base_dir), read_trip_files(spark, base_dir), root)
     return current_table(spark, root)
 
 
 # ---------------------------------------------------------------- incremental append
 
 def load_new_files(
-    raw: DataFrame, root: str, max_files: int | None = None, manifest: DataFrame | None = None
+    raw: DataFrame, manifest: DataFrame, root: str, batch_rows: int = BATCH_ROWS, max_batches: int | None = None
 ) -> int:
-    """Append the records of files not yet loaded; record those files in the same commit.
+    """Append the records of files not yet loaded, in delivery order; returns how many files there were.
 
-    Files are taken in delivery order when a manifest is given (else by
-    file_id); a resent file already recorded loads nothing. Typed and invalid
-    records are written in one pass. Returns the number of files loaded.
+    A batch is one part of the table, which appears as a whole, and the records'
+    own file_id tells which files are loaded. A resent file that is there already
+    loads nothing. Typed and invalid records lie side by side.
     """
-    log = CommitLog(raw.sparkSession, root)
-    if manifest is not None:
-        files = delivery_order(raw, manifest)
-    else:
-        files = raw.select("file_id", F.lit(0).alias("unlisted"), F.lit(None).cast("timestamp").alias("first_delivered")).distinct()
-    while True:
-        done = log.committed()
-        chosen, small = _pending_files(files, log, done, max_files)
-        n = chosen.count()
-        if n == 0:
-            return 0
-        name, path = log.new_batch("batch")
-        chosen.write.parquet(path + "/files")
-        TR.checked(_only_files(raw, chosen, small)).write.partitionBy("valid").parquet(f"{root}/records/batch={name}")
-        if log.commit(name, done[-1][0] if done else 0):
-            return n
+    spark, path = raw.sparkSession, f"{root}/records"
+    loaded = read_parts(spark, path, LOADED_SCHEMA).groupBy("batch", "file_id").agg(F.lit(1)).select("batch", "file_id")
+    loaded, _ = materialize(loaded)
+    first = (loaded.agg(F.max("batch")).first()[0] or 0) + 1
+    n = 0
+    for batch, (files, small) in enumerate(pending_batches(raw, manifest, loaded, batch_rows)[:max_batches], first):
+        write_parts(TR.checked(_only_files(raw, files, small)).withColumn("batch", F.lit(batch)), path, "batch")
+        n += files.count()
+    return n
 
 
 def loaded_table(spark: SparkSession, root: str) -> DataFrame:
-    """Typed trips of all committed batches."""
-    names = [b for _, b in CommitLog(spark, root).committed()]
-    if not names:
-        return spark.createDataFrame([], TR.CHECKED_SCHEMA).select(*TR.TYPED_COLUMNS)
-    rows = spark.read.schema(TR.CHECKED_SCHEMA + ", batch string").parquet(f"{root}/records")
-    return rows.where(F.col("valid") & F.col("batch").isin(names)).select(*TR.TYPED_COLUMNS)
+    """Typed trips of all loaded files."""
+    return read_parts(spark, f"{root}/records", LOADED_SCHEMA).where("valid").select(*TR.TYPED_COLUMNS)
 
 
-def incremental_file_load(
-    spark: SparkSession, base_dir: str, files_per_run: int = FILES_PER_RUN, root: str | None = None
-) -> DataFrame:
-    """Load the trips table in bounded runs, then read the appended table.
+def incremental_file_load(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Load the trips table in batches, then read the appended table.
 
     A run that was stopped goes on where it was if it is given the same ``root``.
     """
-    raw, manifest = read_raw_trips(spark, base_dir), read_trip_files(spark, base_dir)
     root = root or new_run_dir(spark, "incremental_file_load")
-    while load_new_files(raw, root, files_per_run, manifest):
-        pass
+    load_new_files(read_raw_trips(spark, base_dir), read_trip_files(spark, base_dir), root)
     return loaded_table(spark, root)
 
 

@@ -46,6 +46,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tabforge/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a folder of its own and read back, for jobs that pass over it several times."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _width(field: T.StructField) -> Column:
     """Bytes that a column's value takes, nearly."""
     column = F.col("`" + field.name.replace("`", "``") + "`")

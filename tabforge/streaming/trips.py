@@ -8,9 +8,9 @@ restarted on the same checkpoint neither loses nor repeats records:
   through Spark's file sink, as two partitions of one table; the sink's commit
   log makes each micro-batch land exactly once;
 - running category counts and measure statistics are streaming
-  aggregations; every micro-batch's complete result is written as a
-  snapshot and committed in a ledger keyed by batch id, so a replayed batch
-  is skipped and readers only see committed snapshots.
+  aggregations; every micro-batch's complete result is written as one part
+  of a table, named by its batch id, which appears as a whole; a replayed
+  batch finds its part there and writes nothing.
 
 No watermark is set: late records (landing long after the trip) are never
 dropped.
@@ -20,11 +20,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabforge.operators.stats import finite, unpivot_cells
 from tabforge.plans import trips as TR
 from tabforge.runtime import new_run_dir
-from tabforge.sources.ledger import CommitLog
+from tabforge.sources.parts import read_parts, write_parts
 from tabforge.sources.trips import RAW_TRIP_SCHEMA, table_path
 
 
@@ -62,32 +63,30 @@ def stream_ingest_trips(spark: SparkSession, base_dir: str, root: str | None = N
     return TR.read_checked(spark, ingest_stream(spark, base_dir, root or new_run_dir(spark, "stream_ingest_trips")))[0]
 
 
+def _snapshots(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    return read_parts(spark, root, T.StructType([*schema.fields, T.StructField("snapshot", T.LongType())]))
+
+
 def _snapshot_writer(root: str):
     """foreachBatch function writing each complete result once per batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        log = CommitLog(batch.sparkSession, root)
-        name, path = log.new_batch(f"snapshot-{batch_id}")
-        done = log.committed()
-        if str(batch_id) in {b.split("-")[1] for _, b in done}:
-            return
-        batch.write.parquet(path)
-        if not log.commit(name, done[-1][0] if done else 0):
-            raise RuntimeError(f"another query writes snapshots to {root}")
+        written = _snapshots(batch.sparkSession, root, batch.schema).where(F.col("snapshot") == batch_id)
+        if written.isEmpty():
+            write_parts(batch.coalesce(1).withColumn("snapshot", F.lit(batch_id).cast("bigint")), root, "snapshot")
     return write
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    log = CommitLog(spark, root)
-    last = log.latest()
-    if last is None:
-        raise ValueError(f"no committed snapshot under {root}")
-    return spark.read.parquet(log.batch_path(last[1]))
+def latest_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The result of the last micro-batch."""
+    table = _snapshots(spark, root, schema)
+    last = table.agg(F.max("snapshot")).first()[0]
+    return table.where(F.col("snapshot") == F.lit(last)).drop("snapshot")
 
 
 def running_aggregate(spark: SparkSession, aggregated: DataFrame, root: str) -> DataFrame:
     writer = aggregated.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(f"{root}/state"))
     _run(writer, f"{root}/_checkpoints/state")
-    return latest_snapshot(spark, f"{root}/state")
+    return latest_snapshot(spark, f"{root}/state", aggregated.schema)
 
 
 def category_counts_stream(raw: DataFrame) -> DataFrame:

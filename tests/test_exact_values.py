@@ -18,7 +18,6 @@ from tabforge.operators import stats as S
 from tabforge.operators.ranking import consecutive_index
 from tabforge.plans import deliveries, scaling
 from tabforge.runtime import materialize, new_run_dir
-from tabforge.sources.ledger import CommitLog
 
 
 @pytest.fixture
@@ -113,40 +112,36 @@ def test_first_seen_breaks_ties_by_the_whole_key(spark):
     assert {r.value: r.first_seen for r in seen} == {"d": 0, "c": 1, "a": 2, "b": 3, None: 4}
 
 
-def test_only_one_of_two_writers_commits(spark):
-    root = new_run_dir(spark, "test_ledger")
-    first, second = CommitLog(spark, root), CommitLog(spark, root)
-    assert first.commit("batch-a", 0) and not second.commit("batch-b", 0)
-    assert second.commit("batch-b", 1)
-    assert first.committed() == [(1, "batch-a"), (2, "batch-b")]
-
-
-def test_racing_loads_take_each_file_once(spark, small_dir, monkeypatch):
-    raw = deliveries.read_raw_trips(spark, small_dir).where("file_id % 3 = 0")
-    root, commit, raced = new_run_dir(spark, "test_race"), CommitLog.commit, []
-
-    def late(log, batch, after):
-        if not raced:  # another writer loads everything between look and commit
-            raced.append(batch)
-            deliveries.load_new_files(raw, root)
-        return commit(log, batch, after)
-
-    monkeypatch.setattr(CommitLog, "commit", late)
-    assert deliveries.load_new_files(raw, root, max_files=2) == 0
-    assert deliveries.loaded_table(spark, root).count() == deliveries.TR.type_trips(raw).count()
-
-
 def test_an_upsert_leaves_other_buckets_alone(spark, small_dir):
     raw, manifest = deliveries.read_raw_trips(spark, small_dir), deliveries.read_trip_files(spark, small_dir)
     root = new_run_dir(spark, "test_buckets")
     last = raw.agg(F.max("file_id")).first()[0]
-    deliveries.apply_next_files(raw.where(F.col("file_id") < last), manifest, root)
-    log = CommitLog(spark, root)
-    before = deliveries._stored_buckets(spark, log, log.committed())
+    deliveries.apply_new_files(raw.where(F.col("file_id") < last), manifest, root)
     few = raw.where(F.col("file_id") == last).orderBy("trip_id").limit(3)
-    assert deliveries.apply_next_files(few, manifest, root) == 1
-    after = deliveries._stored_buckets(spark, log, log.committed())
-    assert 1 <= sum(before.get(b) != folder for b, folder in after.items()) <= 3
+    assert deliveries.apply_new_files(few, manifest, root) == 1
+    stored = deliveries.read_parts(spark, f"{root}/current", deliveries.CURRENT_SCHEMA)
+    assert 1 <= stored.where("version = 2").select("bucket").distinct().count() <= 3
+
+
+def test_an_upsert_that_stopped_halfway_is_applied_again(spark, small_dir, monkeypatch):
+    raw, manifest = deliveries.read_raw_trips(spark, small_dir), deliveries.read_trip_files(spark, small_dir)
+    root, write = new_run_dir(spark, "test_stop"), deliveries.write_parts
+    deliveries.apply_new_files(raw.where("file_id % 2 = 0"), manifest, root)
+
+    def stops(rows, path, *by):
+        if path.endswith("/applied"):
+            raise KeyboardInterrupt
+        write(rows.where("bucket < 20"), path, *by)
+
+    monkeypatch.setattr(deliveries, "write_parts", stops)
+    with pytest.raises(KeyboardInterrupt):
+        deliveries.apply_new_files(raw, manifest, root)
+    monkeypatch.undo()
+    assert deliveries.apply_new_files(raw, manifest, root) > 0
+    expected = deliveries.latest_versions(deliveries.TR.type_trips(raw), count_versions=False)
+    found = deliveries.current_table(spark, root)
+    assert found.count() == expected.count() and found.exceptAll(expected).isEmpty()
+    assert deliveries.apply_new_files(raw, manifest, root) == 0
 
 
 @pytest.mark.parametrize("value, text", [

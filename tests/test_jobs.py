@@ -73,10 +73,10 @@ def test_latest_version_laws(spark, small_dir):
 def test_upsert_restart_and_idempotence(spark, small_dir, raw):
     manifest = read_trip_files(spark, small_dir)
     root = new_run_dir(spark, "test_upsert")
-    assert deliveries.apply_next_files(raw, manifest, root, max_files=3) == 3
-    assert deliveries.apply_next_files(raw, manifest, root, max_files=3) == 3
-    while deliveries.apply_next_files(raw, manifest, root, max_files=3):
-        pass
+    files = raw.select("file_id").distinct().count()
+    first = deliveries.apply_new_files(raw, manifest, root, batch_rows=600, max_batches=2)
+    assert 2 <= first < files
+    assert deliveries.apply_new_files(raw, manifest, root, batch_rows=1500) == files - first
     final = deliveries.current_table(spark, root)
     expect = deliveries.latest_trip_version(spark, small_dir).drop("versions")
     assert multiset(final) == multiset(expect)
@@ -89,12 +89,13 @@ def test_upsert_restart_and_idempotence(spark, small_dir, raw):
 
 def test_incremental_load_resumes(spark, small_dir, raw):
     root = new_run_dir(spark, "test_incremental")
-    assert deliveries.load_new_files(raw, root, max_files=4) == 4
-    # A stopped run leaves an uncommitted batch folder behind; readers ignore it.
-    TR.type_trips(raw).write.parquet(root + "/batchs/batch-stopped/data")
-    while deliveries.load_new_files(raw, root, max_files=4):
-        pass
-    assert deliveries.load_new_files(raw, root) == 0
+    manifest, files = read_trip_files(spark, small_dir), raw.select("file_id").distinct().count()
+    first = deliveries.load_new_files(raw, manifest, root, batch_rows=600, max_batches=1)
+    assert 1 <= first < files
+    # A stopped run leaves its unfinished part beside the table; readers ignore it.
+    TR.type_trips(raw).write.parquet(root + "/records/.spark-staging-stopped/batch=2")
+    assert deliveries.load_new_files(raw, manifest, root, batch_rows=600) == files - first
+    assert deliveries.load_new_files(raw, manifest, root) == 0
     assert multiset(deliveries.loaded_table(spark, root)) == multiset(TR.type_trips(raw))
 
 
