@@ -1,15 +1,14 @@
 """Training documents that contain benchmark items, also edited ones.
 
-All word triples of the items are looked up in every document. Around each hit
-a Smith-Waterman alignment compares the item with the passage, so copies with
-words changed, added or left out still score high. A copy is found if three
-consecutive words of it are unchanged.
+Rare word pairs of the items are looked up in every document. Where enough of an
+item's pairs stand close together, a Smith-Waterman alignment compares the item
+with the passage, so copies with words changed, added or left out still score
+high. Every passage that reaches the limits is found; see ``SeedIndex``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -25,6 +24,9 @@ MIN_SCORE = 0.35
 # Words that have to match beside that, or all of a shorter item: stock phrases have fewer.
 MIN_MATCHED = 8
 
+# Rare word pairs of an item that have to stand close together before passages are aligned.
+SEED_HITS = 3
+
 # Benchmark words held by a task at once; a larger benchmark takes more passes.
 BLOCK_WORDS = 500_000
 
@@ -60,80 +62,76 @@ def alignment_score(item: np.ndarray, passage: np.ndarray) -> tuple[float, int,
     return best / max(len(item), 1), end, most % one
 
 
-@dataclass
 class SeedIndex:
-    """Word triples of a block of items, as codes in ascending order."""
-
-    ids: list[int]
-    words: dict[bytes, int]
-    items: list[np.ndarray]
-    codes: np.ndarray  # each different triple
-    entry: np.ndarray  # triple number of each place
-    item: np.ndarray  # item of each place
-    offset: np.ndarray  # word of the item at each place
-
-    @classmethod
-    def of(cls, rows: list[tuple[int, list[bytes]]]) -> SeedIndex:
-        words: dict[bytes, int] = {}
-        items = [np.array([words.setdefault(w, len(words)) for w in text], np.int64) for _, text in rows]
-        triples = [cls._triples(i, len(words)) for i in items]
-        codes, entry = np.unique(np.concatenate([np.zeros(0, np.int64), *triples]), return_inverse=True)
-        sizes = [len(t) for t in triples]
-        offset = np.concatenate([np.zeros(0, np.int64), *map(np.arange, sizes)])
-        return cls([i for i, _ in rows], words, items, codes, entry, np.repeat(np.arange(len(rows)), sizes), offset)
-
-    @staticmethod
-    def _triples(ids: np.ndarray, base: int) -> np.ndarray:
-        """Code of the triple at each word; -1 with a word that no item has."""
-        if len(ids) < 3:
-            return np.zeros(0, np.int64)
-        known = (ids[:-2] >= 0) & (ids[1:-1] >= 0) & (ids[2:] >= 0)
-        return np.where(known, (ids[:-2] * base + ids[1:-1]) * base + ids[2:], -1)
-
-    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Word ids of a text, the places where a triple stands, and its number there."""
-        ids = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
-        codes = self._triples(ids, len(self.words))
-        places = np.flatnonzero(codes >= 0)
-        number = np.searchsorted(self.codes, codes[places])
-        hit = self.codes[np.minimum(number, len(self.codes) - 1)] == codes[places] if len(self.codes) else number < 0
-        return ids, places[hit], number[hit]
-
-    def by_entry(self) -> SeedIndex:
-        """The index with its places in the order of their triples."""
-        order = np.argsort(self.entry, kind="stable")
-        return SeedIndex(self.ids, self.words, self.items, self.codes,
-                         self.entry[order], self.item[order], self.offset[order])
-
-    def matches(self, text: str | None, min_score: float, min_matched: int) -> list[tuple[int, float, int]]:
-        """``item id, score, end word`` of each item that the text contains.
-
-        Needs the order of ``by_entry``.
-        """
-        ids, places, number = self.look_up(_words(text))
-        low, high = np.searchsorted(self.entry, number), np.searchsorted(self.entry, number, "right")
-        count = high - low
-        if not count.sum():
-            return []
-        seed = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        item, start = self.item[seed], np.repeat(places, count) - self.offset[seed]
-        order = np.lexsort([start, item])
-        item, start = item[order], start[order]
-        length = np.array([len(i) for i in self.items])[item]
+    """Benchmark items and the rare word pairs by which documents are matched with them.
+
+    Where an alignment matches words in several runs, each gap between runs costs
+    a point. An alignment of at least ``p`` points therefore keeps ``p - 1`` pairs of
+    consecutive words of the item. Of an item's n pairs it then keeps ``k`` among
+    the n - (p - 1) + k rarest, which are its seeds; the commonest pairs, which
+    stock phrases are made of, lead nowhere.
+    """
+
+    def __init__(self, rows: list[tuple[int, list[bytes]]], min_score: float = MIN_SCORE, min_matched: int = MIN_MATCHED):
+        self.words: dict[bytes, int] = {}
+        self.ids = [i for i, _ in rows]
+        self.items = [np.array([self.words.setdefault(w, len(self.words)) for w in text], np.int64) for _, text in rows]
+        self.min_score = min_score
+        self.length = np.array([len(i) for i in self.items], np.int64)
+        self.least = np.minimum(min_matched, self.length)
+        self.kept = np.maximum(np.ceil(min_score * self.length - 1e-9).astype(np.int64) - 1, 1)
+        self.hits = np.minimum(self.kept, SEED_HITS)
+        self.pairs = [self._pairs(i) if len(i) > 2 else i[:0] for i in self.items]
+        codes, in_items = np.unique(np.concatenate([np.zeros(0, np.int64), *map(np.unique, self.pairs)]), return_counts=True)
+        seeds = []
+        for pairs, kept, hits in zip(self.pairs, self.kept, self.hits):
+            number = np.searchsorted(codes, pairs)
+            rarest = np.lexsort([number, in_items[number]])[:len(pairs) - kept + hits]
+            seeds.append(np.unique(number[rarest]))
+        number = np.concatenate([np.zeros(0, np.int64), *seeds])
+        order = np.argsort(number, kind="stable")
+        self.seeded = np.repeat(np.arange(len(rows)), [len(i) for i in seeds])[order]
+        self.codes, count = np.unique(number, return_counts=True)
+        self.codes, self.first = codes[self.codes], np.r_[0, np.cumsum(count)]
+
+    def _pairs(self, ids: np.ndarray) -> np.ndarray:
+        """Code of each word with the next; -1 with a word that no item has."""
+        return np.where((ids[:-1] >= 0) & (ids[1:] >= 0), ids[:-1] * len(self.words) + ids[1:], -1)
+
+    def _candidates(self, pairs: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``item, from, to`` of the passages with enough seeds of an item close together."""
+        places = np.flatnonzero(pairs >= 0)
+        number = np.searchsorted(self.codes, pairs[places])
+        known = number < len(self.codes)
+        known[known] = self.codes[number[known]] == pairs[places[known]]
+        places, number = places[known], number[known]
+        low, count = self.first[number], self.first[number + 1] - self.first[number]
+        places = np.repeat(places, count)
+        item = self.seeded[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        order = np.argsort(item, kind="stable")
+        item, places = item[order], places[order]
+        last = np.arange(len(item)) + self.hits[item] - 1
+        reach = 2 * self.length[item]
+        inside = np.minimum(last, len(item) - 1)
+        close = (last < len(item)) & (item[inside] == item) & (places[inside] - places < reach)
+        item, start, end = item[close], (places - reach)[close], (places[inside] + reach)[close]
         # Passages of one item that overlap are compared as one.
-        new = np.r_[True, (item[1:] != item[:-1]) | (start[1:] > start[:-1] + length[1:])]
-        first = np.flatnonzero(new)
-        last = np.r_[first[1:], len(item)] - 1
+        new = np.flatnonzero(np.r_[True, (item[1:] != item[:-1]) | (start[1:] > end[:-1])][:len(item)])
+        ends = end[np.r_[new[1:], len(item)] - 1] if len(item) else end
+        return zip(item[new].tolist(), np.maximum(start[new], 0).tolist(), ends.tolist())
+
+    def matches(self, text: str | None) -> list[tuple[int, float, int]]:
+        """``item id, score, end word`` of each item that the text contains."""
+        words = _words(text)
+        ids = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
+        pairs = self._pairs(ids)
         best: dict[int, tuple[float, int]] = {}
-        for i, a, b, n in zip(item[first], start[first], start[last], length[first]):
-            a = max(a - n // 2, 0)
-            passage = ids[a:b + n + n // 2]
-            # No alignment matches more words than the passage has of the item.
-            least = min(min_matched, n)
-            if np.isin(self.items[i], passage).sum() < max(min_score * n, least):
+        for i, a, b in self._candidates(pairs):
+            if np.isin(self.pairs[i], pairs[a:b]).sum() < self.kept[i]:
                 continue
+            passage, least = ids[a:b], self.least[i]
             score, end, matched = alignment_score(self.items[i], passage)
-            if score >= min_score and matched >= least and score > best.get(i, (0.0, 0))[0]:
+            if score >= self.min_score and matched >= least and score > best.get(i, (0.0, 0))[0]:
                 best[i] = score, int(a + end)
         return [(self.ids[i], score, end) for i, (score, end) in sorted(best.items())]
 
@@ -175,18 +173,18 @@ def find_contamination(
     """
     found = None
     for block in _blocks(benchmark, item_key, item_text, block_words):
-        part = _matches(docs, key, text, SeedIndex.of(block).by_entry(), min_score, min_matched)
+        part = _matches(docs, key, text, SeedIndex(block, min_score, min_matched))
         found = part if found is None else found.union(part)
-    return found if found is not None else _matches(docs, key, text, SeedIndex.of([]), min_score, min_matched)
+    return found if found is not None else _matches(docs, key, text, SeedIndex([]))
 
 
-def _matches(docs: DataFrame, key: str, text: str, index: SeedIndex, min_score: float, min_matched: int) -> DataFrame:
+def _matches(docs: DataFrame, key: str, text: str, index: SeedIndex) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
     names = ("item_id", "score", "end_word")
 
     @F.pandas_udf("array<struct<item_id long, score double, end_word long>>")
     def match(texts: pd.Series) -> pd.Series:
-        found = [[dict(zip(names, m)) for m in shared.value.matches(t, min_score, min_matched)] for t in texts]
+        found = [[dict(zip(names, m)) for m in shared.value.matches(t)] for t in texts]
         return pd.Series(found, dtype=object)
 
     return docs.select(F.col(key).alias(key), F.explode(match(text)).alias("found")).select(key, "found.*")

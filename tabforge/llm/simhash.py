@@ -5,9 +5,8 @@ tree over all 64 bits could prune next to nothing at a radius of a few bits.
 The fingerprint is therefore cut into ``max_distance + 2`` blocks of bits: two
 fingerprints within the radius agree on two blocks at least. Each pair of
 blocks forms shards, every fingerprint lies in one shard of each pair, and
-within a shard points are ordered by their distance to a vantage point. By the
-triangle inequality a point only has to be compared with those whose distance
-to it differs by the radius at most. All pairs within the radius are found.
+within a shard a tree of vantage points finds the close ones. All pairs within
+the radius are found.
 """
 
 from __future__ import annotations
@@ -32,6 +31,9 @@ HASH_SEED = 42
 # Fingerprints compared by one task; a fuller shard is split into pairs of parts.
 SHARD_ROWS = 50_000
 
+# Fingerprints that are compared one by one instead of being split further.
+LEAF_POINTS = 16
+
 _CHUNK = 1 << 16
 
 
@@ -73,29 +75,67 @@ def _block_masks(max_distance: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+class VantageTree:
+    """Fingerprints in shells around vantage points, from which searches take what they find.
+
+    A node is split by the distance to its first point. If a sought point lies
+    ``d`` bits from there, those within the radius lie ``d`` bits away as well, give or
+    take the radius (triangle inequality); all other shells are passed over.
+    """
+
+    def __init__(self, points: np.ndarray, index: np.ndarray):
+        self.points, self.rest, self.shells = points, index, {}
+        if len(index) > LEAF_POINTS:
+            self.vantage, self.rest = int(points[index[0]]), index[:0]
+            distance = np.bitwise_count(points[index] ^ points[index[0]])
+            order = np.argsort(distance, kind="stable")
+            shells, starts = np.unique(distance[order], return_index=True)
+            parts = np.split(index[order], starts[1:])
+            self.shells = {d: VantageTree(points, part) for d, part in zip(shells.tolist(), parts)}
+
+    def take(self, point: int, radius: int) -> np.ndarray:
+        """Remove and return the places of all points within ``radius``."""
+        found, nodes = [np.zeros(0, np.int64)], [self]
+        while nodes:
+            node = nodes.pop()
+            if node.shells:
+                distance = (node.vantage ^ point).bit_count()
+                for d in range(distance - radius, distance + radius + 1):
+                    if d in node.shells:
+                        if node.shells[d].is_empty():
+                            del node.shells[d]
+                        else:
+                            nodes.append(node.shells[d])
+            else:
+                near = np.bitwise_count(node.points[node.rest] ^ np.uint64(point)) <= radius
+                found.append(node.rest[near])
+                node.rest = node.rest[~near]
+        return np.concatenate(found)
+
+    def is_empty(self) -> bool:
+        return not self.shells and not len(self.rest)
+
+
 def spanning_links(points: np.ndarray, ids: np.ndarray, radius: int) -> list[tuple[int, int]]:
     """Links within ``radius`` that connect whatever such links connect at all.
 
-    Points reached from one another leave the search, so a dense group of n
-    points yields n - 1 links and about n comparisons, not all its pairs.
+    Points reached from one another leave the tree, so a dense group of n points
+    yields n - 1 links and its points are compared about once.
     """
-    to_vantage = np.bitwise_count(points ^ points[0]).astype(np.int64)
-    order = np.argsort(to_vantage, kind="stable")
-    points, ids, rings = points[order], ids[order], to_vantage[order]
-    links = []
-    while len(points):
-        reached = [(points[0], ids[0], rings[0])]
-        points, ids, rings = points[1:], ids[1:], rings[1:]
-        while reached and len(points):
-            point, own, ring = reached.pop()
-            low, high = np.searchsorted(rings, (ring - radius, ring + radius + 1))
-            near = low + np.flatnonzero(np.bitwise_count(points[low:high] ^ point) <= radius)
-            if len(near):
-                links += [(own, other) for other in ids[near]]
-                reached += zip(points[near], ids[near], rings[near])
-                rest = np.ones(len(points), bool)
-                rest[near] = False
-                points, ids, rings = points[rest], ids[rest], rings[rest]
+    tree, links = VantageTree(points, np.arange(len(points))), []
+    seen = np.zeros(len(points), bool)
+    for first in range(len(points)):
+        if seen[first]:
+            continue
+        reached = [first]
+        seen[first] = True
+        while reached:
+            at = reached.pop()
+            near = tree.take(int(points[at]), radius)
+            near = near[~seen[near]]
+            seen[near] = True
+            links += [(ids[at], other) for other in ids[near]]
+            reached += near.tolist()
     return links
 
 

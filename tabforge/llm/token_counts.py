@@ -2,10 +2,9 @@
 
 Such a vocabulary never merges across a space that follows a visible
 character, so a text's count is the sum over its words, each with the space
-before it. The lengths of the corpus's frequent words are worked out once and
-broadcast; other words are encoded by the worker that meets them and kept in
-its cache. Words are never shuffled one by one: each task hands over a short
-summary of its most frequent words.
+before it. The lengths of the frequent words of a small sample are worked out
+once and broadcast; other words are encoded by the worker that meets them and
+kept in its cache. Words are never shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ import functools
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,9 +21,11 @@ from pyspark.sql import functions as F
 from tabforge.llm.documents import read_documents
 from tabforge.llm.token_ids import tokenizer_path
 
-# Size of the broadcast table. A word that makes up more than one part in so
-# many of the corpus does so in some task too, and is in that task's summary.
+# Most words in the broadcast table, and the texts and words of each from which it is
+# drawn. They only decide how much is looked up instead of encoded, never a count.
 FREQUENT_WORDS = 20_000
+SAMPLE_TEXTS = 1000
+SAMPLE_WORDS = 1000
 
 # Words one worker keeps before it starts afresh.
 MAX_CACHED_WORDS = 1_000_000
@@ -37,25 +37,11 @@ _LOOSE = re.compile(r"[\s\x1c-\x1f\x85]\x20")
 
 
 def frequent_words(docs: DataFrame, text: str = "text", size: int = FREQUENT_WORDS) -> list[str]:
-    """At most ``size`` words between spaces, the most frequent of all texts first."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[str] = Counter()
-        words = 0
-        for rows in batches:
-            for value in rows["text"]:
-                parts = value.split(" ")
-                words += len(parts)
-                seen.update(parts)
-                if len(seen) > 20 * size:
-                    least = words / size
-                    seen = Counter({w: n for w, n in seen.items() if n > least})
-        top = [(w, n) for w, n in seen.most_common(size) if n > words / size]
-        yield pd.DataFrame(top, columns=["word", "n"])
-
-    rows = docs.select(F.col(text).alias("text")).dropna()
-    found = rows.mapInPandas(summarise, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row.word for row in found.orderBy(F.desc("n"), "word").limit(size).collect()]
+    """At most ``size`` words that occur more than once in a bounded sample of the texts, the most frequent first."""
+    words = F.slice(F.split(text, " "), 1, SAMPLE_WORDS)
+    sample = docs.filter(F.col(text).isNotNull()).select(words.alias("words")).take(SAMPLE_TEXTS)
+    counted = Counter(word for row in sample for word in row.words)
+    return [word for word, n in counted.most_common(size) if n > 1]
 
 
 class _Lengths(dict):

@@ -160,7 +160,8 @@ def read_token_ids(keys: DataFrame, folder: str, key: str = "doc_id") -> DataFra
         yield pd.DataFrame(found, columns=["key", "start", "ids"])
 
     rows = keys.select(F.col(key).cast("long").alias("key")).filter("key is not null").distinct()
-    rows = rows.repartitionByRange("key").sortWithinPartitions("key")
+    # Keys are few bytes each; what they fetch is not, so each shard gets a task.
+    rows = rows.repartitionByRange(max(len(shards), 1), "key").sortWithinPartitions("key")
     return rows.mapInPandas(read, "key long, start long, ids binary").withColumnRenamed("key", key)
 
 

@@ -70,6 +70,40 @@ def test_copies_with_few_words_in_a_row_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == sorted((i, i) for i, _ in rows)
 
 
+def test_every_passage_over_the_limits_is_found():
+    """Heavily edited copies among common words, against an alignment with every whole text."""
+    draw = random.Random(3)
+    common = "the of and to in a is it that for".split()
+    item = lambda i: [draw.choice(common) if draw.random() < 0.4 else f"w{draw.randrange(400)}" for _ in range(3 + i % 50)]
+    items = [(i, [w.encode() for w in item(i)]) for i in range(80)]
+    index = decontamination.SeedIndex(items)
+    found, expected = set(), set()
+    for n in range(400):
+        words = [w.decode() for w in items[n % 80][1]]
+        for _ in range(draw.randrange(1 + len(words) // 2)):
+            at = draw.randrange(len(words))
+            words[at:at + 1] = draw.choice([["other"], [], [words[at], "more"]]) if len(words) > 1 else words
+        text = [w for i in (n, n + 7) for w in item(i)]
+        text[3:3] = words
+        found |= {(n, i) for i, _, _ in index.matches(" ".join(text))}
+        ids = np.array([index.words.get(w.encode(), -1) for w in text])
+        for i, needed in zip(range(80), index.least):
+            score, _, matched = decontamination.alignment_score(index.items[i], ids)
+            if score >= decontamination.MIN_SCORE and matched >= needed:
+                expected.add((n, i))
+    assert found == expected
+    assert 200 < len(expected)
+
+
+def test_a_phrase_that_many_items_share_leads_nowhere():
+    items = [(i, f"{question(i, 12)} which of the following {question(i + 10_000, 10)}".encode().split()) for i in range(3000)]
+    index = decontamination.SeedIndex(items)
+    text = " ".join(f"which of the following {prose(i, 90)}" for i in range(5))
+    ids = np.array([index.words.get(w, -1) for w in text.encode().split()])
+    assert list(index._candidates(index._pairs(ids))) == []
+    assert [i for i, _, _ in index.matches(f"{text} {b' '.join(items[7][1]).decode()}")] == [7]
+
+
 def test_a_stock_phrase_is_no_copy(spark):
     items = [(1, question(7, 15)), (2, question(8, 5)), (3, question(9, 23))]
     parts = [(i, text.split()) for i, text in items]

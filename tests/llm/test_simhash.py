@@ -69,6 +69,26 @@ def test_a_dense_group_gives_few_links():
     assert len(links) == len(points) - 1
 
 
+def test_the_tree_passes_over_most_points():
+    """Random points that share two blocks of bits, as those of a shard do."""
+    points = np.unique(np.random.default_rng(1).integers(0, 1 << 43, 20_000).astype(np.uint64))
+    tree, compared = simhash.VantageTree(points, np.arange(len(points))), []
+
+    class Counted(np.ndarray):
+        def __getitem__(self, at):
+            compared.append(np.size(at))
+            return super().__getitem__(at)
+
+    nodes = [tree]
+    while nodes:
+        node = nodes.pop()
+        node.points = node.points.view(Counted)
+        nodes += node.shells.values()
+    for point in points[:50].tolist():
+        tree.take(point ^ 0b1011, 4)
+    assert sum(compared) < 0.4 * 50 * len(points)
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     rows = simhash.near_duplicates(odd_docs).collect()
     given = odd_docs.select("doc_id", "text").collect()

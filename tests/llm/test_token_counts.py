@@ -32,8 +32,12 @@ def test_odd_rows(odd_docs, no_docs, tokenizer):
     assert no_docs.select(token_counts.count_tokens(no_docs, "text", PATH)).count() == 0
 
 
-def test_frequent_words_come_from_all_texts(spark):
+def test_frequent_words_come_from_a_bounded_sample(spark, monkeypatch):
     texts = ["common words here"] * 30 + [f"rare{i} common" for i in range(300)]
     docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
-    assert token_counts.frequent_words(docs, size=3) == ["common"]
     assert set(token_counts.frequent_words(docs, size=100)) == {"common", "words", "here"}
+    assert token_counts.frequent_words(docs, size=1) == ["common"]
+    monkeypatch.setattr(token_counts, "SAMPLE_WORDS", 1)
+    assert token_counts.frequent_words(docs) == ["common"]
+    monkeypatch.setattr(token_counts, "SAMPLE_TEXTS", 1)
+    assert token_counts.frequent_words(docs) == []
