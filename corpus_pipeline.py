@@ -8,6 +8,9 @@ one stage's work. Stages decide by row, not by id: ids can be null or repeated.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +22,25 @@ from tabforge.runtime import join_lookup, new_run_dir
 # Share of the likelihood that the best language must have.
 MIN_LANGUAGE_SCORE = 0.5
 
+# Documents that Spark hands to a Python worker at once.
+BATCH_DOCUMENTS = 1000
 
 # Column with a number of each row's own.
 ROW = "corpus_row"
 
 
+def in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The stage with at most ``BATCH_DOCUMENTS`` whole texts at once in a Python worker."""
+
+    @functools.wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+        size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+        spark.conf.set(size, min(int(spark.conf.get(size)) or BATCH_DOCUMENTS, BATCH_DOCUMENTS))
+        return stage(spark, docs, base_dir)
+
+    return bounded
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """The documents with ``ROW``; those that lack it are written first, so that a rerun gives the same numbers."""
     if ROW in docs.columns:
@@ -38,6 +55,7 @@ def without_rows(docs: DataFrame, found: DataFrame) -> DataFrame:
     return join_lookup(docs, found.select(ROW).distinct(), ROW, "left_anti")
 
 
+@in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents written in one of the languages that the corpus's labels name.
 
@@ -48,6 +66,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     return docs.filter(clear)
 
 
+@in_small_batches
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates.
 
@@ -61,6 +80,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
     return without_rows(rows, copies).select(docs.columns)
 
 
+@in_small_batches
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     rows = numbered(docs)
@@ -68,12 +88,14 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -
     return without_rows(rows, leaks).select(docs.columns)
 
 
+@in_small_batches
 def remove_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents, with secrets in their texts replaced by a mark."""
     clean = docs.withColumn("text", secret_scan.redacted_column("text"))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents' token ids as pieces of full training sequences."""
     return packing.pack_texts(docs, tokenizer_path("word_bpe_49k.json"))

@@ -6,8 +6,8 @@ expressions, so it runs on a cluster the same way it runs locally.
 
 Subpackages:
 
-- ``sources``: readers with declared schemas, and the commit ledger used by
-  restartable file loads.
+- ``sources``: readers with declared schemas, and tables that restartable loads
+  grow by whole parts.
 - ``functions``: column expressions (strict parsing, text measures, hashing).
 - ``operators``: column selection, statistics, ranks, encoders, scalers,
   samplers and profiles.
