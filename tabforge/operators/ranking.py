@@ -114,25 +114,37 @@ def running_sum(
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Append ``name``: the inclusive running sum of ``weight`` in order, per group."""
+    return running_sums(df, {name: weight}, order_by, partition_by, small_bytes, num_partitions)
+
+
+def running_sums(
+    df: DataFrame,
+    weights: dict[str, str],
+    order_by: Sequence[str | Column],
+    partition_by: Sequence[str] = (),
+    small_bytes: int = BROADCAST_BYTES,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Append for each ``name: weight`` the inclusive running sum of ``weight`` in order, per group.
+
+    A group with very many rows is spread over several tasks.
+    """
     groups = list(partition_by)
+    so_far = (Window.unboundedPreceding, Window.currentRow)
     table, small = materialize(df, small_bytes)
     if small:
-        w = (
-            Window.partitionBy(*groups)
-            .orderBy(*_cols(order_by))
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        return table.withColumn(name, F.sum(weight).over(w))
+        w = Window.partitionBy(*groups).orderBy(*_cols(order_by)).rowsBetween(*so_far)
+        return table.select("*", *(F.sum(weight).over(w).alias(name) for name, weight in weights.items()))
     ranged = _ranged(table, order_by, groups, num_partitions)
-    stats = ranged.groupBy(*groups, _PID).agg(F.sum(weight).alias(_N))
+    numbered = list(enumerate(weights.items()))
+    stats = ranged.groupBy(*groups, _PID).agg(*(F.sum(weight).alias(f"{_N}{i}") for i, (_, weight) in numbered))
     w = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.select(*groups, _PID, F.coalesce(F.sum(_N).over(w), F.lit(0)).alias(_BEFORE))
-    local = Window.partitionBy(*groups, _PID).orderBy(_POS).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranged = ranged.withColumn(_CUM, F.sum(weight).over(local))
-    out = _join_offsets(ranged, offsets, groups)
-    return out.withColumn(name, F.col(_CUM) + F.col(_BEFORE)).drop(_PID, _POS, _CUM, _BEFORE)
+    before = [F.coalesce(F.sum(f"{_N}{i}").over(w), F.lit(0)).alias(f"{_BEFORE}{i}") for i, _ in numbered]
+    local = Window.partitionBy(*groups, _PID).orderBy(_POS).rowsBetween(*so_far)
+    ranged = ranged.select("*", *(F.sum(weight).over(local).alias(f"{_CUM}{i}") for i, (_, weight) in numbered))
+    out = _join_offsets(ranged, stats.select(*groups, _PID, *before), groups)
+    sums = [(F.col(f"{_CUM}{i}") + F.col(f"{_BEFORE}{i}")).alias(name) for i, (name, _) in numbered]
+    return out.select(*(F.col(f"`{c}`") for c in df.columns), *sums)
 
 
 def row_index(
