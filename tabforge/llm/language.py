@@ -68,14 +68,77 @@ def _predict(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return seen * (1 - escape) + escape * unseen / np.where(rest > 0, rest, 1)
 
 
+def _bits(p: np.ndarray) -> np.ndarray:
+    return -np.log2(np.maximum(p, 1e-30)).astype(np.float32)
+
+
+@dataclass
+class _Contexts:
+    """Code lengths of the symbols that contexts of one length have met in any language.
+
+    A symbol's row is the start of its block of 64 symbols and the number of
+    lower symbols that the context has met in the block. Other symbols cost what
+    the shorter context asks, and the context's escape.
+    """
+
+    met: np.ndarray  # context x block: a bit for each symbol
+    start: np.ndarray  # context x block: row of the block's first symbol
+    bits: np.ndarray  # row x language
+    escape: np.ndarray  # context x language
+
+    @classmethod
+    def build(cls, n_contexts: int, keys: np.ndarray, size: int, counts, shorter: np.ndarray):
+        """From sorted ``keys`` (context * size + symbol), each language's ``counts`` of them and ``shorter`` chances.
+
+        Returns the contexts and the chance of every key in each language.
+        """
+        context, symbol = np.divmod(keys, size)
+        blocks = -(-size // 64)
+        block = context * blocks + symbol // 64
+        met = np.zeros(n_contexts * blocks, np.uint64)
+        np.bitwise_or.at(met, block, np.uint64(1) << (symbol % 64).astype(np.uint64))
+        start = np.searchsorted(block, np.arange(n_contexts * blocks)).astype(np.int32)
+        chance = np.empty(shorter.shape)
+        escape = np.empty((n_contexts, shorter.shape[1]), np.float32)
+        for i in range(shorter.shape[1]):
+            n, other = counts(i), shorter[:, i]
+            seen = n > 0
+            total = np.bincount(context, n, n_contexts)
+            kinds = np.bincount(context[seen], minlength=n_contexts)
+            rest = 1 - np.bincount(context[seen], other[seen], n_contexts)
+            rest = np.where((rest > 1e-12) & (kinds < size), rest, 0.0)
+            leave = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0) * (rest > 0)
+            share = leave / np.where(rest > 0, rest, 1)
+            own = n / np.maximum(total, 1)[context] * (1 - leave[context])
+            chance[:, i] = np.where(seen, own, share[context] * other)
+            escape[:, i] = _bits(share)
+        return cls(met, start, _bits(chance), escape), chance
+
+    def add_bits(self, context: np.ndarray, symbol: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """Add to ``total`` what this length settles; returns which symbols are left to shorter contexts."""
+        block = context * (len(self.met) // max(len(self.escape), 1)) + (symbol >> 6)
+        bit = np.uint64(1) << (symbol & 63).astype(np.uint64)
+        met = self.met[block]
+        left = (met & bit) == 0
+        row = self.start[block] + np.bitwise_count(met & (bit - np.uint64(1)))
+        total += self.bits[row[~left]].sum(0, np.float64)
+        total += self.escape[context[left]].sum(0, np.float64)
+        return left
+
+
 @dataclass
 class LanguageModels:
-    """Code lengths of each byte in each context, for all languages at once."""
+    """Code lengths of each byte in each context, for all languages at once.
+
+    Only bytes that a context has met are stored for contexts of two and three bytes.
+    """
 
     languages: list[str]
     symbol: np.ndarray  # symbol of a byte; bytes never met share the last one
-    context: np.ndarray  # row of ``bits`` for the last three symbols
-    bits: np.ndarray  # context x symbol x language
+    context: np.ndarray  # number of the context of the last three symbols, or -1
+    three: _Contexts
+    two: _Contexts
+    one: np.ndarray  # last symbol and next one x language
 
     @classmethod
     def from_counts(cls, counts: pd.DataFrame) -> LanguageModels:
@@ -91,30 +154,29 @@ class LanguageModels:
         lang = np.searchsorted(languages, counts["lang"]) if languages else np.zeros(0, np.int64)
         n = counts["n"].to_numpy(np.int64)
 
-        longest, row = np.unique((a * size + b) * size + c, return_inverse=True)
-        shorter_of = longest % (size * size)
-        context = np.arange(size * size) + len(longest)
-        context = np.tile(context, size)
-        context[longest] = np.arange(len(longest))
-        bits = np.empty((len(longest) + size * size, size, len(languages)), np.float32)
+        def tally(rows, length):
+            return lambda i: np.bincount(rows[lang == i], n[lang == i], length)
+
         spare = 256 - len(known)
         uniform = np.r_[np.full(size - 1, 1 / 256), spare / 256]
+        one = np.empty((size * size, len(languages)))
         for i in range(len(languages)):
-            of = lang == i
-
-            def tally(index, rows):
-                sums = np.bincount(index[of] * size + d[of], n[of], rows * size)
-                return sums.reshape(rows, size)
-
-            p = _predict(tally(np.zeros_like(d), 1), uniform[None])
-            p = _predict(tally(c, size), p)
-            p = _predict(tally(b * size + c, size * size), np.tile(p, (size, 1)))
-            bits[len(longest):, :, i] = -np.log2(np.maximum(p, 1e-30))
-            p = _predict(tally(row, len(longest)), p[shorter_of])
-            bits[:len(longest), :, i] = -np.log2(np.maximum(p, 1e-30))
+            p = _predict(tally(d, size)(i)[None], uniform[None])
+            one[:, i] = _predict(tally(c * size + d, size * size)(i).reshape(size, size), p).ravel()
+
+        pairs, row = np.unique((b * size + c) * size + d, return_inverse=True)
+        two, chance = _Contexts.build(size * size, pairs, size, tally(row, len(pairs)), one[pairs % (size * size)])
+
+        longest, number = np.unique((a * size + b) * size + c, return_inverse=True)
+        context = np.full(size**3, -1, np.int32)
+        context[longest] = np.arange(len(longest))
+        triples, row = np.unique(number * size + d, return_inverse=True)
+        shorter = longest[triples // size] % (size * size) * size + triples % size
+        three, _ = _Contexts.build(
+            len(longest), triples, size, tally(row, len(triples)), chance[np.searchsorted(pairs, shorter)])
+        bits = _bits(one).reshape(size, size, len(languages))
         bits[:, -1] += np.log2(max(spare, 1))
-        return cls(languages, symbol.astype(np.int32), context.astype(np.int32),
-                   bits.reshape(len(bits) * size, len(languages)))
+        return cls(languages, symbol.astype(np.int32), context, three, two, bits.reshape(size * size, -1))
 
     def code_lengths(self, text: str) -> np.ndarray:
         """Bits that each language's model needs for the whole text."""
@@ -123,8 +185,13 @@ class LanguageModels:
         total = np.zeros(len(self.languages))
         for at in range(0, len(data) - ORDER, _CHUNK):
             s = self.symbol[np.frombuffer(data[at:at + _CHUNK + ORDER], np.uint8)]
-            context = self.context[(s[:-3] * size + s[1:-2]) * size + s[2:-1]]
-            total += self.bits[context * size + s[3:]].sum(0, np.float64)
+            pair, last, following = s[1:-2] * size + s[2:-1], s[2:-1], s[3:]
+            context = self.context[s[:-3] * (size * size) + pair]
+            left = context < 0
+            left[~left] = self.three.add_bits(context[~left], following[~left], total)
+            pair, last, following = pair[left], last[left], following[left]
+            left = self.two.add_bits(pair, following, total)
+            total += self.one[last[left] * size + following[left]].sum(0, np.float64)
         return total
 
     def predict(self, text: str | None) -> tuple[str, float]:

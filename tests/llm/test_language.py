@@ -89,3 +89,14 @@ def test_accuracy_on_documents_it_never_saw(spark, data_dir):
 
 def test_short_prose_is_english_among_others():
     assert models_of(SAMPLES | {"en": prose(1, 300)}).predict(prose(2, 8))[0] == "en"
+
+
+def test_models_of_many_languages_stay_small():
+    """Memory follows the patterns that occur, not every symbol in every context."""
+    letters = "abcdefghijklmnopqrstuvwxyzäöüßéèàжщы"
+    shifted = {f"{name}{k}": text.translate({ord(x): letters[(i + k) % len(letters)] for i, x in enumerate(letters)})
+               for name, text in SAMPLES.items() for k in range(12)}
+    models = models_of(shifted)
+    patterns = len(np.unique(np.concatenate([language._patterns(t.encode()) for t in shifted.values()])))
+    assert models.three.bits.shape == (patterns, 36)
+    assert all(models.predict(text)[0] == name for name, text in shifted.items())
