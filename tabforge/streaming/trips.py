@@ -32,6 +32,9 @@ from tabforge.sources.trips import RAW_TRIP_SCHEMA, table_path
 # Input that one micro-batch reads, whatever the number of files.
 BATCH_BYTES = 256 << 30
 
+# Files of one stored result, at most.
+SNAPSHOT_FILES = 8
+
 
 def read_trip_stream(spark: SparkSession, base_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     return (
@@ -68,11 +71,16 @@ def _snapshots(spark: SparkSession, root: str, schema: T.StructType) -> DataFram
 
 
 def _snapshot_writer(root: str):
-    """foreachBatch function writing each complete result once per batch id."""
+    """foreachBatch function writing each complete result once per batch id.
+
+    Only finished rows are brought together in a few files. Every partition of the
+    running state keeps a task of its own, whose memory the others do not add to.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         written = _snapshots(batch.sparkSession, root, batch.schema).where(F.col("snapshot") == batch_id)
         if written.isEmpty():
-            write_parts(batch.coalesce(1).withColumn("snapshot", F.lit(batch_id).cast("bigint")), root, "snapshot")
+            rows = batch.repartition(SNAPSHOT_FILES, *batch.columns)
+            write_parts(rows.withColumn("snapshot", F.lit(batch_id).cast("bigint")), root, "snapshot")
     return write
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tabforge.plans import deliveries, encoding, features, profiling, sampling, scaling, training, typed
@@ -264,6 +265,16 @@ def test_streaming_restart_matches_batch(spark, small_dir, raw):
         assert stats[c].n == r.n and abs(stats[c].mean - r.mean) < 1e-9
 
 
+def test_each_part_of_a_running_result_has_its_own_task(spark):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "bigint").asNondeterministic()
+    result = spark.range(0, 64, 1, 16).select("id", task("id").alias("task"))
+    root = new_run_dir(spark, "test_snapshot")
+    streaming._snapshot_writer(root)(result, 0)
+    found = streaming.latest_snapshot(spark, root, result.schema).collect()
+    assert sorted(r.id for r in found) == list(range(64))
+    assert len({r.task for r in found}) == 16
+
+
 def test_text_profile_brute_force(spark, small_dir, raw):
     prof = {r.FEATURES: r for r in profiling.text_profile(spark, small_dir).collect()}
     pdf = raw.toPandas()
