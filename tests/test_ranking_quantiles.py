@@ -1,4 +1,5 @@
 import random
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from tabforge.operators import quantiles as Q
 from tabforge.operators.ranking import consecutive_index, row_index, running_sum
 from tabforge.operators import stats as S
+from tabforge.runtime import stored
 
 
 def _rows(n=500, seed=3):
@@ -69,6 +71,16 @@ def test_n_unique_counts_null(golden):
     assert S.n_unique_map(golden) == {"id": 7, "k": 4, "x": 7}
 
 
+def test_n_unique_deduplicates_one_column_at_a_time(spark, golden):
+    table = stored(golden, "test_n_unique")
+    counts = S.n_unique(table)
+    plan = counts._jdf.queryExecution().toString()
+    read = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert sorted(read) == ["id:bigint", "k:string", "x:double"]
+    assert sorted(map(tuple, counts.collect())) == [("id", 7), ("k", 4), ("x", 7)]
+    assert S.n_unique(table.where("id < 0")).collect() == []
+
+
 def test_value_counts_rank(golden):
     got = {(r.value, r.rows, r.rank) for r in S.value_counts(golden, ["k"]).collect()}
     assert got == {("z", 3, 1), (None, 2, 2), ("a", 1, 3), ("m", 1, 4)}
