zone_history_features: shuffle trips and their time line once each

Symptom: The job shuffled 638 MB for 0.09 GB of trips, most of it the same rows twice.
Evidence: Versions were dealt out by trip and landing time and then again by trip; the events of the zones were dealt out by range and then again by zone and range for the running sums.
Fix: Deal records out by trip before merging repeated ones, and cut the zones' time line at quantiles of time, so that one shuffle serves the running sums. Sums of earlier pieces come as opening rows instead of a broadcast join.
Effect: at 1 GB of input CPU 2574 -> 1880 s, shuffle 6.13 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 39 -> 41 s, peak JVM execution memory of a task 537 -> 336 MB; at 6 GB of input CPU 12623 -> 9250 s, shuffle 36.88 -> 20.85 GB, spill 3.45 -> 0.00 GB, read 5.30 -> 5.30 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 906 -> 604 MB; with hot keys, at 1 GB of input CPU 2450 -> 2294 s, shuffle 6.10 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 36 -> 47 s, peak JVM execution memory of a task 537 -> 336 MB.

@@ -13,9 +13,11 @@ rows between partitions.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +26,7 @@ from tabforge.runtime import BROADCAST_BYTES, ensure_checkpoint_dir, materialize
 # Rows up to which the first ones of a table are held by one task.
 TOP_ROWS = 100_000
 
-_PID, _POS, _N, _START, _BEFORE, _CUM = (
-    "_tf_pid", "_tf_pos", "_tf_n", "_tf_start", "_tf_before", "_tf_cum",
-)
+_PID, _POS, _N, _START, _BEFORE = "_tf_pid", "_tf_pos", "_tf_n", "_tf_start", "_tf_before"
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -55,6 +55,15 @@ def _ranged(df, order_by, partition_by, num_partitions):
     return ranged.checkpoint(eager=True)
 
 
+def _cut(df: DataFrame, column: str, pieces: int) -> DataFrame:
+    """Rows with the number of their piece: ranges of ``column`` with about equally many rows, nulls before all numbers."""
+    value = F.coalesce(F.col(column).cast("double"), F.lit(-sys.float_info.max))
+    valued, pieces = df.withColumn(_POS, value), max(pieces, 2)
+    cut = QuantileDiscretizer(
+        numBuckets=pieces, inputCol=_POS, outputCol=_PID, relativeError=0.25 / pieces, handleInvalid="keep")
+    return cut.fit(valued.select(_POS)).transform(valued).drop(_POS)
+
+
 def _join_offsets(ranged: DataFrame, offsets: DataFrame, groups: list[str]) -> DataFrame:
     table, small = materialize(offsets)
     table = F.broadcast(table) if small else table
@@ -124,10 +133,13 @@ def running_sums(
     partition_by: Sequence[str] = (),
     small_bytes: int = BROADCAST_BYTES,
     num_partitions: int | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Append for each ``name: weight`` the inclusive running sum of ``weight`` in order, per group.
 
-    A group with very many rows is spread over several tasks.
+    A group with very many rows is spread over several tasks. ``spread_by`` names the
+    first column of ``order_by`` if that is a number in ascending order with many different
+    values: rows are then dealt out by it, which takes one shuffle of the table instead of two.
     """
     groups = list(partition_by)
     so_far = (Window.unboundedPreceding, Window.currentRow)
@@ -135,16 +147,23 @@ def running_sums(
     if small:
         w = Window.partitionBy(*groups).orderBy(*_cols(order_by)).rowsBetween(*so_far)
         return table.select("*", *(F.sum(weight).over(w).alias(name) for name, weight in weights.items()))
-    ranged = _ranged(table, order_by, groups, num_partitions)
-    numbered = list(enumerate(weights.items()))
-    stats = ranged.groupBy(*groups, _PID).agg(*(F.sum(weight).alias(f"{_N}{i}") for i, (_, weight) in numbered))
+    if spread_by:
+        pieces = _cut(table, spread_by, _partitions(df, num_partitions))
+    else:
+        pieces = _ranged(table, order_by, groups, num_partitions)
+    # Each piece of a group opens with a row that holds the sums of the pieces before it.
+    summed = list(dict.fromkeys(weights.values()))
+    totals = pieces.groupBy(*groups, _PID).agg(*(F.sum(weight).alias(weight) for weight in summed))
     w = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    before = [F.coalesce(F.sum(f"{_N}{i}").over(w), F.lit(0)).alias(f"{_BEFORE}{i}") for i, _ in numbered]
-    local = Window.partitionBy(*groups, _PID).orderBy(_POS).rowsBetween(*so_far)
-    ranged = ranged.select("*", *(F.sum(weight).over(local).alias(f"{_CUM}{i}") for i, (_, weight) in numbered))
-    out = _join_offsets(ranged, stats.select(*groups, _PID, *before), groups)
-    sums = [(F.col(f"{_CUM}{i}") + F.col(f"{_BEFORE}{i}")).alias(name) for i, (name, _) in numbered]
-    return out.select(*(F.col(f"`{c}`") for c in df.columns), *sums)
+    opening = totals.select(
+        *groups, _PID, F.lit(0).alias(_START), *(F.sum(weight).over(w).alias(weight) for weight in summed))
+    rows = pieces.select(*(F.col(f"`{c}`") for c in df.columns), _PID, F.lit(1).alias(_START))
+    w = Window.partitionBy(*groups, _PID).orderBy(_START, *_cols(order_by)).rowsBetween(*so_far)
+    out = rows.unionByName(opening, allowMissingColumns=True).select(
+        "*", *(F.sum(weight).over(w).alias(name) for name, weight in weights.items()))
+    # The opening sums may have widened the weights.
+    columns = (F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in df.schema)
+    return out.where(F.col(_START) == 1).select(*columns, *weights)
 
 
 def row_index(

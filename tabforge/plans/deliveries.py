@@ -80,20 +80,23 @@ def reconcile_file_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- current versions
 
-def latest_versions(typed: DataFrame, count_versions: bool = True, within: tuple[str, ...] = ()) -> DataFrame:
+def latest_versions(
+    typed: DataFrame, count_versions: bool = True, within: tuple[str, ...] = (), per: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per trip_id: the row with the greatest (ingest_ts, file_id).
 
     The winner is the maximum of a struct led by the version order, so ties
     are broken by the remaining columns and the choice is deterministic. The
     aggregation is partial per task, so repeated trips shrink before the
     shuffle and a trip with very many versions fills no task. ``within`` names
-    columns that are equal for equal trips, such as a bucket.
+    columns that are equal for equal trips, such as a bucket; ``per`` names columns
+    of whose values each keeps a row of its own.
     """
-    rest = [c for c in typed.columns if c not in ("trip_id", *within, *VERSION_ORDER)]
+    keys = (*within, "trip_id", *per)
+    rest = [c for c in typed.columns if c not in (*keys, *VERSION_ORDER)]
     winner = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER], *[F.col(c) for c in rest])).alias("w")
     aggs = [winner] + ([F.count(F.lit(1)).alias("versions")] if count_versions else [])
-    keys = ("trip_id", *within)
-    out = typed.groupBy(*within, "trip_id").agg(*aggs)
+    out = typed.groupBy(*keys).agg(*aggs)
     cols = [F.col(c) if c in keys else F.col(f"w.{c}").alias(c) for c in typed.columns]
     return out.select(*cols, *(["versions"] if count_versions else []))
 

@@ -24,15 +24,17 @@ def _versions(typed: DataFrame, days: int) -> DataFrame:
     """Each version of a trip with the span of pickups that see it, and what a trip must leave out as its own.
 
     A version is seen from just after ``at`` up to ``until``: its trip's next version, or
-    ``days`` later. Repeated records are merged before the shuffle.
+    ``days`` later. Records are shuffled once by trip; merging repeated ones and the
+    look along a trip's versions both use that order.
     """
     columns = ("trip_id", "ingest_ts", "file_id", "pickup", "pickup_zone", "fare")
-    versions = latest_versions(typed.select(*columns), count_versions=False, within=("ingest_ts",))
-    trip = Window.partitionBy("trip_id").orderBy("at")
+    records = typed.select(*columns).repartition("trip_id")
+    versions = latest_versions(records, count_versions=False, per=("ingest_ts",))
+    trip = Window.partitionBy("trip_id").orderBy("ingest_ts")
     whole = trip.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     following = F.lead("at").over(trip)
     spans = versions.select(
-        "trip_id", "pickup", "pickup_zone", "fare",
+        "trip_id", "ingest_ts", "pickup", "pickup_zone", "fare",
         F.unix_micros("ingest_ts").alias("at"), utc_micros(F.col("pickup")).alias("start"),
         F.expr(f"try_cast(fare AS {_FARE})").alias("amount"),
     ).select("*", following.isNull().alias("current"), F.least(following, F.col("at") + days * 86_400_000_000).alias("until"),
@@ -68,7 +70,7 @@ def zone_history(typed: DataFrame, days: int = DAYS) -> DataFrame:
         F.when(zoned, event("at", 1, 1, none)), F.when(zoned, event("until", 1, -1, none)),
         F.when(F.col("current"), event("start", 0, 0, row))))
     line = _versions(typed, days).select(F.explode(events).alias("e")).select("e.*")
-    sums = running_sums(line, {"n": "trips", "n_fares": "fares", "sum": "total"}, ["at", "later"], ["pickup_zone"])
+    sums = running_sums(line, {"n": "trips", "n_fares": "fares", "sum": "total"}, ["at", "later"], ["pickup_zone"], spread_by="at")
     known = F.col("pickup_zone").isNotNull() & F.col("trip.pickup").isNotNull()
     n_fares = F.col("n_fares") - F.col("trip.own_fares")
     mean = (F.col("sum") - F.col("trip.own_total")).cast("double") / n_fares
