@@ -6,6 +6,8 @@ the corpus, the rarest first. A line can only qualify if it has one of a
 template's few rarest words (prefix filter), enough template words in all
 (length filter) and enough of them left after the first shared one (positional
 filter); only such pairs are compared word by word. No qualifying pair is lost.
+Texts are read once for this: those that lack a template's words altogether are
+left out before they are cut into lines.
 
 Statements are often wrapped, so that no single line holds enough of them. Runs
 of consecutive words, somewhat longer than a template, are therefore compared in
@@ -16,7 +18,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -25,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.llm.documents import read_documents
+from tabforge.runtime import stored
 
 # Phrases that name a license by themselves.
 PHRASES = {
@@ -52,7 +55,8 @@ TEMPLATES = (
 # Share of a template's different words that a line must hold.
 MIN_CONTAINMENT = 0.9
 
-_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All ASCII characters but digits and small letters, one by one: ranges take longer to match.
+_BETWEEN_WORDS = "[" + "".join(f"\\x{i:02X}" for i in range(128) if not (chr(i).isdigit() or chr(i).islower())) + "]+"
 
 
 def plain_words(text: Column) -> Column:
@@ -105,14 +109,22 @@ def _template_words(text: str) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
 
 
-def _rarest_first(words: DataFrame, of: set[str]) -> list[str]:
-    """Words in ascending order of the texts that have them."""
-    wanted = F.array(*map(F.lit, sorted(of)))
-    held = words.select(F.explode(F.array_intersect(F.split("words", " "), wanted)).alias("word"))
-    times = {row.word: row.n for row in held.groupBy("word").agg(F.count("*").alias("n")).collect()}
+def _rarest_first(held: DataFrame, of: set[str]) -> list[str]:
+    """Words in ascending order of the texts that have them; ``held`` has the words of each text."""
+    words = held.select(F.explode("held").alias("word"))
+    times = {row.word: row.n for row in words.groupBy("word").agg(F.count("*").alias("n")).collect()}
     return sorted(of, key=lambda w: (times.get(w, 0), w))
 
 
+def _words_needed(words: Sequence[str], min_containment: float) -> int:
+    """How many of a template's different words a passage must hold."""
+    return math.ceil(min_containment * len(set(words)) - 1e-9)
+
+
+def _strings(values: Iterable[str]) -> Column:
+    return F.array(*map(F.lit, values)).cast("array<string>")
+
+
 @dataclass
 class _TemplateIndex:
     """Templates by their rarest words, and what every fitting passage must have."""
@@ -124,25 +136,37 @@ class _TemplateIndex:
     longest: int  # words of the longest run that is compared
 
     @classmethod
-    def of(cls, docs: DataFrame, text: str, templates: Sequence[tuple[str, str]], min_containment: float) -> _TemplateIndex:
+    def of(
+        cls, docs: DataFrame, key: str, text: str, templates: Sequence[tuple[str, str]], min_containment: float
+    ) -> tuple[_TemplateIndex, DataFrame]:
+        """The index, and ``key, text`` in lower case of the texts that hold enough words of a template."""
         texts = [(label, words) for label, t in templates if (words := _template_words(t))]
-        order = _rarest_first(docs.select(plain_words(F.col(text)).alias("words")), set().union(*(w for _, w in texts)))
+        used = set().union(*(words for _, words in texts))
+        enough = (F.size(F.array_intersect("held", _strings(set(words)))) >= _words_needed(words, min_containment)
+                  for _, words in texts)
+        screened = stored(
+            docs.select(F.col(key).alias("key"), F.lower(text).alias("text"))
+            .select("*", F.array_intersect(F.split("text", _BETWEEN_WORDS), _strings(sorted(used))).alias("held"))
+            .select("key", "held", F.when(reduce(or_, enough, F.lit(False)), F.col("text")).alias("text")),
+            "license_texts")
+        order = _rarest_first(screened, used)
         index = []
         for number, (label, words) in enumerate(texts):
             ranked = [w for w in order if w in words]
-            need, span = math.ceil(min_containment * len(ranked) - 1e-9), len(words) + len(words) // 4 + 1
+            need, span = _words_needed(words, min_containment), len(words) + len(words) // 4 + 1
             index += [(w, i, need, span, label, number, ranked) for i, w in enumerate(ranked[:len(ranked) - need + 1])]
         prefixes = docs.sparkSession.createDataFrame(
             index, "word string, place int, need int, span int, label string, template int, wanted array<string>")
-        return cls(prefixes, order, sorted({row[0] for row in index}),
-                   min((row[2] for row in index), default=1), max((row[3] for row in index), default=1))
+        found = cls(prefixes, order, sorted({row[0] for row in index}),
+                    min((row[2] for row in index), default=1), max((row[3] for row in index), default=1))
+        return found, screened.select("key", "text").filter("text is not null")
 
     def has_rare(self, column: str) -> Column:
         return reduce(or_, (F.contains(F.col(column), F.lit(w)) for w in self.rare), F.lit(False))
 
     def held(self, words: Column) -> Column:
         """Different template words of a passage, the rarest first."""
-        return F.array_intersect(F.array(*map(F.lit, self.order)), words)
+        return F.array_intersect(_strings(self.order), words)
 
     def candidates(self, passages: DataFrame) -> DataFrame:
         """Passages, with their ``held`` words, beside each template they may fit."""
@@ -152,11 +176,9 @@ class _TemplateIndex:
             (F.size("held") >= F.col("need")) & (left >= F.col("need")))
 
 
-def _fitting_lines(docs: DataFrame, key: str, text: str, index: _TemplateIndex, min_containment: float) -> DataFrame:
+def _fitting_lines(texts: DataFrame, index: _TemplateIndex, min_containment: float) -> DataFrame:
     lines = (
-        docs.select(F.col(key).alias("key"), F.lower(text).alias("text"))
-        .filter(index.has_rare("text"))
-        .select("key", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+        texts.select("key", F.posexplode(F.split("text", "\n")).alias("line", "text"))
         .filter(index.has_rare("text"))
         .select("key", "line", index.held(F.split(plain_words(F.col("text")), " ")).alias("held"))
     )
@@ -168,17 +190,16 @@ def _fitting_lines(docs: DataFrame, key: str, text: str, index: _TemplateIndex,
     )
 
 
-def _fitting_runs(docs: DataFrame, key: str, text: str, index: _TemplateIndex, min_containment: float) -> DataFrame:
+def _fitting_runs(texts: DataFrame, index: _TemplateIndex, min_containment: float) -> DataFrame:
     """``key, label, containment`` of runs of words that fit, wherever lines end."""
     # Each stretch starts one longest run after the last and is nearly two long, so it holds every run that starts in it.
     stretch = lambda start: F.slice("words", start, F.lit(2 * index.longest - 1))
     starts = F.sequence(F.lit(1), F.size("words"), F.lit(index.longest))
     stretches = (
-        docs.select(F.col(key).alias("key"), F.lower(text).alias("text"))
-        .filter(index.has_rare("text") & F.contains("text", F.lit("\n")))
+        texts.filter(F.contains("text", F.lit("\n")))
         .select("key", F.split(plain_words(F.col("text")), " ").alias("words"))
         .select("key", F.explode(F.transform(starts, stretch)).alias("words"))
-        .filter(F.arrays_overlap("words", F.array(*map(F.lit, index.rare)).cast("array<string>")))
+        .filter(F.arrays_overlap("words", _strings(index.rare)))
         .select("key", "words", index.held(F.col("words")).alias("held"))
     )
     shared = lambda start: F.size(F.array_intersect(F.slice("words", start, F.col("span")), "wanted"))
@@ -205,8 +226,8 @@ def find_licenses(
     rows with one key and equal text fit alike. Templates without words are
     ignored. ``find_statements`` also finds statements that are wrapped.
     """
-    index = _TemplateIndex.of(docs, text, templates, min_containment)
-    return _fitting_lines(docs, key, text, index, min_containment).select(
+    index, texts = _TemplateIndex.of(docs, key, text, templates, min_containment)
+    return _fitting_lines(texts, index, min_containment).select(
         F.col("key").alias(key), "line", "label", "containment")
 
 
@@ -223,10 +244,10 @@ def find_statements(
     consecutive words that does so across line ends. Such a run is a quarter
     longer than the template and one word more.
     """
-    index = _TemplateIndex.of(docs, text, templates, min_containment)
-    lines = _fitting_lines(docs, key, text, index, min_containment).select("key", "label", "containment")
+    index, texts = _TemplateIndex.of(docs, key, text, templates, min_containment)
+    lines = _fitting_lines(texts, index, min_containment).select("key", "label", "containment")
     return (
-        lines.union(_fitting_runs(docs, key, text, index, min_containment))
+        lines.union(_fitting_runs(texts, index, min_containment))
         .groupBy("key", "label").agg(F.max("containment").alias("containment"))
         .select(F.col("key").alias(key), "label", "containment")
     )

@@ -101,6 +101,18 @@ def test_every_run_over_the_threshold_is_found(spark):
     assert {tuple(r[:2]): r[2] for r in found} == expected and len(found) == len(expected)
 
 
+def test_texts_are_read_once(spark, tmp_path):
+    """Null and repeated ids, and texts that hold a statement's words far apart; later steps read what the first one kept."""
+    mit = license_scan.TEMPLATES[6][1]
+    rows = [(1, mit), (1, prose(1, 30)), (None, f"{prose(2, 30)}\n{mit}"), (None, mit.replace(" ", "\n")),
+            (2, mit.replace(" ", prose(3, 30))), (3, mit.upper()), (4, ""), (5, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/texts")
+    docs = spark.read.parquet(f"{tmp_path}/texts")
+    for found in (license_scan.find_licenses(docs), license_scan.find_statements(docs)):
+        assert sorted({str(r.doc_id) for r in found.collect()}) == ["1", "3", "None"]
+        assert f"{tmp_path}/texts" not in " ".join(found.inputFiles())
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert license_scan.find_licenses(odd_docs).count() == 0
     assert license_scan.find_licenses(no_docs).count() == 0
