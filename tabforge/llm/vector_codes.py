op11_vector_codes: compute distances to candidates as a matrix product

Symptom: Coding took 2013 CPU seconds a GB, 1766 of them in Python.
Evidence: In a profile, two thirds of the look-up went to the step that copies a point and an entry for every pair in a box.
Fix: The boxes still choose the entries to compare, but distances to the entries in the boxes of a block of points come from one exact matrix product. A task prepares its codebooks once instead of once a batch.
Effect: at 0.6 GB of input CPU 374 -> 302 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1268 -> 595 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 324 -> 280 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -7,7 +7,8 @@ stands a bit mask of the entries before it. The entries within a radius of a
 point in one dimension are then the difference of two masks, and the masks of
 all dimensions ANDed leave those in the box around the point. An entry nearer
 than the radius lies in that box; if none does, the point is looked up again
-with a larger radius. So no nearest entry is missed.
+with a larger radius. So no nearest entry is missed. Distances to the entries in
+the boxes of many points come from one matrix product.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.llm.documents import read_table
-from tabforge.llm.vectors import is_usable, scaled
+from tabforge.llm.vectors import MAX_COMPONENT, is_usable, scaled
 from tabforge.runtime import ensure_checkpoint_dir, join_lookup
 
 SCALE = 1024
@@ -32,6 +33,12 @@ ROUNDS = 4
 # Points looked up at once; bounds the distances held by a task.
 _CHUNK = 2048
 
+# Components of a part up to which squared distances are whole numbers that a double holds exactly.
+_EXACT_WIDTH = (1 << 51) // MAX_COMPONENT**2
+
+# More than any squared distance.
+_FAR = 1 << 62
+
 
 class SlicedCodebook:
     """Entries of one codebook, ready for exact nearest-entry look-ups."""
@@ -47,7 +54,9 @@ class SlicedCodebook:
         # before[dimension, n]: the n entries with the smallest coordinates there.
         self.before = np.zeros((width, size + 1, bits.shape[1]), np.uint64)
         self.before[:, 1:] = np.bitwise_or.accumulate(bits[order.T], axis=1)
-        apart = ((entries[:, None] - entries[None]) ** 2).sum(-1)
+        self.exact = entries.astype(np.float64 if width <= _EXACT_WIDTH else np.int64)
+        self.squares = (self.exact**2).sum(1)
+        apart = self.apart(entries, number)
         np.fill_diagonal(apart, apart.max(initial=0))
         self.radius = int(np.sqrt(np.median(apart.min(1)))) + 1
 
@@ -65,6 +74,11 @@ class SlicedCodebook:
         inside = np.packbits(np.arange(-(-size // 64) * 64) < size, bitorder="little")
         return inside.view("<u8").astype(np.uint64)[None]
 
+    def apart(self, points: np.ndarray, among: np.ndarray) -> np.ndarray:
+        """Squared distances of the points to the entries with the numbers ``among``."""
+        points = points.astype(self.exact.dtype)
+        return (points**2).sum(1)[:, None] + self.squares[among] - 2 * points @ self.exact[among].T
+
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number of and squared distance to the nearest entry; ties go to the lower number."""
         number, distance = np.zeros(len(points), np.int64), np.zeros(len(points), np.int64)
@@ -72,21 +86,19 @@ class SlicedCodebook:
             open_ = np.arange(at, min(at + _CHUNK, len(points)))
             radius = np.full(len(open_), self.radius, np.int64)
             while len(open_):
-                masks = self.in_box(points[open_], radius)
-                inside = np.unpackbits(masks.astype("<u8").view(np.uint8), axis=1, bitorder="little")
-                row, entry = np.nonzero(inside)
-                apart = points[open_[row]] - self.entries[entry]
-                ranked = np.einsum("ij,ij->i", apart, apart) * len(self.entries) + entry
-                found, first = np.unique(row, return_index=True)
-                best = np.minimum.reduceat(ranked, first) if len(first) else ranked
-                number[open_[found]] = best % len(self.entries)
-                distance[open_[found]] = best // len(self.entries)
-                # What lies outside the box is farther away than the radius.
-                exact = np.zeros(len(open_), bool)
-                exact[found] = distance[open_[found]] <= radius[found] ** 2
-                radius *= 2
-                radius[found] = np.sqrt(distance[open_[found]]).astype(np.int64) + 1
-                open_, radius = open_[~exact], radius[~exact]
+                masks = self.in_box(points[open_], radius).astype("<u8").view(np.uint8)
+                inside = np.unpackbits(masks, axis=1, count=len(self.entries), bitorder="little").astype(bool)
+                found, among = inside.any(1), np.flatnonzero(inside.any(0))
+                exact, wider = np.zeros(len(open_), bool), 2 * radius
+                if len(among):
+                    apart = np.where(inside[:, among], self.apart(points[open_], among), self.exact.dtype.type(_FAR))
+                    best = apart.argmin(1)[found]
+                    least = apart[found, best].astype(np.int64)
+                    number[open_[found]], distance[open_[found]] = among[best], least
+                    # What lies outside the box is farther away than the radius.
+                    exact[found] = least <= radius[found] ** 2
+                    wider[found] = np.sqrt(least).astype(np.int64) + 1
+                open_, radius = open_[~exact], wider[~exact]
         return number, distance
 
 
@@ -153,13 +165,16 @@ def code_column(books: np.ndarray, vector: str | Column, scale: int = SCALE) ->
     """``code, error`` of each usable vector: two hex digits a part, and its squared distance to the entries."""
 
     @F.pandas_udf("code string, error long")
-    def codes(vectors: pd.Series) -> pd.DataFrame:
-        number, error = np.zeros((len(vectors), len(books)), np.uint8), np.zeros(len(vectors), np.int64)
-        if len(vectors):
-            for part, points in enumerate(_cut(scaled(vectors, scale), len(books))):
-                number[:, part], distance = SlicedCodebook(books[part]).nearest(points)
-                error += distance
-        return pd.DataFrame({"code": [row.tobytes().hex() for row in number], "error": error})
+    def codes(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        searched = None
+        for vectors in batches:
+            number, error = np.zeros((len(vectors), len(books)), np.uint8), np.zeros(len(vectors), np.int64)
+            if len(vectors):
+                searched = searched or [SlicedCodebook(book) for book in books]
+                for part, points in enumerate(_cut(scaled(vectors, scale), len(books))):
+                    number[:, part], distance = searched[part].nearest(points)
+                    error += distance
+            yield pd.DataFrame({"code": [row.tobytes().hex() for row in number], "error": error})
 
     return codes(vector)
 

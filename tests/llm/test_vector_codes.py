@@ -81,6 +81,28 @@ def test_nearest_finds_far_points_and_breaks_ties_downwards():
     assert (distance == apart.min(1)).all()
 
 
+def test_nearest_is_exact_for_wide_parts_with_large_components():
+    draw, most = np.random.default_rng(6), vector_codes.MAX_COMPONENT - 1
+    for width in (2048, 2049, 12_000):
+        entries = draw.choice([-most, most], (5, width))
+        points = np.concatenate([-entries, entries])
+        points[:, 0] -= np.sign(points[:, 0])
+        number, distance = vector_codes.SlicedCodebook(entries).nearest(points)
+        apart = ((points[:, None] - entries[None]) ** 2).sum(-1)
+        assert (number == apart.argmin(1)).all() and (distance == apart.min(1)).all()
+
+
+def test_only_entries_in_boxes_are_compared(monkeypatch):
+    draw = np.random.default_rng(7)
+    entries = np.arange(0, 64_000, 1000)[:, None] + draw.integers(-20, 20, (64, 8))
+    book, compared = vector_codes.SlicedCodebook(entries), []
+    apart = book.apart
+    monkeypatch.setattr(book, "apart", lambda points, among: compared.append(len(among)) or apart(points, among))
+    number, _ = book.nearest(entries[:3].repeat(50, axis=0) + 5)
+    assert (number == np.arange(3).repeat(50)).all()
+    assert 0 < max(compared) < 10
+
+
 def test_boxes_leave_few_candidates_in_clusters():
     draw = np.random.default_rng(4)
     centres = draw.integers(-5000, 5000, (64, 8))
